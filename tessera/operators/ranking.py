@@ -41,3 +41,25 @@ def ranked_by_key(df: DataFrame, group_cols: list[str], key_col: str, tie_col: s
             .join(offsets.select(*group_cols, "_bucket", "_offset"), [*group_cols, "_bucket"])
             .withColumn(rank_col, (F.col("_offset") + F.col("_local")).cast("int"))
             .drop("_bucket", "_local", "_offset"))
+
+
+def global_row_number(df: DataFrame, order_cols: list[Column], rank_col: str = "rank",
+                      num_ranges: int | None = None) -> DataFrame:
+    """Add a 1-based ``rank_col`` in the total order of ``order_cols``, in parallel.
+
+    Rows are range-partitioned on the order (a sampled, distributed sort), each
+    range is numbered by its own task, and a running sum over the per-range
+    counts (one row per range) shifts the local numbers into global ones. The
+    order columns must make the order total.
+    """
+    spark = df.sparkSession
+    n = num_ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n, *order_cols).withColumn("_range", F.spark_partition_id())
+    counts = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    local = Window.partitionBy("_range").orderBy(*order_cols)
+    return (ranged.withColumn("_local", F.row_number().over(local))
+            .join(F.broadcast(offsets), "_range")
+            .withColumn(rank_col, F.col("_offset") + F.col("_local"))
+            .drop("_range", "_local", "_offset"))
