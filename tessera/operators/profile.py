@@ -67,11 +67,11 @@ def box_stats(df: DataFrame, group_col: str, length_col: str = "length") -> Data
     fences = q.withColumn("_lo", F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))) \
               .withColumn("_hi", F.col("q3") + 1.5 * (F.col("q3") - F.col("q1")))
     length = F.col(length_col)
-    joined = df.join(F.broadcast(fences), group_col)
+    joined = df.join(fences, group_col)
     whiskers = joined.groupBy(group_col).agg(
         F.min(F.when(length >= F.col("_lo"), length)).cast("int").alias("whisker_low"),
         F.max(F.when(length <= F.col("_hi"), length)).cast("int").alias("whisker_high"))
-    outliers = (joined.join(F.broadcast(whiskers), group_col)
+    outliers = (joined.join(whiskers, group_col)
                 .groupBy(group_col)
                 .agg(F.count_if((length < F.col("whisker_low")) | (length > F.col("whisker_high")))
                      .alias("n_outliers")))

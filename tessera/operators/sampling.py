@@ -47,7 +47,7 @@ def stratified_split(df: DataFrame, id_col: str, label_col: str, fraction: float
     quotas = class_quotas(df, label_col, fraction)
     keyed = df.withColumn("_key", seeded_md5(seed, id_col))
     ranked = ranked_by_key(keyed, [label_col], "_key", id_col, "_rank")
-    return (ranked.join(F.broadcast(quotas), label_col)
+    return (ranked.join(quotas, label_col)
             .withColumn(part_col, F.when(F.col("_rank") <= F.col("quota"), "val").otherwise("train"))
             .drop("_key", "_rank", "quota"))
 

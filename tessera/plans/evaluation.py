@@ -111,8 +111,8 @@ def image_prediction_review(spark: SparkSession, data_dir: str) -> DataFrame:
     true_names = names.select(F.col("label").alias("true_label"), F.col("class_name").alias("true_class"))
     pred_names = names.select(F.col("label").alias("pred_label"), F.col("class_name").alias("pred_class"))
     reviewed = _reviewed_images(spark, data_dir)
-    return (reviewed.join(F.broadcast(true_names), "true_label", "left")
-            .join(F.broadcast(pred_names), "pred_label", "left")
+    return (reviewed.join(true_names, "true_label", "left")
+            .join(pred_names, "pred_label", "left")
             .select("model", "image_id", "true_label", "true_class", "pred_label", "pred_class",
                     "confidence", (F.col("pred_label") == F.col("true_label")).alias("correct")))
 
@@ -133,10 +133,10 @@ def most_confused_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most frequent (true, predicted) mistakes per image model, with names."""
     names = object_classes(spark, data_dir)
     top = M.most_confused(confusion_matrix(spark, data_dir), BY_MODEL, 10)
-    return (top.join(F.broadcast(names.select(F.col("label").alias("true_label"),
-                                              F.col("class_name").alias("true_class"))), "true_label", "left")
-            .join(F.broadcast(names.select(F.col("label").alias("pred_label"),
-                                           F.col("class_name").alias("pred_class"))), "pred_label", "left")
+    return (top.join(names.select(F.col("label").alias("true_label"),
+                                   F.col("class_name").alias("true_class")), "true_label", "left")
+            .join(names.select(F.col("label").alias("pred_label"),
+                                F.col("class_name").alias("pred_class")), "pred_label", "left")
             .select("model", "rank", "true_class", "pred_class", "n"))
 
 
