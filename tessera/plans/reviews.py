@@ -165,3 +165,25 @@ def length_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
         "split",
         F.inline(F.arrays_zip(qs.alias("q"), F.col("_values").alias("value"))),
     ).select("split", F.col("q").cast("double"), F.col("value").cast("int"))
+
+
+HEAVY_SHARE = 0.001
+
+
+def frequent_words_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per label: every processed training word holding more than 0.1% of the label's words.
+
+    One pass of partial counts (each task pre-reduces its words before the
+    shuffle) gives counts per (label, word); the per-label totals come from
+    that count table, not from a second pass over the corpus. A word above
+    the share is reported with its count, so at most 1/0.001 = 1,000 words
+    per label appear and the counts carry no error. The shuffle carries one
+    row per distinct word per task, bounded by the vocabulary, however large
+    the corpus.
+    """
+    counts = _train_words(spark, data_dir).groupBy("label", "word").agg(
+        F.count(F.lit(1)).alias("approx_n"))
+    totals = counts.groupBy("label").agg(F.sum("approx_n").alias("_total"))
+    return (counts.join(totals, "label")
+            .where(F.col("approx_n") > F.lit(HEAVY_SHARE) * F.col("_total"))
+            .select("label", "word", F.col("approx_n").cast("long")))

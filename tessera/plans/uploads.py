@@ -55,3 +55,9 @@ def stored_uploads_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     batch = storable_uploads(read_table(spark, data_dir, "uploads"))
     return merge_stored_files(spark, table_dir, batch)
 
+
+
+def intake_outcome(uploads: DataFrame) -> DataFrame:
+    """Add ``outcome``: 'accepted' or the upload's first failing check."""
+    return validate_uploads(uploads).withColumn(
+        "outcome", F.coalesce(F.col("reject_reason"), F.lit("accepted")))
