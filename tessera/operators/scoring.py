@@ -1,0 +1,80 @@
+"""Scoring tables with exported networks, batch by batch inside the tasks.
+
+``score_network`` wraps a network factory in ``predict_batch_udf``: each
+Python worker builds the network once, Spark feeds it Arrow batches of a
+fixed number of rows, and the rows never leave their partition. A network is
+either an ONNX file (run with ONNX Runtime) or the dense layers exported
+from a trained MLlib perceptron.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+import numpy as np
+from pyspark.ml.functions import predict_batch_udf
+from pyspark.sql import Column
+from pyspark.sql import types as T
+
+
+def export_perceptron(model) -> list[tuple[np.ndarray, np.ndarray]]:
+    """A perceptron's dense layers as ``(weights (in x out), bias)`` NumPy pairs.
+
+    MLlib stores each layer as a column-major (out x in) matrix followed by
+    its bias; hidden layers use the logistic function and the last softmax.
+    The arrays are model-sized (they do not grow with the data).
+    """
+    sizes = list(model.getLayers())
+    flat = model.weights.toArray()
+    layers, offset = [], 0
+    for n_in, n_out in zip(sizes[:-1], sizes[1:]):
+        w = flat[offset:offset + n_in * n_out].reshape(n_in, n_out)
+        offset += n_in * n_out
+        layers.append((w, flat[offset:offset + n_out].copy()))
+        offset += n_out
+    return layers
+
+
+def numpy_network(layers: list[tuple[np.ndarray, np.ndarray]]) -> Callable[[], Callable]:
+    """Factory of the forward pass of exported dense layers (probabilities out)."""
+
+    def make():
+        def forward(batch: np.ndarray) -> np.ndarray:
+            x = batch.astype(np.float64)
+            for k, (w, b) in enumerate(layers):
+                x = x @ w + b
+                if k < len(layers) - 1:
+                    x = 1.0 / (1.0 + np.exp(-x))
+            x = np.exp(x - x.max(axis=1, keepdims=True))
+            return x / x.sum(axis=1, keepdims=True)
+        return forward
+
+    return make
+
+
+def onnx_network(file_name: str) -> Callable[[], Callable]:
+    """Factory of an ONNX model's first output, run with ONNX Runtime on CPU.
+
+    The file is shipped to every node with ``SparkContext.addFile`` and
+    found by name on the worker.
+    """
+
+    def make():
+        import onnxruntime as ort
+        from pyspark import SparkFiles
+        session = ort.InferenceSession(SparkFiles.get(file_name), providers=["CPUExecutionProvider"])
+        name = session.get_inputs()[0].name
+
+        def forward(batch: np.ndarray) -> np.ndarray:
+            return session.run(None, {name: batch.astype(np.float32)})[0].astype(np.float64)
+        return forward
+
+    return make
+
+
+def score_network(inputs: Column, n_inputs: int, network: Callable[[], Callable],
+                  batch_size: int = 256) -> Column:
+    """Class probabilities (or a one-value sigmoid score) of every row's input array."""
+    udf = predict_batch_udf(network, return_type=T.ArrayType(T.DoubleType()), batch_size=batch_size,
+                            input_tensor_shapes=[[n_inputs]])
+    return udf(inputs)

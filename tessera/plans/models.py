@@ -466,3 +466,24 @@ def car_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
     out = job_dir(spark, "car_model_training", data_dir)
     return spark.read.parquet(f"{out}/history").select(
         "phase", "round", "train_loss", "val_loss", "val_accuracy", "step_size", "is_best")
+
+
+def batch_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every valid image with the exported from-scratch image network.
+
+    The saved perceptron's layers are exported to NumPy and the exported
+    network scores each row in Arrow batches; no MLlib model is involved in
+    scoring, as with a network exported by another tool.
+    """
+    from pyspark.ml.classification import MultilayerPerceptronClassificationModel
+    from tessera.operators.scoring import export_perceptron, numpy_network, score_network
+    trained = job_dir(spark, "image_classifier_training", data_dir)
+    if not model_exists(spark, f"{trained}/saved"):
+        image_classifier_training(spark, data_dir)
+    model = MultilayerPerceptronClassificationModel.load(f"{trained}/saved/model")
+    n_in = IMAGE_HEIGHT * IMAGE_WIDTH * IMAGE_CHANNELS
+    images = normalized(valid_images(spark, data_dir))
+    probs = score_network(F.col("pixels"), n_in, numpy_network(export_perceptron(model)))
+    return images.select("image_id", "split", probs.alias("probs")).select(
+        "image_id", "split", "probs", argmax(F.col("probs")).alias("pred_label"),
+        (F.array_max("probs") * 100.0).alias("confidence"))
