@@ -34,6 +34,11 @@ NOUN_SUFFIX_RULES = (
 MAX_INLINE_LEXICON_ROWS = 200_000
 
 
+def _sql_str(value: str) -> str:
+    """A Spark SQL string literal."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def _rewrite_candidates(word: Column) -> list[Column]:
     out = []
     for suffix, replacement in NOUN_SUFFIX_RULES:
@@ -43,13 +48,6 @@ def _rewrite_candidates(word: Column) -> list[Column]:
     return out
 
 
-def _shortest_lemma(candidates: Column, is_lemma) -> Column:
-    """Shortest candidate that is a lemma, ties by code-point order, else null."""
-    keyed = F.transform(candidates, lambda c: F.struct(F.length(c).alias("n"), c.alias("w")))
-    hits = F.filter(keyed, lambda x: x["w"].isNotNull() & is_lemma(x["w"]))
-    return F.array_min(hits)["w"]
-
-
 class NounLemmatizer:
     """Maps words to noun lemmas from a ``lexicon(word, lemma)`` table.
 
@@ -62,36 +60,39 @@ class NounLemmatizer:
 
     def __init__(self, lexicon: DataFrame):
         self.lexicon = lexicon.select("word", "lemma")
-        n_rows = self.lexicon.count()
-        self.inline = n_rows <= MAX_INLINE_LEXICON_ROWS
+        rows = self.lexicon.limit(MAX_INLINE_LEXICON_ROWS + 1).collect()
+        self.inline = len(rows) <= MAX_INLINE_LEXICON_ROWS
         if self.inline:
-            lemmas = [r[0] for r in self.lexicon.select("lemma").distinct().collect()]
-            irregular = (self.lexicon.where(F.col("word") != F.col("lemma"))
-                         .groupBy("word").agg(F.sort_array(F.collect_set("lemma")).alias("lemmas"))
-                         .collect())
-            self._lemmas = sorted(lemmas)
-            self._irregular = {r["word"]: list(r["lemmas"]) for r in irregular}
+            irregular: dict[str, set[str]] = {}
+            for r in rows:
+                if r["word"] != r["lemma"]:
+                    irregular.setdefault(r["word"], set()).add(r["lemma"])
+            self._lemmas = sorted({r["lemma"] for r in rows})
+            self._irregular = {w: sorted(v) for w, v in sorted(irregular.items())}
 
     # -- inline path -------------------------------------------------------
-    def lemma_of(self, word: Column) -> Column:
-        """Column expression giving the lemma of one word (inline path only)."""
-        lemma_literals = [F.lit(w) for w in self._lemmas]
-
-        def is_lemma(c):
-            return c.isin(*lemma_literals)
-
-        rewrites = F.array(word, *_rewrite_candidates(word))
+    def lemma_sql(self, word: str) -> str:
+        """SQL expression giving the lemma of the string expression ``word``.
+
+        Built as text and parsed once by Spark: the lemma set becomes a single
+        hash-set membership test, however many lemmas the lexicon lists.
+        """
+        rewrites = ", ".join(
+            f"CASE WHEN {word} LIKE '%{suffix}' "
+            f"THEN concat(substr({word}, 1, length({word}) - {len(suffix)}), '{repl}') END"
+            for suffix, repl in NOUN_SUFFIX_RULES)
+        candidates = f"array({word}, {rewrites})"
         if self._irregular:
-            irregular_words = [F.lit(w) for w in sorted(self._irregular)]
-            irregular_map = F.create_map(*[
-                v for w in sorted(self._irregular)
-                for v in (F.lit(w), F.array(*[F.lit(x) for x in self._irregular[w]]))])
-            candidates = F.when(word.isin(*irregular_words),
-                                F.concat(F.array(word), F.element_at(irregular_map, word))
-                                ).otherwise(rewrites)
-        else:
-            candidates = rewrites
-        return F.coalesce(_shortest_lemma(candidates, is_lemma), word)
+            forms = ", ".join(_sql_str(w) for w in self._irregular)
+            table = ", ".join(f"{_sql_str(w)}, array({', '.join(_sql_str(x) for x in ls)})"
+                              for w, ls in self._irregular.items())
+            candidates = (f"CASE WHEN {word} IN ({forms}) "
+                          f"THEN concat(array({word}), element_at(map({table}), {word})) "
+                          f"ELSE {candidates} END")
+        lemmas = ", ".join(_sql_str(w) for w in self._lemmas) or "NULL"
+        hits = (f"filter(transform({candidates}, c -> named_struct('n', length(c), 'w', c)), "
+                f"x -> x.w IS NOT NULL AND x.w IN ({lemmas}))")
+        return f"coalesce(array_min({hits}).w, {word})"
 
     # -- general path -------------------------------------------------------
     def word_table(self, words: DataFrame) -> DataFrame:
@@ -119,7 +120,8 @@ class NounLemmatizer:
     def transform(self, df: DataFrame, id_col: str, tokens_col: str, out_col: str) -> DataFrame:
         """Add ``out_col``: the lemma of every token of ``tokens_col``."""
         if self.inline:
-            return df.withColumn(out_col, F.transform(F.col(tokens_col), self.lemma_of))
+            return df.withColumn(out_col, F.expr(
+                f"transform(`{tokens_col}`, tok -> {self.lemma_sql('tok')})"))
         mapped = map_tokens(df.select(id_col, tokens_col), id_col, tokens_col,
                             self.word_table, out_col)
         return df.join(mapped, id_col, "left")
