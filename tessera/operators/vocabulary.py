@@ -34,31 +34,44 @@ def _lookup_side(table: DataFrame) -> DataFrame:
 
 
 def lookup_sequence(df: DataFrame, id_col: str, seq_col: str, table: DataFrame, key: str,
-                    value: str, default, out_col: str) -> DataFrame:
+                    value: str, default, out_col: str, bounded: bool = False,
+                    keep: tuple[str, ...] = ()) -> DataFrame:
     """Map every element of ``seq_col`` through ``table(key, value)``; ``(id, out_col)``.
 
-    Elements missing from the table become ``default``. Order and length are
+    Elements missing from the table become ``default``; ``keep`` columns
+    (functions of the id) ride along instead of being joined back. Order and length are
     kept, an empty array stays empty and a null array stays null. The table is
-    broadcast (after a size check) and the exploded elements are regrouped per
-    row in position order.
+    broadcast when ``bounded`` (the caller guarantees a small size) or after
+    a size check, and the exploded elements are regrouped per row in
+    position order.
     """
-    exploded = df.select(id_col, F.posexplode_outer(seq_col).alias("_pos", "_key"),
+    exploded = df.select(id_col, *keep, F.posexplode_outer(seq_col).alias("_pos", "_key"),
                          F.col(seq_col).isNull().alias("_null"))
-    side = _lookup_side(table.select(F.col(key).alias("_key"), F.col(value).alias("_value")))
+    side = table.select(F.col(key).alias("_key"), F.col(value).alias("_value"))
+    side = F.broadcast(side) if bounded else _lookup_side(side)
     joined = exploded.join(side, "_key", "left")
-    grouped = joined.groupBy(id_col).agg(
+    grouped = joined.groupBy(id_col, *keep).agg(
         F.max("_null").alias("_null"),
         F.array_sort(F.collect_list(F.when(
             F.col("_pos").isNotNull(),
             F.struct("_pos", F.coalesce("_value", F.lit(default)).alias("_v"))))).alias("_pairs"))
-    return grouped.select(id_col, F.when(~F.col("_null"), F.transform("_pairs", lambda p: p["_v"]))
+    return grouped.select(id_col, *keep, F.when(~F.col("_null"), F.transform("_pairs", lambda p: p["_v"]))
                           .alias(out_col))
 
 
-def decode_sequences(df: DataFrame, id_col: str, ids_col: str, id_table: DataFrame) -> DataFrame:
-    """``(id, text)``: ids turned into words joined by spaces; unknown ids become '?'."""
-    words = lookup_sequence(df, id_col, ids_col, id_table, "token_id", "word", "?", "_words")
-    return words.select(id_col, F.array_join("_words", " ").alias("text"))
+def decode_sequences(df: DataFrame, id_col: str, ids_col: str, id_table: DataFrame,
+                     num_words: int | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
+    """``(id, text)``: ids turned into words joined by spaces; unknown ids become '?'.
+
+    With ``num_words`` (ids already capped below it) only the table's first
+    ``num_words`` ids can occur, so the lookup table is bounded by the cap
+    and broadcast without a size check.
+    """
+    if num_words is not None:
+        id_table = id_table.where(F.col("token_id") < num_words)
+    words = lookup_sequence(df, id_col, ids_col, id_table, "token_id", "word", "?", "_words",
+                            bounded=num_words is not None and num_words <= MAX_BROADCAST_ROWS, keep=keep)
+    return words.select(id_col, *keep, F.array_join("_words", " ").alias("text"))
 
 
 def fit_vocabulary(docs: DataFrame, id_col: str, words_col: str) -> DataFrame:
@@ -83,11 +96,12 @@ def fit_vocabulary(docs: DataFrame, id_col: str, words_col: str) -> DataFrame:
 
 
 def encode_sequences(df: DataFrame, id_col: str, words_col: str, vocabulary: DataFrame,
-                     num_words: int = 20000) -> DataFrame:
+                     num_words: int = 20000, keep: tuple[str, ...] = ()) -> DataFrame:
     """``(id, ids)``: words to vocabulary ids below ``num_words``, everything else 1.
 
     Only the ``num_words - 2`` real entries below the cap can appear, so the
     lookup table is bounded by the cap, not by the corpus.
     """
     capped = vocabulary.where((F.col("token_id") < num_words) & (F.col("word") != OOV_WORD))
-    return lookup_sequence(df, id_col, words_col, capped, "word", "token_id", OOV_ID, "ids")
+    return lookup_sequence(df, id_col, words_col, capped, "word", "token_id", OOV_ID, "ids",
+                           bounded=num_words <= MAX_BROADCAST_ROWS, keep=keep)

@@ -168,16 +168,17 @@ def sentiment_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     out = job_dir(spark, "sentiment_model_comparison", data_dir)
     enc = read_table(spark, data_dir, "encoded_reviews")
     capped = enc.select("review_id", "split", "label", cap_ids(F.col("ids"), NUM_WORDS).alias("ids"))
-    text = decode_sequences(capped, "review_id", "ids", word_index_table(read_table(spark, data_dir, "word_index")))
-    docs = capped.select("review_id", "split", "label").join(text, "review_id")
-    processed = preprocess(docs, lemmatizer(spark, data_dir))
+    docs = decode_sequences(capped, "review_id", "ids",
+                            word_index_table(read_table(spark, data_dir, "word_index")), NUM_WORDS,
+                            keep=("split", "label"))
+    processed = cut_lineage(preprocess(docs, lemmatizer(spark, data_dir)).select(
+        "review_id", "split", "label", "lemmatized"))
     vocab = fit_vocabulary(processed.where(F.col("split") == "train"), "review_id", "lemmatized")
     vocab.write.mode("overwrite").parquet(f"{out}/vocabulary")
     vocab = spark.read.parquet(f"{out}/vocabulary")
-    ids = encode_sequences(processed, "review_id", "lemmatized", vocab, NUM_WORDS)
-    padded = ids.select("review_id", F.transform(F.filter(pad_sequence(F.col("ids"), MAX_LEN), lambda i: i > 0),
-                                                 lambda i: i.cast("string")).alias("tokens"))
-    rows = processed.select("review_id", "split", "label").join(padded, "review_id")
+    ids = encode_sequences(processed, "review_id", "lemmatized", vocab, NUM_WORDS, keep=("split", "label"))
+    rows = ids.select("review_id", "split", "label", F.transform(
+        F.filter(pad_sequence(F.col("ids"), MAX_LEN), lambda i: i > 0), lambda i: i.cast("string")).alias("tokens"))
     train = stratified_split(rows.where(F.col("split") == "train"), "review_id", "label", 0.2, SEED)
     test = rows.where(F.col("split") == "test").withColumn("part", F.lit("test"))
     parts = train.unionByName(test).drop("split")

@@ -12,7 +12,7 @@ from tessera.operators.sampling import stratified_split
 from tessera.operators.vocabulary import (cap_ids, decode_sequences, encode_sequences, fit_vocabulary,
                                           word_index_table)
 from tessera.plans.common import ingested_reviews, processed_reviews
-from tessera.session import job_dir
+from tessera.session import cut_lineage, job_dir
 from tessera.sources.reviews import ok_reviews
 from tessera.sources.tables import read_table
 
@@ -35,8 +35,8 @@ def word_index_build(spark: SparkSession, data_dir: str) -> DataFrame:
 def review_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encoded reviews turned back into text through the word index."""
     corpus = encoded_corpus_load(spark, data_dir)
-    text = decode_sequences(corpus, "review_id", "ids", word_index_build(spark, data_dir))
-    return corpus.select("review_id", "split", "label").join(text, "review_id")
+    return decode_sequences(corpus, "review_id", "ids", word_index_build(spark, data_dir), NUM_WORDS,
+                            keep=("split", "label"))
 
 
 def _ok_processed(spark, data_dir, *splits) -> DataFrame:
@@ -44,25 +44,33 @@ def _ok_processed(spark, data_dir, *splits) -> DataFrame:
     return processed_reviews(spark, data_dir, ok)
 
 
-def fitted_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
+def fitted_vocabulary(spark: SparkSession, data_dir: str, processed: DataFrame | None = None) -> DataFrame:
     """The vocabulary of the ok training reviews' lemmas (not persisted)."""
-    train = _ok_processed(spark, data_dir, "train")
+    train = (_ok_processed(spark, data_dir, "train") if processed is None
+             else processed.where(F.col("split") == "train"))
     return fit_vocabulary(train, "review_id", "lemmatized")
 
 
-def vocabulary_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit the vocabulary on training reviews and save it for later scoring."""
+def _save_vocabulary(spark: SparkSession, data_dir: str, processed: DataFrame | None = None) -> DataFrame:
     out = f"{job_dir(spark, 'vocabulary_fit', data_dir)}/vocabulary"
-    fitted_vocabulary(spark, data_dir).write.mode("overwrite").parquet(out)
+    fitted_vocabulary(spark, data_dir, processed).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
 
 
+def vocabulary_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit the vocabulary on training reviews and save it for later scoring."""
+    return _save_vocabulary(spark, data_dir)
+
+
 def _encoded(spark, data_dir) -> DataFrame:
-    """``(review_id, split, label, ids)`` of every ok review, vocabulary from train."""
-    ok = _ok_processed(spark, data_dir)
-    vocab = vocabulary_fit(spark, data_dir)
-    ids = encode_sequences(ok, "review_id", "lemmatized", vocab, NUM_WORDS)
-    return ok.select("review_id", "split", "label").join(ids, "review_id")
+    """``(review_id, split, label, ids)`` of every ok review, vocabulary from train.
+
+    The processed corpus feeds both the vocabulary fit and the encoding, so
+    it is materialized once in the checkpoint folder rather than recomputed.
+    """
+    ok = cut_lineage(_ok_processed(spark, data_dir).select("review_id", "split", "label", "lemmatized"))
+    vocab = _save_vocabulary(spark, data_dir, ok)
+    return encode_sequences(ok, "review_id", "lemmatized", vocab, NUM_WORDS, keep=("split", "label"))
 
 
 def review_encode(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,12 +87,11 @@ def sequence_padding(spark: SparkSession, data_dir: str) -> DataFrame:
 def padded_sequence_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model-ready padded sequences by part (train / val / test), with the vocabulary beside."""
     out = job_dir(spark, "padded_sequence_export", data_dir)
-    vocab = fitted_vocabulary(spark, data_dir)
-    vocab.write.mode("overwrite").parquet(f"{out}/vocabulary")
+    ok = cut_lineage(_ok_processed(spark, data_dir, "train", "test").select(
+        "review_id", "split", "label", "lemmatized"))
+    fitted_vocabulary(spark, data_dir, ok).write.mode("overwrite").parquet(f"{out}/vocabulary")
     vocab = spark.read.parquet(f"{out}/vocabulary")
-    ok = _ok_processed(spark, data_dir, "train", "test")
-    ids = encode_sequences(ok, "review_id", "lemmatized", vocab, NUM_WORDS)
-    rows = ok.select("review_id", "split", "label").join(ids, "review_id")
+    rows = encode_sequences(ok, "review_id", "lemmatized", vocab, NUM_WORDS, keep=("split", "label"))
     train = stratified_split(rows.where(F.col("split") == "train"), "review_id", "label", 0.2, 42)
     test = rows.where(F.col("split") == "test").withColumn("part", F.lit("test"))
     parts = train.unionByName(test).select(
@@ -131,9 +138,14 @@ COVERAGE_THRESHOLDS = list(range(50, 501, 10))
 
 
 def length_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Share of encoded training reviews no longer than each threshold 50..500."""
-    train = _encoded(spark, data_dir).where(F.col("split") == "train")
-    return P.coverage(train.select(F.size("ids").alias("length")), COVERAGE_THRESHOLDS)
+    """Share of encoded training reviews no longer than each threshold 50..500.
+
+    Encoding maps every word to exactly one id, so an encoded review is as
+    long as its processed word list; the lengths are taken from the words,
+    without fitting a vocabulary.
+    """
+    train = _ok_processed(spark, data_dir, "train")
+    return P.coverage(train.select(F.size("lemmatized").alias("length")), COVERAGE_THRESHOLDS)
 
 
 def embedding_projection(spark: SparkSession, data_dir: str) -> DataFrame:
