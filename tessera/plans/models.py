@@ -65,6 +65,7 @@ def text_featurizer(kind: str, train: DataFrame, tokens: str = "tokens",
     """Fit the features of one text model on ``train``; returns (transform, dimension, stages).
 
     ``bag_of_words``: presence of each of the 20,000 most frequent words.
+    ``word_counts``: occurrence counts of the same words.
     ``ngram``: the same over words and adjacent word pairs.
     ``mean_embedding``: the standardized mean of the words' pretrained vectors.
     """
@@ -72,6 +73,10 @@ def text_featurizer(kind: str, train: DataFrame, tokens: str = "tokens",
         model = CountVectorizer(inputCol=tokens, outputCol="features", vocabSize=NUM_WORDS,
                                 minDF=2.0, binary=True).fit(train)
         return (lambda df: model.transform(df)), len(model.vocabulary), [model]
+    if kind == "word_counts":
+        model = CountVectorizer(inputCol=tokens, outputCol="features", vocabSize=NUM_WORDS,
+                                minDF=2.0).fit(train)
+        return (lambda df: model.transform(df)), len(model.vocabulary), [model]
     if kind == "ngram":
         grams = NGram(n=2, inputCol=tokens, outputCol="_pairs")
 
@@ -162,8 +167,8 @@ def sentiment_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     Ids are capped and decoded through the word index, the text is cleaned
     and lemmatized, a vocabulary is fitted on the training rows and saved,
     texts are encoded (20,000 ids) and padded to 200, and three models over
-    the padded ids (id presence, id and id-pair presence, and a perceptron
-    with a hidden layer over id presence) are trained and tested.
+    the padded ids (id presence, id counts, and id and id-pair presence)
+    are trained with early stopping and tested.
     """
     out = job_dir(spark, "sentiment_model_comparison", data_dir)
     enc = read_table(spark, data_dir, "encoded_reviews")
@@ -182,12 +187,10 @@ def sentiment_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     train = stratified_split(rows.where(F.col("split") == "train"), "review_id", "label", 0.2, SEED)
     test = rows.where(F.col("split") == "test").withColumn("part", F.lit("test"))
     parts = train.unionByName(test).drop("split")
-    result = train_text_models(parts, ["bag_of_words", "ngram"], out)
-    hidden = train_text_models(parts, ["bag_of_words"], f"{out}/hidden", hidden={"bag_of_words": [16]}) \
-        .withColumn("model", F.lit("hidden_layer"))
-    result = result.unionByName(hidden).withColumn(
-        "model", F.when(F.col("model") == "bag_of_words", "id_presence")
-        .when(F.col("model") == "ngram", "id_pairs").otherwise(F.col("model")))
+    result = train_text_models(parts, ["bag_of_words", "word_counts", "ngram"], out)
+    names = {"bag_of_words": "id_presence", "word_counts": "id_counts", "ngram": "id_pairs"}
+    result = result.withColumn("model", F.element_at(
+        F.create_map(*[F.lit(x) for kv in names.items() for x in kv]), F.col("model")))
     result.write.mode("overwrite").parquet(f"{out}/metrics")
     return spark.read.parquet(f"{out}/metrics").select(
         "model", "test_accuracy", "test_precision", "test_recall", "test_f1", "test_loss", "test_auc")
