@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.decisions import clipped
+from tessera.session import cut_lineage
 
 
 def safe_div(num: Column, den: Column) -> Column:
@@ -154,11 +155,15 @@ def threshold_sweep(df: DataFrame, by: list[str], label: str = "label", score: s
 
 def confusion_matrix(df: DataFrame, by: list[str], num_classes: int, label: str = "true_label",
                      pred: str = "pred_label") -> DataFrame:
-    """``by + (true_label, pred_label, n)`` for every label pair, zeros included."""
+    """``by + (true_label, pred_label, n)`` for every label pair, zeros included.
+
+    The groups of the grid come from the count table, so the predictions are
+    read once.
+    """
     counts = df.groupBy(*by, F.col(label).alias("true_label"), F.col(pred).alias("pred_label")) \
                .agg(F.count(F.lit(1)).alias("n"))
     labels = F.sequence(F.lit(0), F.lit(num_classes - 1))
-    grid = (df.select(*by).distinct()
+    grid = (counts.select(*by).distinct()
             .select(*by, F.explode(labels).alias("true_label"))
             .select(*by, "true_label", F.explode(labels).alias("pred_label")))
     return (grid.join(counts, [*by, "true_label", "pred_label"], "left")
@@ -167,7 +172,13 @@ def confusion_matrix(df: DataFrame, by: list[str], num_classes: int, label: str
 
 
 def classification_report(matrix: DataFrame, by: list[str]) -> DataFrame:
-    """Per-class precision/recall/F1/support plus accuracy, macro and weighted rows."""
+    """Per-class precision/recall/F1/support plus accuracy, macro and weighted rows.
+
+    The report reads the matrix several times; the matrix has one row per
+    group and label pair, so it is materialized once in the checkpoint
+    folder and every branch reads that small table.
+    """
+    matrix = cut_lineage(matrix)
     correct = F.sum(F.when(F.col("true_label") == F.col("pred_label"), F.col("n")).otherwise(0))
     support = (matrix.groupBy(*by, F.col("true_label").alias("label"))
                .agg(F.sum("n").alias("support"), correct.alias("correct")))

@@ -26,21 +26,27 @@ def seeded_md5(seed, *parts: Column | str) -> Column:
 
 
 def ranked_by_key(df: DataFrame, group_cols: list[str], key_col: str, tie_col: str,
-                  rank_col: str = "rank") -> DataFrame:
+                  rank_col: str = "rank", with_counts: bool = False):
     """Add ``rank_col`` (1-based) ordering rows by ``key_col`` then ``tie_col`` per group.
 
-    ``key_col`` must be a hex string (such as an MD5 digest).
+    ``key_col`` must be a hex string (such as an MD5 digest). The per-bucket
+    counts are read off the ranked rows themselves (the largest local rank of
+    each bucket), so the input is scanned and shuffled once. With
+    ``with_counts`` the count table ``group_cols + (_bucket, _n)`` (at most
+    4,096 rows per group) is returned as well.
     """
     bucketed = df.withColumn("_bucket", F.substring(F.col(key_col), 1, PREFIX_DIGITS))
-    counts = bucketed.groupBy(*group_cols, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    local = Window.partitionBy(*group_cols, "_bucket").orderBy(key_col, tie_col)
+    numbered = bucketed.withColumn("_local", F.row_number().over(local))
+    counts = numbered.groupBy(*group_cols, "_bucket").agg(F.max("_local").cast("long").alias("_n"))
     running = Window.partitionBy(*group_cols).orderBy("_bucket").rowsBetween(
         Window.unboundedPreceding, -1)
-    offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(running), F.lit(0)))
-    local = Window.partitionBy(*group_cols, "_bucket").orderBy(key_col, tie_col)
-    return (bucketed.withColumn("_local", F.row_number().over(local))
-            .join(offsets.select(*group_cols, "_bucket", "_offset"), [*group_cols, "_bucket"])
-            .withColumn(rank_col, (F.col("_offset") + F.col("_local")).cast("int"))
-            .drop("_bucket", "_local", "_offset"))
+    offsets = counts.select(*group_cols, "_bucket",
+                            F.coalesce(F.sum("_n").over(running), F.lit(0)).alias("_offset"))
+    ranked = (numbered.join(offsets, [*group_cols, "_bucket"])
+              .withColumn(rank_col, (F.col("_offset") + F.col("_local")).cast("int"))
+              .drop("_bucket", "_local", "_offset"))
+    return (ranked, counts) if with_counts else ranked
 
 
 def global_row_number(df: DataFrame, order_cols: list[Column], rank_col: str = "rank",

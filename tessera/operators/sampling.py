@@ -13,14 +13,17 @@ from pyspark.sql import functions as F
 from tessera.operators.ranking import ranked_by_key, seeded_md5
 
 
-def class_quotas(df: DataFrame, label_col: str, fraction: float) -> DataFrame:
+def class_quotas(df: DataFrame, label_col: str, fraction: float,
+                 counts: DataFrame | None = None) -> DataFrame:
     """``(label, quota)``: ceil(fraction * n) rows shared by largest remainder.
 
     Each label gets the floor of its exact share; leftover rows go one each to
     the labels with the largest remainders, ties to the lower label. Works on
-    the per-label count table only (one row per class).
+    the per-label count table only (one row per class); ``counts`` may give
+    that table ``(label, n_label)`` directly.
     """
-    counts = df.groupBy(label_col).agg(F.count(F.lit(1)).alias("n_label"))
+    if counts is None:
+        counts = df.groupBy(label_col).agg(F.count(F.lit(1)).alias("n_label"))
     everything = Window.partitionBy()
     total = F.sum("n_label").over(everything)
     target = F.ceil(F.lit(fraction) * total)
@@ -42,11 +45,13 @@ def stratified_split(df: DataFrame, id_col: str, label_col: str, fraction: float
     """Add ``part_col`` ('train' / 'val') with exact per-class validation quotas.
 
     Within a label, the rows with the smallest MD5 of ``'<seed>:<id>'`` go to
-    validation. The per-class quota table is tiny (one row per class).
+    validation. The per-class quota table is tiny (one row per class) and
+    is derived from the ranking's bucket counts, so the rows are read once.
     """
-    quotas = class_quotas(df, label_col, fraction)
     keyed = df.withColumn("_key", seeded_md5(seed, id_col))
-    ranked = ranked_by_key(keyed, [label_col], "_key", id_col, "_rank")
+    ranked, buckets = ranked_by_key(keyed, [label_col], "_key", id_col, "_rank", with_counts=True)
+    per_label = buckets.groupBy(label_col).agg(F.sum("_n").alias("n_label"))
+    quotas = class_quotas(df, label_col, fraction, per_label)
     return (ranked.join(quotas, label_col)
             .withColumn(part_col, F.when(F.col("_rank") <= F.col("quota"), "val").otherwise("train"))
             .drop("_key", "_rank", "quota"))
