@@ -10,10 +10,9 @@ from tessera.functions.decisions import (argmax, binary_confidence, binary_pred,
 from tessera.operators import metrics as M
 from tessera.session import job_dir
 from tessera.sources.images import ingest_images, ok_images
-from tessera.sources.reviews import ok_reviews
 from tessera.sources.scores import score_status, validate_image_scores, validate_review_scores
 from tessera.sources.tables import read_table
-from tessera.plans.common import ingested_reviews
+from tessera.plans.common import ok_reviews_of
 
 BY_MODEL = ["model"]
 
@@ -143,7 +142,7 @@ def most_confused_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def scored_test_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid review scores joined to ok test reviews: model, review_id, label, score, pred."""
     scores = _ok_review_scores(spark, data_dir)
-    test = ok_reviews(ingested_reviews(spark, data_dir), "test").select("review_id", "label")
+    test = ok_reviews_of(spark, data_dir, "test").select("review_id", "label")
     return (scores.join(test, "review_id")
             .withColumn("pred", binary_pred(F.col("score"), 0.5)))
 

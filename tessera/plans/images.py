@@ -11,11 +11,10 @@ from tessera.operators.pixels import (augment_udf, bytes_to_unit_floats, decode_
                                       uniform_draws)
 from tessera.operators.ranking import global_row_number
 from tessera.operators.sampling import assign_batches, stratified_split
-from tessera.plans.common import ingested_reviews
+from tessera.plans.common import ok_reviews_of
 from tessera.session import job_dir
 from tessera.sources.images import (IMAGE_CHANNELS, IMAGE_HEIGHT, IMAGE_WIDTH, NUM_CLASSES,
                                     ingest_images, ok_images)
-from tessera.sources.reviews import ok_reviews
 from tessera.sources.tables import read_table
 
 RESIZED = 224
@@ -129,7 +128,7 @@ def image_dataset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def class_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count and share of each label per split, for valid reviews and valid images."""
-    reviews = ok_reviews(ingested_reviews(spark, data_dir), "train", "test").select(
+    reviews = ok_reviews_of(spark, data_dir, "train", "test").select(
         F.lit("reviews").alias("dataset"), "split", "label")
     images = valid_images(spark, data_dir).select(F.lit("images").alias("dataset"), "split", "label")
     both = reviews.unionByName(images)

@@ -30,13 +30,12 @@ from tessera.operators.training import (RoundPolicy, fit_in_rounds, history_fram
 from tessera.operators.vocabulary import (cap_ids, decode_sequences, encode_sequences, fit_vocabulary,
                                           word_index_table)
 from tessera.functions.text import pad_sequence
-from tessera.plans.common import ingested_reviews, lemmatizer, processed_reviews
+from tessera.plans.common import lemmatizer, ok_reviews_of, processed_reviews
 from tessera.plans.evaluation import class_name_literal, object_classes
 from tessera.plans.images import (SEED, index_classes, normalized, photo_files_listing, scan_photos,
                                   valid_images, augment)
 from tessera.session import cut_lineage, job_dir
 from tessera.sources.images import IMAGE_CHANNELS, IMAGE_HEIGHT, IMAGE_WIDTH, NUM_CLASSES
-from tessera.sources.reviews import ok_reviews
 from tessera.sources.tables import read_table
 
 NUM_WORDS = 20000
@@ -142,7 +141,7 @@ def train_text_models(parts: DataFrame, kinds: list[str], out_dir: str,
 
 def _review_parts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ok train/test reviews with lemmas; train divided into train and val (seed 42)."""
-    ok = ok_reviews(ingested_reviews(spark, data_dir), "train", "test")
+    ok = ok_reviews_of(spark, data_dir, "train", "test")
     processed = processed_reviews(spark, data_dir, ok).select(
         "review_id", "split", "label", F.col("lemmatized").alias("tokens"))
     train = stratified_split(processed.where(F.col("split") == "train"), "review_id", "label", 0.2, SEED)
@@ -205,7 +204,7 @@ def new_text_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     beside it, loaded back, and used to score every ok review.
     """
     out = job_dir(spark, "new_text_sentiment", data_dir)
-    ok = ok_reviews(ingested_reviews(spark, data_dir))
+    ok = ok_reviews_of(spark, data_dir)
     processed = cut_lineage(processed_reviews(spark, data_dir, ok).select(
         "review_id", "split", "label", F.col("lemmatized").alias("tokens")))
     parts = stratified_split(processed.where(F.col("split") == "train"), "review_id", "label", 0.2, SEED)
@@ -227,7 +226,7 @@ def new_text_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 def word_embedding_learning(spark: SparkSession, data_dir: str) -> DataFrame:
     """128-dimensional vectors of every word used at least 5 times in train reviews (Word2Vec)."""
     out = job_dir(spark, "word_embedding_learning", data_dir)
-    train = ok_reviews(ingested_reviews(spark, data_dir), "train")
+    train = ok_reviews_of(spark, data_dir, "train")
     words = processed_reviews(spark, data_dir, train).select("lemmatized")
     model = Word2Vec(vectorSize=128, minCount=5, seed=SEED, inputCol="lemmatized",
                      outputCol="_v", windowSize=5).fit(words)

@@ -10,9 +10,9 @@ from tessera.operators.corpus import with_tokens
 from tessera.operators.profile import top_terms
 from tessera.operators.sampling import seeded_preview, stratified_split as split_rows
 from tessera.operators.words import stem_tokens
-from tessera.plans.common import ingested_reviews, lemmatizer, processed_reviews
+from tessera.plans.common import ingested_reviews, lemmatizer, ok_reviews_of, processed_reviews
 from tessera.session import job_dir
-from tessera.sources.reviews import distinct_reviews, ok_reviews, write_review_tables
+from tessera.sources.reviews import distinct_reviews, write_review_tables
 from tessera.sources.tables import read_table
 
 
@@ -68,7 +68,7 @@ def review_preprocess(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _train_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(label, word)`` for every lemma occurrence of ok train reviews."""
-    train = ok_reviews(ingested_reviews(spark, data_dir), "train")
+    train = ok_reviews_of(spark, data_dir, "train")
     processed = processed_reviews(spark, data_dir, train)
     return processed.select("label", F.explode("lemmatized").alias("word"))
 
@@ -80,13 +80,13 @@ def top_terms_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(review_id, label, part)``: 20% of ok train reviews to validation, per label."""
-    train = ok_reviews(ingested_reviews(spark, data_dir), "train").select("review_id", "label")
+    train = ok_reviews_of(spark, data_dir, "train").select("review_id", "label")
     return split_rows(train, "review_id", "label", 0.2, 42).select("review_id", "label", "part")
 
 
 def sample_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """A seeded preview of 25 ok reviews with text cut to 200 characters."""
-    ok = ok_reviews(ingested_reviews(spark, data_dir))
+    ok = ok_reviews_of(spark, data_dir)
     return seeded_preview(ok, "review_id", 25, 42).select(
         "review_id", "split", "label", F.substring("text", 1, 200).alias("snippet"))
 
@@ -114,7 +114,7 @@ def train_test_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     An equi-join on the cleaned text; adaptive execution splits a text that
     recurs very often (a hot key) across several tasks.
     """
-    ok = with_tokens(ok_reviews(ingested_reviews(spark, data_dir), "train", "test"))
+    ok = with_tokens(ok_reviews_of(spark, data_dir, "train", "test"))
     texts = ok.where(F.length("clean_text") > 0).select("review_id", "split", "clean_text")
     train = texts.where(F.col("split") == "train").select(
         F.col("review_id").alias("train_review_id"), "clean_text")

@@ -11,9 +11,8 @@ from tessera.operators.embeddings import mean_embeddings, project
 from tessera.operators.sampling import stratified_split
 from tessera.operators.vocabulary import (cap_ids, decode_sequences, encode_sequences, fit_vocabulary,
                                           word_index_table)
-from tessera.plans.common import ingested_reviews, processed_reviews
+from tessera.plans.common import ok_reviews_of, processed_reviews
 from tessera.session import cut_lineage, job_dir
-from tessera.sources.reviews import ok_reviews
 from tessera.sources.tables import read_table
 
 NUM_WORDS = 20000
@@ -40,7 +39,7 @@ def review_decode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _ok_processed(spark, data_dir, *splits) -> DataFrame:
-    ok = ok_reviews(ingested_reviews(spark, data_dir), *splits)
+    ok = ok_reviews_of(spark, data_dir, *splits)
     return processed_reviews(spark, data_dir, ok)
 
 
