@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.session import cut_lineage
+
 PREFIX_DIGITS = 3
 
 
@@ -53,19 +55,24 @@ def global_row_number(df: DataFrame, order_cols: list[Column], rank_col: str = "
                       num_ranges: int | None = None) -> DataFrame:
     """Add a 1-based ``rank_col`` in the total order of ``order_cols``, in parallel.
 
-    Rows are range-partitioned on the order (a sampled, distributed sort), each
-    range is numbered by its own task, and a running sum over the per-range
-    counts (one row per range) shifts the local numbers into global ones. The
-    order columns must make the order total.
+    Rows are range-partitioned on the order (a sampled, distributed sort) and
+    sorted within each range; a row's position in its range comes from
+    ``monotonically_increasing_id`` in that same pass. The numbered rows are
+    materialized once, because the sampled range bounds are only stable
+    within one evaluation; a running sum over the per-range counts (one row
+    per range) then shifts local positions into global ranks. The order
+    columns must make the order total.
     """
     spark = df.sparkSession
     n = num_ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order_cols).withColumn("_range", F.spark_partition_id())
-    counts = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
+    part = F.spark_partition_id()
+    numbered = cut_lineage(
+        df.repartitionByRange(n, *order_cols).sortWithinPartitions(*order_cols)
+        .withColumn("_range", part)
+        .withColumn("_local", F.monotonically_increasing_id() - F.shiftleft(part.cast("long"), 33) + 1))
+    counts = numbered.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    local = Window.partitionBy("_range").orderBy(*order_cols)
-    return (ranged.withColumn("_local", F.row_number().over(local))
-            .join(F.broadcast(offsets), "_range")
+    return (numbered.join(F.broadcast(offsets), "_range")
             .withColumn(rank_col, F.col("_offset") + F.col("_local"))
             .drop("_range", "_local", "_offset"))
