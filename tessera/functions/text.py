@@ -66,12 +66,13 @@ def clean_text(text: Column) -> Column:
 def tokenize(clean: Column) -> Column:
     """Split cleaned text into words; the six run-together forms become two words.
 
-    Empty text gives an empty array and null gives null.
+    One regular-expression pass inserts a space after the first part of each
+    whole run-together word (a look-ahead checks the second part and the word
+    end). Empty text gives an empty array and null gives null.
     """
-    out = clean
-    for whole, first, second in SPLIT_FORMS:
-        out = F.regexp_replace(out, rf"\b{whole}\b", f"{first} {second}")
-    return F.regexp_extract_all(out, F.lit("[a-z]+"), 0)
+    forms = "|".join(f"{first}(?={second}\\b)" for _, first, second in SPLIT_FORMS)
+    split = F.regexp_replace(clean, f"\\b(?:{forms})", "$0 ")
+    return F.regexp_extract_all(split, F.lit("[a-z]+"), 0)
 
 
 def remove_stopwords(tokens: Column, stop_words=STOP_WORDS) -> Column:
