@@ -227,7 +227,9 @@ def word_embedding_learning(spark: SparkSession, data_dir: str) -> DataFrame:
     """128-dimensional vectors of every word used at least 5 times in train reviews (Word2Vec)."""
     out = job_dir(spark, "word_embedding_learning", data_dir)
     train = ok_reviews_of(spark, data_dir, "train")
-    words = processed_reviews(spark, data_dir, train).select("lemmatized")
+    # Word2Vec reads sentences in partition order; sorting by id makes the
+    # order, and so the vectors of a given seed, independent of the layout.
+    words = processed_reviews(spark, data_dir, train).orderBy("review_id").select("lemmatized")
     model = Word2Vec(vectorSize=128, minCount=5, seed=SEED, inputCol="lemmatized",
                      outputCol="_v", windowSize=5).fit(words)
     vectors = model.getVectors().select("word", vector_to_array("vector", "float32").alias("vector"))
