@@ -3,11 +3,11 @@ import time
 
 import pytest
 
+from tessera.session import build_session
+
 os.environ["TZ"] = "UTC"
 time.tzset()
 
-from tessera.session import build_session  # noqa: E402
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
