@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.decisions import argmax, top_k_pct
 from tessera.functions.files import reject_reason, safe_filename
 from tessera.operators.pixels import decode_image
 from tessera.plans.evaluation import class_name_literal
-from tessera.plans.models import car_features
+from tessera.plans.models import car_features, car_model
+from tessera.plans.uploads import distinct_uploads
+from tessera.sources.tables import read_table
 
 RESULT_COLUMNS = ["upload_id", "safe_name", "status", "reject_reason", "class_name", "confidence", "top3"]
 
@@ -47,3 +49,15 @@ def upload_results(uploads: DataFrame, model, classes: DataFrame) -> DataFrame:
         F.lit(None).cast("string").alias("class_name"), F.lit(None).cast("double").alias("confidence"),
         F.lit(None).cast("array<struct<class_name:string,pct:double>>").alias("top3"))
     return classified.select(*RESULT_COLUMNS).unionByName(rejected)
+
+
+def upload_batch_classification(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct upload of the table checked and classified at once with the saved car model.
+
+    The batch form of the upload stream: the same checks, safe names and
+    classes, one row per upload_id, for backfills and for comparing a
+    stream's output with the whole table.
+    """
+    model, classes = car_model(spark, data_dir)
+    uploads = distinct_uploads(read_table(spark, data_dir, "uploads"))
+    return upload_results(uploads, model, classes)
