@@ -59,25 +59,27 @@ def length_histogram(lengths: DataFrame, length_col: str = "length", bins: int =
 
 
 def box_stats(df: DataFrame, group_col: str, length_col: str = "length") -> DataFrame:
-    """Per group: interpolated quartiles, Tukey whiskers and outlier count."""
-    quartiles = df.groupBy(group_col).agg(
-        F.percentile(F.col(length_col), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("_q"))
-    q = quartiles.select(group_col, F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"),
-                         F.col("_q")[2].alias("q3"))
-    fences = q.withColumn("_lo", F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))) \
-              .withColumn("_hi", F.col("q3") + 1.5 * (F.col("q3") - F.col("q1")))
-    length = F.col(length_col)
-    joined = df.join(fences, group_col)
-    whiskers = joined.groupBy(group_col).agg(
-        F.min(F.when(length >= F.col("_lo"), length)).cast("int").alias("whisker_low"),
-        F.max(F.when(length <= F.col("_hi"), length)).cast("int").alias("whisker_high"))
-    outliers = (joined.join(whiskers, group_col)
-                .groupBy(group_col)
-                .agg(F.count_if((length < F.col("whisker_low")) | (length > F.col("whisker_high")))
-                     .alias("n_outliers")))
-    return (q.join(whiskers, group_col).join(outliers, group_col)
-            .select(group_col, "q1", "median", "q3", "whisker_low", "whisker_high",
-                    F.col("n_outliers").cast("long").alias("n_outliers")))
+    """Per group: interpolated quartiles, Tukey whiskers and outlier count.
+
+    The rows are read once, into counts per (group, length); lengths are
+    whole numbers with few distinct values, so everything after that pass
+    runs on the small count table. Quartiles are exact percentiles weighted
+    by those counts, taken over each group's count rows as a window, and one
+    grouping then gives the whiskers and outliers. A value is below the low
+    whisker exactly when it is below the low fence (the whisker is the
+    smallest value at or above the fence), so both come from one pass.
+    """
+    counts = df.groupBy(group_col, F.col(length_col).alias("_len")).agg(F.count(F.lit(1)).alias("_n"))
+    quartiles = F.percentile(F.col("_len"), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), F.col("_n"))
+    q = counts.withColumn("_q", quartiles.over(Window.partitionBy(group_col)))
+    q1, q3 = F.col("_q")[0], F.col("_q")[2]
+    lo, hi = q1 - 1.5 * (q3 - q1), q3 + 1.5 * (q3 - q1)
+    value = F.col("_len")
+    return q.groupBy(group_col).agg(
+        F.first(q1).alias("q1"), F.first(F.col("_q")[1]).alias("median"), F.first(q3).alias("q3"),
+        F.min(F.when(value >= lo, value)).cast("int").alias("whisker_low"),
+        F.max(F.when(value <= hi, value)).cast("int").alias("whisker_high"),
+        F.sum(F.when((value < lo) | (value > hi), F.col("_n")).otherwise(0)).cast("long").alias("n_outliers"))
 
 
 def coverage(lengths: DataFrame, thresholds: list[int], length_col: str = "length") -> DataFrame:
