@@ -85,8 +85,10 @@ def box_stats(df: DataFrame, group_col: str, length_col: str = "length") -> Data
 def coverage(lengths: DataFrame, thresholds: list[int], length_col: str = "length") -> DataFrame:
     """``(threshold, pct)``: percentage of rows with length <= threshold.
 
-    One pass counts rows per distinct length; a running sum over the
-    thresholds merged with those lengths gives every percentage.
+    One pass counts rows per distinct length; over that small table merged
+    with the thresholds, a running sum gives the rows at or below each
+    threshold and a plain sum gives the total, so the rows are read once.
+    With no rows at all the percentages are null.
     """
     spark = lengths.sparkSession
     per_length = lengths.groupBy(F.col(length_col).alias("len")).agg(F.count(F.lit(1)).alias("n"))
@@ -95,9 +97,10 @@ def coverage(lengths: DataFrame, thresholds: list[int], length_col: str = "lengt
               .unionByName(marks.select("len", F.lit(0).cast("long").alias("n"),
                                         F.lit(True).alias("mark"))))
     running = Window.orderBy("len", "mark").rowsBetween(Window.unboundedPreceding, 0)
-    total = lengths.select(F.count(F.lit(1))).scalar()
+    everything = Window.orderBy("len", "mark").rowsBetween(Window.unboundedPreceding,
+                                                           Window.unboundedFollowing)
     return (merged.withColumn("_cum", F.sum("n").over(running))
-            .withColumn("_total", total)
+            .withColumn("_total", F.sum("n").over(everything))
             .where("mark")
             .select(F.col("len").cast("int").alias("threshold"),
-                    (F.lit(100.0) * F.col("_cum") / F.col("_total")).alias("pct")))
+                    F.try_divide(F.lit(100.0) * F.col("_cum"), F.col("_total")).alias("pct")))
