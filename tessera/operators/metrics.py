@@ -74,25 +74,29 @@ def roc_curve(df: DataFrame, by: list[str], label: str = "label", score: str = "
     """``by + (threshold, fp, tp, fpr, tpr)``: one point per distinct score plus the origin.
 
     A row counts as positive at threshold s when its score is >= s. Only the
-    per-score count table is sorted, never the scored rows themselves.
+    per-score count table is sorted, never the scored rows themselves; the
+    origin of each group is emitted beside the group's first point, so the
+    rows are read once.
     """
     counts = _score_counts(df, by, label, score)
-    desc = Window.partitionBy(*by).orderBy(F.col("threshold").desc()).rowsBetween(
-        Window.unboundedPreceding, 0)
+    order = Window.partitionBy(*by).orderBy(F.col("threshold").desc())
+    desc = order.rowsBetween(Window.unboundedPreceding, 0)
     whole = Window.partitionBy(*by)
     points = (counts.withColumn("tp", F.sum("_pos").over(desc))
               .withColumn("fp", F.sum("_neg").over(desc))
               .withColumn("_P", F.sum("_pos").over(whole))
-              .withColumn("_N", F.sum("_neg").over(whole)))
-    origin = (points.groupBy(*by).agg(F.first("_P").alias("_P"), F.first("_N").alias("_N"))
-              .select(*by, F.lit(None).cast("double").alias("threshold"),
-                      F.lit(0).cast("long").alias("tp"), F.lit(0).cast("long").alias("fp"),
-                      "_P", "_N"))
-    allpts = points.select(*by, F.col("threshold").cast("double"), "tp", "fp", "_P", "_N") \
-                   .unionByName(origin)
-    return allpts.select(*by, "threshold", "fp", "tp",
-                         safe_div(F.col("fp"), F.col("_N")).alias("fpr"),
-                         safe_div(F.col("tp"), F.col("_P")).alias("tpr"))
+              .withColumn("_N", F.sum("_neg").over(whole))
+              .withColumn("_first", F.row_number().over(order) == 1))
+    point = F.struct(F.col("threshold").cast("double").alias("threshold"), F.col("tp").alias("tp"),
+                     F.col("fp").alias("fp"))
+    origin = F.struct(F.lit(None).cast("double").alias("threshold"), F.lit(0).cast("long").alias("tp"),
+                      F.lit(0).cast("long").alias("fp"))
+    allpts = points.select(*by, "_P", "_N", F.explode(
+        F.when(F.col("_first"), F.array(origin, point)).otherwise(F.array(point))).alias("_pt"))
+    return allpts.select(*by, F.col("_pt.threshold").alias("threshold"), F.col("_pt.fp").alias("fp"),
+                         F.col("_pt.tp").alias("tp"),
+                         safe_div(F.col("_pt.fp"), F.col("_N")).alias("fpr"),
+                         safe_div(F.col("_pt.tp"), F.col("_P")).alias("tpr"))
 
 
 def roc_auc(df: DataFrame, by: list[str], label: str = "label", score: str = "score") -> DataFrame:
@@ -135,21 +139,29 @@ def threshold_sweep(df: DataFrame, by: list[str], label: str = "label", score: s
                     thresholds=SWEEP_THRESHOLDS) -> DataFrame:
     """Confusion counts and rates at each threshold (positive when score > t).
 
-    Each row expands to the thresholds it exceeds inside its own task; the
-    partial aggregate then shrinks that to one row per (group, threshold).
+    Each row expands to the thresholds it exceeds, plus one marker (a null
+    threshold) that counts every row, inside its own task; the partial
+    aggregate shrinks that to one row per (group, threshold), so the rows
+    are read once. Each group's counts (at most one per threshold) are then
+    gathered into one small map and looked up at every threshold.
     """
     ts = F.array(*[F.lit(float(t)) for t in thresholds])
-    totals = df.groupBy(*by).agg(F.count_if(F.col(label) == 1).alias("_P"),
-                                 F.count_if(F.col(label) == 0).alias("_N"))
-    grid = totals.select(*by, "_P", "_N", F.explode(ts).alias("threshold"))
-    above = (df.select(*by, label, F.explode(F.filter(ts, lambda t: F.col(score) > t)).alias("threshold"))
+    marked = F.concat(F.array(F.lit(None).cast("double")), F.filter(ts, lambda t: F.col(score) > t))
+    per_t = (df.select(*by, label, F.explode(marked).alias("threshold"))
              .groupBy(*by, "threshold")
              .agg(F.count_if(F.col(label) == 1).alias("tp"), F.count_if(F.col(label) == 0).alias("fp")))
-    joined = grid.join(above, [*by, "threshold"], "left")
-    tp = F.coalesce("tp", F.lit(0)).cast("long")
-    fp = F.coalesce("fp", F.lit(0)).cast("long")
-    counts = joined.select(*by, "threshold", tp.alias("tp"), fp.alias("fp"),
-                           (F.col("_P") - tp).alias("fn"), (F.col("_N") - fp).alias("tn"))
+    is_total = F.col("threshold").isNull()
+    per_group = per_t.groupBy(*by).agg(
+        F.max(F.when(is_total, F.col("tp"))).alias("_P"),
+        F.max(F.when(is_total, F.col("fp"))).alias("_N"),
+        F.map_from_entries(F.collect_list(F.when(~is_total, F.struct(
+            "threshold", F.struct("tp", "fp"))))).alias("_above"))
+    grid = per_group.select(*by, "_P", "_N", "_above", F.explode(ts).alias("threshold"))
+    hit = F.element_at(F.col("_above"), F.col("threshold"))
+    tp = F.coalesce(hit["tp"], F.lit(0)).cast("long")
+    fp = F.coalesce(hit["fp"], F.lit(0)).cast("long")
+    counts = grid.select(*by, "threshold", tp.alias("tp"), fp.alias("fp"),
+                         (F.col("_P") - tp).alias("fn"), (F.col("_N") - fp).alias("tn"))
     return with_rates(counts).drop("accuracy")
 
 
