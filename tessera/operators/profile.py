@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.session import cut_lineage
+
 
 def class_distribution(df: DataFrame, group_cols: list[str], label_col: str = "label") -> DataFrame:
     """Count and percentage of each label within each group."""
@@ -39,16 +41,20 @@ def length_histogram(lengths: DataFrame, length_col: str = "length", bins: int =
     """Equal-width bins from minimum to maximum; the last bin holds the maximum.
 
     Every bin appears, empty ones with ``n = 0``. When all lengths are equal,
-    every row falls in bin 0 and the width is 0. The minimum and maximum are
-    scalar subqueries, evaluated once.
+    every row falls in bin 0 and the width is 0. The rows are read once, into
+    counts per distinct length (a small table, materialized in the checkpoint
+    folder); the minimum and maximum are two scalars read from that table,
+    and the bins are summed from it.
     """
     spark = lengths.sparkSession
-    lo = lengths.select(F.min(length_col)).scalar()
-    hi = lengths.select(F.max(length_col)).scalar()
+    per_length = cut_lineage(lengths.groupBy(F.col(length_col).alias("_len"))
+                             .agg(F.count(F.lit(1)).alias("_n")))
+    bounds = per_length.agg(F.min("_len").alias("lo"), F.max("_len").alias("hi")).first()
+    lo, hi = F.lit(bounds["lo"]), F.lit(bounds["hi"])
     span = hi - lo
     index = F.when(span == 0, F.lit(0)).otherwise(
-        F.least(F.floor((F.col(length_col) - lo) * F.lit(bins) / span), F.lit(bins - 1)))
-    counts = lengths.groupBy(index.cast("int").alias("bin")).agg(F.count(F.lit(1)).alias("n"))
+        F.least(F.floor((F.col("_len") - lo) * F.lit(bins) / span), F.lit(bins - 1)))
+    counts = per_length.groupBy(index.cast("int").alias("bin")).agg(F.sum("_n").alias("n"))
     width = span / F.lit(bins)
     return (spark.range(bins).select(F.col("id").cast("int").alias("bin"))
             .join(counts, "bin", "left")
