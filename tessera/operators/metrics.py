@@ -169,18 +169,25 @@ def confusion_matrix(df: DataFrame, by: list[str], num_classes: int, label: str
                      pred: str = "pred_label") -> DataFrame:
     """``by + (true_label, pred_label, n)`` for every label pair, zeros included.
 
-    The groups of the grid come from the count table, so the predictions are
-    read once.
+    The predictions are read once, into counts per label pair. The first
+    count row of each group also expands into that group's full grid of
+    zero counts, and one sum merges the grid with the counts; pairs outside
+    the grid (such as a null label) are left out.
     """
     counts = df.groupBy(*by, F.col(label).alias("true_label"), F.col(pred).alias("pred_label")) \
                .agg(F.count(F.lit(1)).alias("n"))
     labels = F.sequence(F.lit(0), F.lit(num_classes - 1))
-    grid = (counts.select(*by).distinct()
-            .select(*by, F.explode(labels).alias("true_label"))
-            .select(*by, "true_label", F.explode(labels).alias("pred_label")))
-    return (grid.join(counts, [*by, "true_label", "pred_label"], "left")
-            .select(*by, F.col("true_label").cast("int"), F.col("pred_label").cast("int"),
-                    F.coalesce("n", F.lit(0)).cast("long").alias("n")))
+    zeros = F.flatten(F.transform(labels, lambda t: F.transform(labels, lambda p: F.struct(
+        t.cast("int").alias("t"), p.cast("int").alias("p"), F.lit(0).cast("long").alias("n")))))
+    own = F.array(F.struct(F.col("true_label").cast("int").alias("t"), F.col("pred_label").cast("int").alias("p"),
+                           F.col("n").cast("long").alias("n")))
+    first = F.row_number().over(Window.partitionBy(*by).orderBy("true_label", "pred_label")) == 1
+    cells = counts.withColumn("_first", first).select(
+        *by, F.explode(F.when(F.col("_first"), F.concat(own, zeros)).otherwise(own)).alias("_c"))
+    in_grid = F.col("_c.t").between(0, num_classes - 1) & F.col("_c.p").between(0, num_classes - 1)
+    return (cells.where(in_grid)
+            .groupBy(*by, F.col("_c.t").alias("true_label"), F.col("_c.p").alias("pred_label"))
+            .agg(F.sum("_c.n").cast("long").alias("n")))
 
 
 def classification_report(matrix: DataFrame, by: list[str]) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.operators.pixels import (augment_udf, bytes_to_unit_floats, decode_image, resize_udf,
@@ -133,10 +133,8 @@ def class_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     images = valid_images(spark, data_dir).select(F.lit("images").alias("dataset"), "split", "label")
     both = reviews.unionByName(images)
     counts = both.groupBy("dataset", "split", "label").agg(F.count(F.lit(1)).alias("n"))
-    totals = counts.groupBy("dataset", "split").agg(F.sum("n").alias("_total"))
-    return (counts.join(totals, ["dataset", "split"])
-            .select("dataset", "split", "label", "n",
-                    (F.lit(100.0) * F.col("n") / F.col("_total")).alias("pct")))
+    total = F.sum("n").over(Window.partitionBy("dataset", "split"))
+    return counts.select("dataset", "split", "label", "n", (F.lit(100.0) * F.col("n") / total).alias("pct"))
 
 
 # -- photo folders ---------------------------------------------------------
