@@ -67,7 +67,8 @@ def _score_counts(df: DataFrame, by: list[str], label: str, score: str) -> DataF
     """Positives and negatives per distinct score (the only rows that get sorted)."""
     return df.groupBy(*by, F.col(score).alias("threshold")).agg(
         F.count_if(F.col(label) == 1).alias("_pos"),
-        F.count_if(F.col(label) == 0).alias("_neg"))
+        F.count_if(F.col(label) == 0).alias("_neg"),
+        F.count(F.lit(1)).alias("_rows"))
 
 
 def roc_curve(df: DataFrame, by: list[str], label: str = "label", score: str = "score") -> DataFrame:
@@ -99,37 +100,40 @@ def roc_curve(df: DataFrame, by: list[str], label: str = "label", score: str = "
                          safe_div(F.col("_pt.tp"), F.col("_P")).alias("tpr"))
 
 
-def roc_auc(df: DataFrame, by: list[str], label: str = "label", score: str = "score") -> DataFrame:
-    """``by + (n_pos, n_neg, auc)``: exact area under the ROC curve.
-
-    Equal to the chance that a random positive outscores a random negative,
-    ties counting half; computed from the per-score count table.
-    """
-    counts = _score_counts(df, by, label, score)
+def _auc_from_counts(counts: DataFrame, by: list[str]) -> DataFrame:
+    """``by + (n, n_pos, n_neg, auc)`` from a per-score count table."""
     above = Window.partitionBy(*by).orderBy(F.col("threshold").desc()).rowsBetween(
         Window.unboundedPreceding, -1)
     pairs = counts.withColumn("_pos_above", F.coalesce(F.sum("_pos").over(above), F.lit(0)))
     wins = F.col("_neg") * (F.col("_pos_above") + F.col("_pos") / 2.0)
     return (pairs.groupBy(*by)
-            .agg(F.sum("_pos").alias("n_pos"), F.sum("_neg").alias("n_neg"),
+            .agg(F.sum("_rows").alias("n"), F.sum("_pos").alias("n_pos"), F.sum("_neg").alias("n_neg"),
                  F.sum(wins).alias("_wins"))
-            .select(*by, "n_pos", "n_neg",
+            .select(*by, "n", "n_pos", "n_neg",
                     safe_div(F.col("_wins"), F.col("n_pos") * F.col("n_neg")).alias("auc")))
 
 
+def roc_auc(df: DataFrame, by: list[str], label: str = "label", score: str = "score") -> DataFrame:
+    """``by + (n_pos, n_neg, auc)``: exact area under the ROC curve.
+
+    Equal to the chance that a random positive outscores a random negative,
+    ties counting half; computed from the per-score count table.
+    """
+    return _auc_from_counts(_score_counts(df, by, label, score), by).drop("n")
+
+
 def roc_auc_binned(df: DataFrame, by: list[str], label: str = "label", score: str = "score",
                    bins: int = 10_000) -> DataFrame:
     """``by + (n, approx_auc)`` from fixed-width score bins, for tables too large to sort.
 
     Pairs falling in the same bin count half, so the error is at most half
     the share of positive-negative pairs that share a bin. Only ``bins`` rows
-    per group are ever sorted.
+    per group are ever sorted, and the row count comes from the same pass.
     """
     b = F.least(F.floor(F.col(score) * bins), F.lit(bins - 1)).cast("int")
     binned = df.withColumn(score, b.cast("double"))
-    auc = roc_auc(binned, by, label, score)
-    n = df.groupBy(*by).agg(F.count(F.lit(1)).alias("n"))
-    return n.join(auc, by).select(*by, "n", F.col("auc").alias("approx_auc"))
+    auc = _auc_from_counts(_score_counts(binned, by, label, score), by)
+    return auc.select(*by, "n", F.col("auc").alias("approx_auc"))
 
 
 SWEEP_THRESHOLDS = tuple(round(0.05 * k, 2) for k in range(1, 20))
