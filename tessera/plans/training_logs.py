@@ -109,19 +109,19 @@ def replay_early_stopping(logs: DataFrame, patience: dict[str, int] = PATIENCE)
              .withColumn("_last_improving_pos",
                          F.max(F.when(F.col("_improves"), F.col("_pos"))).over(upto))
              .withColumn("_streak", F.col("_pos") - F.coalesce(F.col("_last_improving_pos"), F.lit(0))))
-    per_phase = steps.groupBy("run_id", "phase").agg(
-        F.first("model").alias("model"),
-        F.first("patience").alias("patience"),
-        F.count(F.lit(1)).alias("epochs_logged"),
-        F.max("epoch").alias("_last_epoch"),
-        F.min(F.when(F.col("_streak") == F.col("patience"), F.col("epoch"))).alias("stop_epoch"))
-    bound = F.coalesce(F.col("stop_epoch"), F.col("_last_epoch"))
-    best = (steps.join(per_phase.select("run_id", "phase", "stop_epoch", "_last_epoch"),
-                       ["run_id", "phase"])
-            .where(F.col("_improves") & (F.col("epoch") <= bound))
-            .groupBy("run_id", "phase")
-            .agg(F.max(F.struct("epoch", "val_accuracy")).alias("_best")))
-    return (per_phase.join(best, ["run_id", "phase"], "left")
+    whole = Window.partitionBy("run_id", "phase")
+    stop = F.min(F.when(F.col("_streak") == F.col("patience"), F.col("epoch"))).over(whole)
+    bound = F.coalesce(F.col("_stop"), F.max("epoch").over(whole))
+    in_run = F.col("_improves") & (F.col("epoch") <= F.col("_bound"))
+    per_phase = (steps.withColumn("_stop", stop)
+                 .withColumn("_bound", bound)
+                 .groupBy("run_id", "phase").agg(
+                     F.first("model").alias("model"),
+                     F.first("patience").alias("patience"),
+                     F.count(F.lit(1)).alias("epochs_logged"),
+                     F.min("_stop").alias("stop_epoch"),
+                     F.max(F.when(in_run, F.struct("epoch", "val_accuracy"))).alias("_best")))
+    return (per_phase
             .select("run_id", "phase", "model", F.col("patience").cast("int"),
                     F.col("epochs_logged").cast("int"),
                     F.col("_best.epoch").cast("int").alias("best_epoch"),
