@@ -129,19 +129,29 @@ def _tokenized(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def review_dataset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per split: reviews, labeled reviews, word-count range and distinct words."""
+    """Per split: reviews, labeled reviews, word-count range and distinct words.
+
+    One pass over the reviews: each review becomes one row per word (or one
+    empty row), and its first row carries the review's own counts. Grouping by
+    (split, word) and then by split yields every figure, with map-side partial
+    aggregation, so a very common word does not land whole in one task.
+    """
     df = _tokenized(spark, data_dir)
     n_words = F.when(F.col("text").isNotNull(), F.size("tokens"))
-    per_split = df.groupBy("split").agg(
-        F.count(F.lit(1)).alias("n_reviews"),
-        F.count("label").alias("n_labeled"),
-        F.min(n_words).cast("int").alias("min_words"),
-        F.max(n_words).cast("int").alias("max_words"))
-    words = (df.select("split", F.explode("tokens").alias("word"))
-             .groupBy("split").agg(F.count_distinct("word").alias("distinct_words")))
-    return (per_split.join(words, "split", "left")
-            .select("split", "n_reviews", "n_labeled", "min_words", "max_words",
-                    F.coalesce("distinct_words", F.lit(0)).alias("distinct_words")))
+    rows = df.select("split", "label", n_words.alias("n_words"),
+                     F.posexplode_outer("tokens").alias("pos", "word"))
+    head = F.col("pos").isNull() | (F.col("pos") == 0)
+    per_word = rows.groupBy("split", "word").agg(
+        F.count_if(head).alias("n_reviews"),
+        F.count_if(head & F.col("label").isNotNull()).alias("n_labeled"),
+        F.min(F.when(head, F.col("n_words"))).alias("min_words"),
+        F.max(F.when(head, F.col("n_words"))).alias("max_words"))
+    return per_word.groupBy("split").agg(
+        F.sum("n_reviews").alias("n_reviews"),
+        F.sum("n_labeled").alias("n_labeled"),
+        F.min("min_words").cast("int").alias("min_words"),
+        F.max("max_words").cast("int").alias("max_words"),
+        F.count("word").alias("distinct_words"))
 
 
 def distinct_words_approx(spark: SparkSession, data_dir: str) -> DataFrame:
