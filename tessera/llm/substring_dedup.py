@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from tessera.llm.hashing import hashed_words, mix, run_hashes, text_slices
 
 SEED = 5
-WORD = re.compile(rb"[^\x20\x09-\x0D]+")
+WORD = re.compile(rb"[^\x20\x09-\x0D]+[\x20\x09-\x0D]*")  # with the white space after it
 
 
 def _runs(texts: pa.Array, length: int):
@@ -105,44 +105,44 @@ def repeated_runs(docs: DataFrame, length: int = 13) -> DataFrame:
 def _cut(length: int):
     def cut(batches):
         for batch in text_slices(batches):
-            kept_texts, counts, removed = [], [], []
+            texts, counts, removed = [], [], []
             for text, starts in zip(batch["text"].cast(pa.large_binary()), batch["starts"]):
-                words = WORD.findall(text.as_py() or b"")
+                text = text.as_py()
+                words = WORD.findall(text or b"")
                 gone = np.zeros(len(words) + 1, np.int64)
                 if starts.is_valid:
                     begin = np.asarray(starts.values)
                     np.add.at(gone, begin, 1)
                     np.add.at(gone, begin + length, -1)
                 gone = np.cumsum(gone[:-1]) > 0
-                if gone.any():
-                    words = [w for w, out in zip(words, gone) if not out]
-                kept_texts.append(b" ".join(words).decode())
+                texts.append(b"".join(w for w, out in zip(words, gone) if not out) if gone.any() else text)
                 counts.append(len(gone))
                 removed.append(int(gone.sum()))
-            kept = pa.array(kept_texts, pa.large_string()).cast(batch["text"].type)
+            kept = pa.array(texts, pa.large_binary()).cast(pa.large_string()).cast(batch["text"].type)
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], kept, pa.array(counts, pa.int64()), pa.array(removed, pa.int64())],
-                ["doc_id", "kept_text", "n_words", "n_removed"])
+                ["doc_id", "text", "n_words", "n_removed"])
     return cut
 
 
 def remove_repeats(docs: DataFrame, length: int = 13) -> DataFrame:
-    """Per document: doc_id, kept_text, n_words, n_removed.
+    """Per document: doc_id, text, n_words, n_removed.
 
     Every word inside a run of ``length`` words that also starts in a
-    document with a smaller doc_id is removed; runs are judged on the input,
-    so removals never affect each other, and the first document keeps all.
-    ``kept_text`` joins the remaining words by single spaces. Null and empty
-    texts have no words and an empty ``kept_text``; texts shorter than
-    ``length`` words are kept whole; other columns are ignored.
+    document with a smaller doc_id is removed with the white space after it;
+    runs are judged on the input, so removals never affect each other, and the
+    first document keeps all. Texts without such runs, null and empty ones
+    included, stay as they are. Other columns are ignored; rows without doc_id
+    are left out.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null")
     return (docs.join(repeated_runs(docs, length), "doc_id", "left")
-            .mapInArrow(_cut(length), "doc_id long, kept_text string, n_words long, n_removed long"))
+            .mapInArrow(_cut(length), "doc_id long, text string, n_words long, n_removed long"))
 
 
 def repeated_text_removal(spark, data_dir: str) -> DataFrame:
     """Word counts and a digest of the kept words of every document after removing 13-word repeats."""
-    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
-    return remove_repeats(docs).select(
-        "doc_id", "n_words", "n_removed", F.sha2(F.col("kept_text").cast("binary"), 256).alias("kept_sha256"))
+    spaces = r"[\x20\x09-\x0D]+"
+    words = F.regexp_replace(F.regexp_replace(F.coalesce("text", F.lit("")), spaces, " "), "^ | $", "")
+    return remove_repeats(spark.read.parquet(f"{data_dir}/documents.parquet")).select(
+        "doc_id", "n_words", "n_removed", F.sha2(words.cast("binary"), 256).alias("kept_sha256"))
