@@ -13,6 +13,14 @@ def _lowest(links: DataFrame) -> DataFrame:
     return links.join(links.groupBy("a").agg(F.min("b").alias("low")), "a")
 
 
+def _settled(links: DataFrame) -> bool:
+    """Whether every node points to one other node at most, and those point nowhere."""
+    ends = links.select(F.col("a").alias("node"), F.lit(1).alias("out")).union(
+        links.select("b", F.lit(0)).distinct())
+    crossed = ends.groupBy("node").agg(F.count("*").alias("n"), F.sum("out").alias("out")).where("n > 1 and out > 0")
+    return crossed.isEmpty()
+
+
 def components(links: DataFrame) -> DataFrame:
     """(node, component_id) for all nodes of ``links`` (a, b); the id is the smallest node of the component.
 
@@ -23,16 +31,12 @@ def components(links: DataFrame) -> DataFrame:
     """
     links = stored(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
                    .where("a <> b").distinct())
-    state = None
-    while True:
-        now = links.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
-        if now == state or not now[0]:
-            return links.select(F.col("a").alias("node"), F.col("b").alias("component_id")).union(
-                links.select("b", "b").distinct())
-        state = now
+    while not _settled(links):
         both = links.union(links.select("b", "a"))
         large = (_lowest(both).where("b > a")
                  .select(F.col("b").alias("a"), F.least("a", "low").alias("b")).distinct())
         small = _lowest(large)
         links = stored(small.select(F.col("b").alias("a"), F.col("low").alias("b"))
                        .union(small.select("a", "low")).where("a <> b").distinct())
+    return links.select(F.col("a").alias("node"), F.col("b").alias("component_id")).union(
+        links.select("b", "b").distinct())

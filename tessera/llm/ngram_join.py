@@ -17,6 +17,7 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -83,24 +84,25 @@ def _verified(docs: DataFrame, sets: DataFrame, pairs: DataFrame, size: int, per
                    .where(shared * (100 + percent) >= F.expr("a_n + b_n") * percent).select("a", "b"))
     wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
 
-    def grams(batches):
+    def packed(batches):
+        pack = zstandard.ZstdCompressor().compress
         for batch in text_slices(batches):
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array([x.tobytes() for x in _gram_sets(batch["text"], size)], pa.binary())],
-                ["doc_id", "grams"])
+            texts = [pack(t.as_buffer()) for t in batch["text"].cast(pa.large_binary())]
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(texts, pa.binary())], ["doc_id", "packed"])
 
     def similar(batches):
+        unpack = zstandard.ZstdDecompressor().decompress
         for batch in batches:
             kept = []
-            for a, b in zip(batch["a_grams"], batch["b_grams"]):
-                a, b = (np.frombuffer(x.as_buffer(), np.uint64) for x in (a, b))
+            for a, b in zip(batch["a_packed"], batch["b_packed"]):
+                a, b = _gram_sets(pa.array([unpack(x.as_buffer()).decode() for x in (a, b)], pa.large_string()), size)
                 both = np.sort(np.concatenate([a, b]), kind="stable")
                 common = int((both[1:] == both[:-1]).sum())
                 kept.append(common * 100 >= (len(both) - common) * percent)
             yield batch.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
 
-    full = docs.join(wanted, "doc_id", "left_semi").mapInArrow(grams, "doc_id long, grams binary")
-    return (pairs.join(full.toDF("a", "a_grams"), "a").join(full.toDF("b", "b_grams"), "b")
+    full = docs.join(wanted, "doc_id", "left_semi").mapInArrow(packed, "doc_id long, packed binary")
+    return (pairs.join(full.toDF("a", "a_packed"), "a").join(full.toDF("b", "b_packed"), "b")
             .mapInArrow(similar, "a long, b long"))
 
 
@@ -140,7 +142,7 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
             .where(F.expr("a_part < b_part") & _possible(percent))
             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
             .join(to_lead, ["a", "b"], "left_anti"))
-    found = components(links.union(_verified(docs, sets, rest, size, percent)))
+    found = components(found.toDF("a", "b").union(_verified(docs, sets, rest, size, percent)))
     return (sets.select("doc_id", "n", "same").join(first, "same", "left")
             .join(found.withColumnRenamed("node", "first"), "first", "left")
             .select("doc_id", F.col("n").alias("n_shingles"),
