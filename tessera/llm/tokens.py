@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from functools import lru_cache
 
 import numpy as np
 
 PIECE = re.compile(r" (?=\S)")
-KNOWN = 200_000  # pieces remembered by a task before it starts afresh
+BLANKS = re.compile(r" (?:\s|$)")
+KNOWN = 1_000_000  # pieces remembered by a worker before it starts afresh, about 200 MB
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -38,10 +40,11 @@ def encoded(texts: list[str | None], path: str, end_id: int) -> list[np.ndarray]
         known.clear()
     pieces = []
     for text in texts:
-        head, *rest = PIECE.split(text or "")
+        text = text or ""
+        head, *rest = PIECE.split(text) if BLANKS.search(text) else text.split(" ")
         pieces.append([head, *map(" ".__add__, rest)])
     new = list(set().union(*pieces) - known.keys())
     for piece, got in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-        known[piece] = np.array(got.ids, "<u4").tobytes()
+        known[piece] = array("I", got.ids).tobytes()
     end = np.array([end_id], "<u4").tobytes()
     return [np.frombuffer(b"".join([*map(known.__getitem__, p), end]), "<u4") for p in pieces]
