@@ -105,12 +105,12 @@ def _auc_from_counts(counts: DataFrame, by: list[str]) -> DataFrame:
     above = Window.partitionBy(*by).orderBy(F.col("threshold").desc()).rowsBetween(
         Window.unboundedPreceding, -1)
     pairs = counts.withColumn("_pos_above", F.coalesce(F.sum("_pos").over(above), F.lit(0)))
-    wins = F.col("_neg") * (F.col("_pos_above") + F.col("_pos") / 2.0)
+    wins = F.col("_neg").cast("double") * (F.col("_pos_above") + F.col("_pos") / 2.0)
     return (pairs.groupBy(*by)
             .agg(F.sum("_rows").alias("n"), F.sum("_pos").alias("n_pos"), F.sum("_neg").alias("n_neg"),
                  F.sum(wins).alias("_wins"))
             .select(*by, "n", "n_pos", "n_neg",
-                    safe_div(F.col("_wins"), F.col("n_pos") * F.col("n_neg")).alias("auc")))
+                    safe_div(F.col("_wins"), F.col("n_pos").cast("double") * F.col("n_neg")).alias("auc")))
 
 
 def roc_auc(df: DataFrame, by: list[str], label: str = "label", score: str = "score") -> DataFrame:

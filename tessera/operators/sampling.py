@@ -28,9 +28,11 @@ def class_quotas(df: DataFrame, label_col: str, fraction: float,
     total = F.sum("n_label").over(everything)
     target = F.ceil(F.lit(fraction) * total)
     exact = F.col("_target") * F.col("n_label")
-    shares = (counts.withColumn("_total", total)
-              .withColumn("_target", target)
-              .withColumn("_floor", F.expr("(_target * n_label) div _total"))
+    whole = "decimal(19,0)"  # products of two row counts do not fit a long
+    shares = (counts.withColumn("n_label", F.col("n_label").cast(whole))
+              .withColumn("_total", total.cast(whole))
+              .withColumn("_target", target.cast(whole))
+              .withColumn("_floor", F.expr("cast((_target * n_label) div _total as decimal(19,0))"))
               .withColumn("_rem", exact - F.col("_floor") * F.col("_total")))
     leftover = F.col("_target") - F.sum("_floor").over(everything)
     order = Window.orderBy(F.col("_rem").desc(), F.col(label_col).asc())

@@ -10,8 +10,6 @@ from tessera.operators.ranking import global_row_number
 RESERVED_IDS = ((0, "<PAD>"), (1, "<START>"), (2, "<UNK>"), (3, "<UNUSED>"))
 OOV_WORD, OOV_ID = "<OOV>", 1
 UNKNOWN_ID = 2
-# Largest lookup table that is shipped whole to every task.
-MAX_BROADCAST_ROWS = 2_000_000
 
 
 def cap_ids(ids, num_words: int = 20000, unknown: int = UNKNOWN_ID):
@@ -27,12 +25,6 @@ def word_index_table(word_index: DataFrame, offset: int = 3) -> DataFrame:
     return words.unionByName(reserved)
 
 
-def _lookup_side(table: DataFrame) -> DataFrame:
-    """Broadcast a lookup table when its row count is within the bound."""
-    n = table.limit(MAX_BROADCAST_ROWS + 1).count()
-    return F.broadcast(table) if n <= MAX_BROADCAST_ROWS else table
-
-
 def lookup_sequence(df: DataFrame, id_col: str, seq_col: str, table: DataFrame, key: str,
                     value: str, default, out_col: str, bounded: bool = False,
                     keep: tuple[str, ...] = ()) -> DataFrame:
@@ -41,14 +33,14 @@ def lookup_sequence(df: DataFrame, id_col: str, seq_col: str, table: DataFrame,
     Elements missing from the table become ``default``; ``keep`` columns
     (functions of the id) ride along instead of being joined back. Order and length are
     kept, an empty array stays empty and a null array stays null. The table is
-    broadcast when ``bounded`` (the caller guarantees a small size) or after
-    a size check, and the exploded elements are regrouped per row in
+    broadcast when ``bounded`` (the caller guarantees a small size), else Spark
+    decides by its measured size; the exploded elements are regrouped per row in
     position order.
     """
     exploded = df.select(id_col, *keep, F.posexplode_outer(seq_col).alias("_pos", "_key"),
                          F.col(seq_col).isNull().alias("_null"))
     side = table.select(F.col(key).alias("_key"), F.col(value).alias("_value"))
-    side = F.broadcast(side) if bounded else _lookup_side(side)
+    side = F.broadcast(side) if bounded else side
     joined = exploded.join(side, "_key", "left")
     grouped = joined.groupBy(id_col, *keep).agg(
         F.max("_null").alias("_null"),
@@ -70,7 +62,7 @@ def decode_sequences(df: DataFrame, id_col: str, ids_col: str, id_table: DataFra
     if num_words is not None:
         id_table = id_table.where(F.col("token_id") < num_words)
     words = lookup_sequence(df, id_col, ids_col, id_table, "token_id", "word", "?", "_words",
-                            bounded=num_words is not None and num_words <= MAX_BROADCAST_ROWS, keep=keep)
+                            bounded=num_words is not None, keep=keep)
     return words.select(id_col, *keep, F.array_join("_words", " ").alias("text"))
 
 
@@ -104,4 +96,4 @@ def encode_sequences(df: DataFrame, id_col: str, words_col: str, vocabulary: Dat
     """
     capped = vocabulary.where((F.col("token_id") < num_words) & (F.col("word") != OOV_WORD))
     return lookup_sequence(df, id_col, words_col, capped, "word", "token_id", OOV_ID, "ids",
-                           bounded=num_words <= MAX_BROADCAST_ROWS, keep=keep)
+                           bounded=True, keep=keep)

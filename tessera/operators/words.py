@@ -3,16 +3,13 @@
 Both keep token order and repeats and pass null arrays through.
 
 Lemmatization runs entirely inside the JVM. The lexicon is a fixed reference
-table (it does not grow with the corpus), so after a size check its lemma set
-and irregular forms become literal sets in the plan; each token is then
-resolved by a handful of suffix rewrites and hash-set lookups, with no shuffle
-of the corpus. A lexicon beyond the size bound takes the general path below.
-
-The general path, also used for stems, computes the rewrite once per distinct
-word (a grouped aggregate with map-side combine), joins it back to the
-exploded tokens (adaptive execution broadcasts the distinct-word table when
-its measured size allows, and sort-merges otherwise), and regroups each
-document's tokens in position order.
+table (it does not grow with the corpus), so its lemma set and irregular forms
+become literal sets in the plan; each token is then resolved by a handful of
+suffix rewrites and hash-set lookups, with no shuffle of the corpus.
+
+Stems are computed once per distinct word (a grouped aggregate with map-side
+combine), joined back to the exploded tokens, and regrouped per document in
+position order.
 """
 
 from __future__ import annotations
@@ -30,24 +27,12 @@ NOUN_SUFFIX_RULES = (
     ("ches", "ch"), ("shes", "sh"), ("men", "man"), ("ies", "y"),
 )
 
-# Largest lexicon (rows) whose lemma set is inlined into the plan.
-MAX_INLINE_LEXICON_ROWS = 200_000
-
 
 def _sql_str(value: str) -> str:
     """A Spark SQL string literal."""
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def _rewrite_candidates(word: Column) -> list[Column]:
-    out = []
-    for suffix, replacement in NOUN_SUFFIX_RULES:
-        stem = word.substr(F.lit(1), F.length(word) - F.lit(len(suffix)))
-        out.append(F.when(word.endswith(suffix),
-                          F.concat(stem, F.lit(replacement))))
-    return out
-
-
 class NounLemmatizer:
     """Maps words to noun lemmas from a ``lexicon(word, lemma)`` table.
 
@@ -59,18 +44,14 @@ class NounLemmatizer:
     """
 
     def __init__(self, lexicon: DataFrame):
-        self.lexicon = lexicon.select("word", "lemma")
-        rows = self.lexicon.limit(MAX_INLINE_LEXICON_ROWS + 1).collect()
-        self.inline = len(rows) <= MAX_INLINE_LEXICON_ROWS
-        if self.inline:
-            irregular: dict[str, set[str]] = {}
-            for r in rows:
-                if r["word"] != r["lemma"]:
-                    irregular.setdefault(r["word"], set()).add(r["lemma"])
-            self._lemmas = sorted({r["lemma"] for r in rows})
-            self._irregular = {w: sorted(v) for w, v in sorted(irregular.items())}
-
-    # -- inline path -------------------------------------------------------
+        rows = lexicon.select("word", "lemma").collect()  # a dictionary; it does not grow with the texts
+        irregular: dict[str, set[str]] = {}
+        for r in rows:
+            if r["word"] != r["lemma"]:
+                irregular.setdefault(r["word"], set()).add(r["lemma"])
+        self._lemmas = sorted({r["lemma"] for r in rows})
+        self._irregular = {w: sorted(v) for w, v in sorted(irregular.items())}
+
     def lemma_sql(self, word: str) -> str:
         """SQL expression giving the lemma of the string expression ``word``.
 
@@ -94,37 +75,9 @@ class NounLemmatizer:
                 f"x -> x.w IS NOT NULL AND x.w IN ({lemmas}))")
         return f"coalesce(array_min({hits}).w, {word})"
 
-    # -- general path -------------------------------------------------------
-    def word_table(self, words: DataFrame) -> DataFrame:
-        """``(word, out)`` for each distinct word of ``words(word)``, by joins only."""
-        lemmas = self.lexicon.select(F.col("lemma").alias("cand")).distinct()
-        irregular = (self.lexicon.where(F.col("word") != F.col("lemma"))
-                     .select("word", F.col("lemma").alias("cand")))
-        distinct = words.select("word").distinct()
-        with_irregular = distinct.join(irregular.select("word").distinct()
-                                       .withColumn("has_irregular", F.lit(True)),
-                                       "word", "left")
-        own = with_irregular.select("word", F.col("word").alias("cand"))
-        rules = (with_irregular.where(F.col("has_irregular").isNull())
-                 .select("word", F.explode(F.array(*_rewrite_candidates(F.col("word")))).alias("cand"))
-                 .where(F.col("cand").isNotNull()))
-        irregular_cands = irregular.join(with_irregular.where("has_irregular").select("word"), "word")
-        cands = own.unionByName(rules).unionByName(irregular_cands)
-        best = (cands.join(lemmas, "cand", "left_semi")
-                .groupBy("word")
-                .agg(F.min(F.struct(F.length("cand").alias("n"), F.col("cand").alias("w")))["w"]
-                     .alias("out")))
-        return distinct.join(best, "word", "left").select(
-            "word", F.coalesce("out", "word").alias("out"))
-
     def transform(self, df: DataFrame, id_col: str, tokens_col: str, out_col: str) -> DataFrame:
         """Add ``out_col``: the lemma of every token of ``tokens_col``."""
-        if self.inline:
-            return df.withColumn(out_col, F.expr(
-                f"transform(`{tokens_col}`, tok -> {self.lemma_sql('tok')})"))
-        mapped = map_tokens(df.select(id_col, tokens_col), id_col, tokens_col,
-                            self.word_table, out_col)
-        return df.join(mapped, id_col, "left")
+        return df.withColumn(out_col, F.expr(f"transform(`{tokens_col}`, tok -> {self.lemma_sql('tok')})"))
 
 
 def map_tokens(df: DataFrame, id_col: str, tokens_col: str, word_table, out_col: str) -> DataFrame:

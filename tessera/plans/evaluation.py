@@ -58,18 +58,12 @@ def object_classes(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("label", "class_name").dropDuplicates(["label"]))
 
 
-MAX_CLASSES = 100_000
-
-
 def class_name_literal(names: DataFrame):
     """The class dictionary as a literal map column.
 
-    A class dictionary holds one row per class, so it is small by nature;
-    the size is still checked before it is brought into the plan.
+    A class dictionary holds one row per class and does not grow with the data.
     """
-    rows = names.limit(MAX_CLASSES + 1).collect()
-    if len(rows) > MAX_CLASSES:
-        raise ValueError(f"class dictionary exceeds {MAX_CLASSES} entries")
+    rows = names.collect()
     if not rows:
         return F.create_map().cast("map<int,string>")
     return F.create_map(*[v for r in sorted(rows) for v in (F.lit(r["label"]), F.lit(r["class_name"]))])

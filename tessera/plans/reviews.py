@@ -157,7 +157,7 @@ def review_dataset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def distinct_words_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per split: HyperLogLog++ estimate of distinct words (relative error ~1%)."""
     df = _tokenized(spark, data_dir)
-    return (df.select("split", F.explode("tokens").alias("word"))
+    return (df.select("split", F.explode_outer("tokens").alias("word"))
             .groupBy("split")
             .agg(F.approx_count_distinct("word", 0.01).alias("approx_distinct_words")))
 

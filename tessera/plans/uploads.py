@@ -25,8 +25,8 @@ def validate_uploads(uploads: DataFrame) -> DataFrame:
 
 def upload_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accept or reject each distinct upload with the first failing reason."""
-    uploads = distinct_uploads(read_table(spark, data_dir, "uploads"))
-    return validate_uploads(uploads).select("upload_id", "accepted", "reject_reason")
+    checked = validate_uploads(read_table(spark, data_dir, "uploads"))
+    return distinct_uploads(checked.select("upload_id", "accepted", "reject_reason"))
 
 
 def upload_filename_sanitize(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,6 +17,7 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -60,7 +61,8 @@ def job_dir(spark: SparkSession, job: str, data_dir: str) -> str:
     Outputs of different inputs never collide: the folder name carries a
     short digest of the input location.
     """
-    digest = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:10]
+    location = data_dir if "://" in data_dir else os.path.abspath(data_dir)
+    digest = hashlib.sha1(location.encode()).hexdigest()[:10]
     return f"{shared_dir(spark)}/tessera/{job}/{digest}"
 
 

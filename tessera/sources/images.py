@@ -24,11 +24,15 @@ def image_reason(image, label, split, height=IMAGE_HEIGHT, width=IMAGE_WIDTH,
 
 
 def ingest_images(images: DataFrame) -> DataFrame:
-    """Distinct images with ``status`` and ``reason``; the image column is kept."""
-    df = images.dropDuplicates(["image_id"])
+    """Distinct images with ``status`` and ``reason``; the image column is kept.
+
+    Rows are checked before copies are dropped, so a job that needs no pixels
+    does not shuffle any.
+    """
     reason = image_reason(F.col("image"), F.col("label"), F.col("split"))
-    return (df.withColumn("reason", reason)
-            .withColumn("status", F.when(F.col("reason").isNull(), "ok").otherwise("quarantined")))
+    return (images.withColumn("reason", reason)
+            .withColumn("status", F.when(F.col("reason").isNull(), "ok").otherwise("quarantined"))
+            .dropDuplicates(["image_id"]))
 
 
 def ok_images(ingested: DataFrame, *splits: str) -> DataFrame:
@@ -49,10 +53,10 @@ def write_image_tables(ingested: DataFrame, out_dir: str) -> DataFrame:
     (ingested.where(F.col("status") != "ok").select("image_id", "split", "label", "reason")
      .write.mode("overwrite").parquet(f"{out_dir}/quarantine"))
     ingested.unpersist()
-    spark = ingested.sparkSession
-    valid = spark.read.parquet(f"{out_dir}/valid").select(
+    read = ingested.sparkSession.read.schema(ingested.schema)  # either table may hold no file
+    valid = read.parquet(f"{out_dir}/valid").select(
         "image_id", "split", "label", F.lit("ok").alias("status"),
         F.lit(None).cast("string").alias("reason"))
-    quarantine = spark.read.parquet(f"{out_dir}/quarantine").select(
+    quarantine = read.parquet(f"{out_dir}/quarantine").select(
         "image_id", "split", "label", F.lit("quarantined").alias("status"), "reason")
     return valid.unionByName(quarantine)

@@ -44,12 +44,14 @@ def ingest_reviews(reviews: DataFrame) -> DataFrame:
     """Distinct reviews with ``status`` ('ok' / 'quarantined') and ``reason``.
 
     Text is kept exactly as given. Output has one row per distinct review_id.
+    Rows are checked before copies are dropped, so a job that needs no text
+    does not shuffle any.
     """
-    df = distinct_reviews(reviews)
+    df = reviews.withColumn("split", normalize_split(F.col("split")))
     reason = review_reason(F.col("split"), F.col("text"), F.col("label"))
     return (df.withColumn("reason", reason)
             .withColumn("status", F.when(F.col("reason").isNull(), "ok").otherwise("quarantined"))
-            .select(*REVIEW_COLUMNS))
+            .select(*REVIEW_COLUMNS).dropDuplicates(["review_id"]))
 
 
 def ok_reviews(ingested: DataFrame, *splits: str) -> DataFrame:
@@ -72,7 +74,7 @@ def write_review_tables(ingested: DataFrame, out_dir: str) -> DataFrame:
     (ingested.where(F.col("status") != "ok")
      .write.mode("overwrite").parquet(f"{out_dir}/quarantine"))
     ingested.unpersist()
-    spark = ingested.sparkSession
-    clean = spark.read.parquet(f"{out_dir}/clean").select(*REVIEW_COLUMNS)
-    quarantine = spark.read.parquet(f"{out_dir}/quarantine").select(*REVIEW_COLUMNS)
+    read = ingested.sparkSession.read.schema(ingested.schema)  # either table may hold no file
+    clean = read.parquet(f"{out_dir}/clean").select(*REVIEW_COLUMNS)
+    quarantine = read.parquet(f"{out_dir}/quarantine").select(*REVIEW_COLUMNS)
     return clean.unionByName(quarantine)

@@ -83,12 +83,9 @@ def _lexicon(spark):
     return spark.createDataFrame(rows, "word string, lemma string")
 
 
-def test_lemmatizer_inline_and_join_paths_agree(spark):
+def test_lemmatizer_keeps_order_and_nulls(spark):
     lex = NounLemmatizer(_lexicon(spark))
     rows = [["movies", "stories", "boxes", "mice", "acted", "movies"], [], None]
     df = one_col(spark, rows, "array<string>")
-    inline = {r.id: r.out for r in lex.transform(df, "id", "v", "out").collect()}
-    assert inline == {0: ["movie", "story", "box", "mouse", "acted", "movie"], 1: [], 2: None}
-    lex.inline = False
-    joined = {r.id: r.out for r in lex.transform(df, "id", "v", "out").collect()}
-    assert joined == inline
+    got = {r.id: r.out for r in lex.transform(df, "id", "v", "out").collect()}
+    assert got == {0: ["movie", "story", "box", "mouse", "acted", "movie"], 1: [], 2: None}
