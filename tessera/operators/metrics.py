@@ -71,42 +71,49 @@ def _score_counts(df: DataFrame, by: list[str], label: str, score: str) -> DataF
         F.count(F.lit(1)).alias("_rows"))
 
 
+def _running_counts(counts: DataFrame, by: list[str]) -> DataFrame:
+    """Add ``tp`` and ``fp``: positives and negatives at or above each score, and totals ``_P`` and ``_N``.
+
+    Unrounded scores are nearly all distinct, so the count table is cut into
+    score ranges that are summed by separate tasks; the totals of the ranges
+    above (one row per range) are then added.
+    """
+    ranged = cut_lineage(counts.repartitionByRange(*by, F.col("threshold").desc())
+                         .withColumn("_range", F.spark_partition_id()))
+    above = Window.partitionBy(*by).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    whole = Window.partitionBy(*by)
+    offsets = (ranged.groupBy(*by, "_range").agg(F.sum("_pos").alias("_p"), F.sum("_neg").alias("_n"))
+               .select(*by, "_range", F.coalesce(F.sum("_p").over(above), F.lit(0)).alias("_tp"),
+                       F.coalesce(F.sum("_n").over(above), F.lit(0)).alias("_fp"),
+                       F.sum("_p").over(whole).alias("_P"), F.sum("_n").over(whole).alias("_N")))
+    local = (Window.partitionBy(*by, "_range").orderBy(F.col("threshold").desc())
+             .rowsBetween(Window.unboundedPreceding, 0))
+    return (ranged.withColumn("tp", F.sum("_pos").over(local)).withColumn("fp", F.sum("_neg").over(local))
+            .join(offsets, [*by, "_range"])
+            .withColumn("tp", F.col("tp") + F.col("_tp")).withColumn("fp", F.col("fp") + F.col("_fp"))
+            .drop("_range", "_tp", "_fp"))
+
+
 def roc_curve(df: DataFrame, by: list[str], label: str = "label", score: str = "score") -> DataFrame:
     """``by + (threshold, fp, tp, fpr, tpr)``: one point per distinct score plus the origin.
 
     A row counts as positive at threshold s when its score is >= s. Only the
-    per-score count table is sorted, never the scored rows themselves; the
-    origin of each group is emitted beside the group's first point, so the
-    rows are read once.
+    per-score count table is sorted, never the scored rows themselves.
     """
-    counts = _score_counts(df, by, label, score)
-    order = Window.partitionBy(*by).orderBy(F.col("threshold").desc())
-    desc = order.rowsBetween(Window.unboundedPreceding, 0)
-    whole = Window.partitionBy(*by)
-    points = (counts.withColumn("tp", F.sum("_pos").over(desc))
-              .withColumn("fp", F.sum("_neg").over(desc))
-              .withColumn("_P", F.sum("_pos").over(whole))
-              .withColumn("_N", F.sum("_neg").over(whole))
-              .withColumn("_first", F.row_number().over(order) == 1))
-    point = F.struct(F.col("threshold").cast("double").alias("threshold"), F.col("tp").alias("tp"),
-                     F.col("fp").alias("fp"))
-    origin = F.struct(F.lit(None).cast("double").alias("threshold"), F.lit(0).cast("long").alias("tp"),
-                      F.lit(0).cast("long").alias("fp"))
-    allpts = points.select(*by, "_P", "_N", F.explode(
-        F.when(F.col("_first"), F.array(origin, point)).otherwise(F.array(point))).alias("_pt"))
-    return allpts.select(*by, F.col("_pt.threshold").alias("threshold"), F.col("_pt.fp").alias("fp"),
-                         F.col("_pt.tp").alias("tp"),
-                         safe_div(F.col("_pt.fp"), F.col("_N")).alias("fpr"),
-                         safe_div(F.col("_pt.tp"), F.col("_P")).alias("tpr"))
-
-
-def _auc_from_counts(counts: DataFrame, by: list[str]) -> DataFrame:
-    """``by + (n, n_pos, n_neg, auc)`` from a per-score count table."""
-    above = Window.partitionBy(*by).orderBy(F.col("threshold").desc()).rowsBetween(
-        Window.unboundedPreceding, -1)
-    pairs = counts.withColumn("_pos_above", F.coalesce(F.sum("_pos").over(above), F.lit(0)))
-    wins = F.col("_neg").cast("double") * (F.col("_pos_above") + F.col("_pos") / 2.0)
-    return (pairs.groupBy(*by)
+    points = _running_counts(_score_counts(df, by, label, score), by).select(
+        *by, F.col("threshold").cast("double").alias("threshold"), "fp", "tp", "_P", "_N")
+    zero = F.lit(0).cast("long")
+    origins = points.groupBy(*by).agg(F.lit(None).cast("double").alias("threshold"), zero.alias("fp"),
+                                      zero.alias("tp"), F.max("_P").alias("_P"), F.max("_N").alias("_N"))
+    return origins.unionByName(points).select(*by, "threshold", "fp", "tp",
+                                              safe_div(F.col("fp"), F.col("_N")).alias("fpr"),
+                                              safe_div(F.col("tp"), F.col("_P")).alias("tpr"))
+
+
+def _auc(points: DataFrame, by: list[str]) -> DataFrame:
+    """``by + (n, n_pos, n_neg, auc)`` from per-score counts with ``tp``, the positives at or above each score."""
+    wins = F.col("_neg").cast("double") * (F.col("tp") - F.col("_pos") / 2.0)
+    return (points.groupBy(*by)
             .agg(F.sum("_rows").alias("n"), F.sum("_pos").alias("n_pos"), F.sum("_neg").alias("n_neg"),
                  F.sum(wins).alias("_wins"))
             .select(*by, "n", "n_pos", "n_neg",
@@ -119,7 +126,7 @@ def roc_auc(df: DataFrame, by: list[str], label: str = "label", score: str = "sc
     Equal to the chance that a random positive outscores a random negative,
     ties counting half; computed from the per-score count table.
     """
-    return _auc_from_counts(_score_counts(df, by, label, score), by).drop("n")
+    return _auc(_running_counts(_score_counts(df, by, label, score), by), by).drop("n")
 
 
 def roc_auc_binned(df: DataFrame, by: list[str], label: str = "label", score: str = "score",
@@ -132,7 +139,9 @@ def roc_auc_binned(df: DataFrame, by: list[str], label: str = "label", score: st
     """
     b = F.least(F.floor(F.col(score) * bins), F.lit(bins - 1)).cast("int")
     binned = df.withColumn(score, b.cast("double"))
-    auc = _auc_from_counts(_score_counts(binned, by, label, score), by)
+    above = (Window.partitionBy(*by).orderBy(F.col("threshold").desc())
+             .rowsBetween(Window.unboundedPreceding, 0))
+    auc = _auc(_score_counts(binned, by, label, score).withColumn("tp", F.sum("_pos").over(above)), by)
     return auc.select(*by, "n", F.col("auc").alias("approx_auc"))
 
 

@@ -1,7 +1,7 @@
 """Model jobs: text and image classifiers trained, saved, reloaded and compared.
 
 The models are MLlib estimators (logistic regression and multilayer
-perceptrons) over features built by Spark: word counts, word-pair counts,
+perceptrons) over features built by Spark: hashed words and word pairs,
 mean word vectors, raw pixels, or the pooled outputs of a frozen image
 backbone. They keep the tasks of the original notebooks (binary sentiment,
 ten object classes, car classes) while replacing the neural architectures,
@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer, NGram, StandardScaler, Word2Vec
+from pyspark.ml.feature import HashingTF, NGram, StandardScaler, Word2Vec
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,11 +41,11 @@ from tessera.sources.tables import read_table
 NUM_WORDS = 20000
 MAX_LEN = 200
 TRANSFER_SIZE = 224
+WORD_FEATURES = 1 << 17
+PENALTIES = (0.3, 0.1, 0.03)  # of the text models, strongest first
 
-# Round policies of the three model families: rounds, stop and plateau
+# Round policies of the image model families: rounds, stop and plateau
 # patience follow the original training scripts; steps suit MLlib's solvers.
-TEXT_POLICY = RoundPolicy(max_rounds=10, stop_patience=3, plateau_patience=2, solver="l-bfgs",
-                          iterations_per_round=3)
 SCRATCH_POLICY = RoundPolicy(max_rounds=50, stop_patience=10, plateau_patience=3, solver="l-bfgs",
                              iterations_per_round=10)
 GD_POLICY = RoundPolicy(max_rounds=50, stop_patience=10, plateau_patience=3, solver="gd",
@@ -61,30 +61,27 @@ FINE_TUNE_STEP = 0.1
 
 def text_featurizer(kind: str, train: DataFrame, tokens: str = "tokens",
                     vectors: DataFrame | None = None, id_col: str = "review_id"):
-    """Fit the features of one text model on ``train``; returns (transform, dimension, stages).
-
-    ``bag_of_words``: presence of each of the 20,000 most frequent words.
-    ``word_counts``: occurrence counts of the same words.
-    ``ngram``: the same over words and adjacent word pairs.
-    ``mean_embedding``: the standardized mean of the words' pretrained vectors.
+    """The features of one text model; returns (transform, fitted stages).
+
+    ``bag_of_words``: presence of every word; ``word_counts``: its occurrences;
+    ``ngram``: presence of every word and adjacent word pair. Words are hashed
+    to a fixed number of sparse features, so none is dropped and no vocabulary
+    passes through the driver.
+    ``mean_embedding``: the standardized mean of the words' pretrained vectors,
+    the only kind fitted on ``train``.
     """
-    if kind == "bag_of_words":
-        model = CountVectorizer(inputCol=tokens, outputCol="features", vocabSize=NUM_WORDS,
-                                minDF=2.0, binary=True).fit(train)
-        return (lambda df: model.transform(df)), len(model.vocabulary), [model]
-    if kind == "word_counts":
-        model = CountVectorizer(inputCol=tokens, outputCol="features", vocabSize=NUM_WORDS,
-                                minDF=2.0).fit(train)
-        return (lambda df: model.transform(df)), len(model.vocabulary), [model]
+    if kind in ("bag_of_words", "word_counts"):
+        hashing = HashingTF(inputCol=tokens, outputCol="features", numFeatures=WORD_FEATURES,
+                            binary=kind == "bag_of_words")
+        return hashing.transform, [hashing]
     if kind == "ngram":
-        grams = NGram(n=2, inputCol=tokens, outputCol="_pairs")
-
-        def terms(df):
-            return grams.transform(df).withColumn("_terms", F.concat(F.col(tokens), F.col("_pairs")))
-        model = CountVectorizer(inputCol="_terms", outputCol="features", vocabSize=2 * NUM_WORDS,
-                                minDF=2.0, binary=True).fit(terms(train))
-        return (lambda df: model.transform(terms(df)).drop("_pairs", "_terms")), len(model.vocabulary), \
-            [grams, model]
+        pairs = NGram(n=2, inputCol=tokens, outputCol="_pairs")
+        hashing = HashingTF(inputCol="_terms", outputCol="features", numFeatures=WORD_FEATURES, binary=True)
+
+        def transform(df):
+            terms = pairs.transform(df).withColumn("_terms", F.concat(tokens, "_pairs"))
+            return hashing.transform(terms).drop("_pairs", "_terms")
+        return transform, [pairs, hashing]
     if kind == "mean_embedding":
         dim = vectors.select(F.size("vector")).first()[0]
 
@@ -94,18 +91,34 @@ def text_featurizer(kind: str, train: DataFrame, tokens: str = "tokens",
             return df.join(m.select(id_col, array_to_vector(F.coalesce("mean_vector", zero)).alias("_mean")),
                            id_col)
         scaler = StandardScaler(inputCol="_mean", outputCol="features", withMean=True).fit(means(train))
-        return (lambda df: scaler.transform(means(df)).drop("_mean")), dim, [scaler]
+        return (lambda df: scaler.transform(means(df)).drop("_mean")), [scaler]
     raise ValueError(f"unknown text model {kind}")
 
 
+def fit_sentiment(train: DataFrame, val: DataFrame):
+    """Logistic regression on sparse ``features`` with the penalty that suits ``val`` best.
+
+    The penalty falls until validation accuracy no longer rises. Returns the
+    best model and its accuracy (null without validation rows).
+    """
+    best, best_accuracy = None, None
+    for penalty in PENALTIES:
+        # Scaling each word by its spread would let rare words dominate.
+        model = LogisticRegression(standardization=False, regParam=penalty, maxIter=30, tol=1e-4).fit(train)
+        accuracy = model.transform(val).agg(
+            F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0]
+        if best is not None and (accuracy is None or accuracy <= best_accuracy):
+            break
+        best, best_accuracy = model, accuracy
+    return best, best_accuracy
+
+
 def train_text_models(parts: DataFrame, kinds: list[str], out_dir: str,
-                      vectors: DataFrame | None = None, hidden: dict[str, list[int]] | None = None,
-                      tokens: str = "tokens") -> DataFrame:
+                      vectors: DataFrame | None = None, tokens: str = "tokens") -> DataFrame:
     """Train one binary model per kind on ``parts(review_id, part, label, tokens)``.
 
-    ``part`` is 'train', 'val' or 'test'. Each model's features are fitted
-    on the training part only, its weights chosen in rounds by validation
-    accuracy (the best round is saved), and it is scored on the test part.
+    ``part`` is 'train', 'val' or 'test'. Each model is fitted on the training
+    part, chosen by validation accuracy, saved, and scored on the test part.
     Returns per model: counts, validation and test metrics.
     """
     spark = parts.sparkSession
@@ -113,27 +126,26 @@ def train_text_models(parts: DataFrame, kinds: list[str], out_dir: str,
     counts = {r["part"]: r["n"] for r in parts.groupBy("part").agg(F.count(F.lit(1)).alias("n")).collect()}
     scored_all, summary = None, []
     for kind in kinds:
-        train = parts.where(F.col("part") == "train")
-        featurize, dim, _ = text_featurizer(kind, train, tokens, vectors)
-        feats = featurize(parts).select("review_id", "part", "label", "features")
-        layers = [dim, *(hidden or {}).get(kind, []), 2]
-        fitted = fit_in_rounds(feats.where(F.col("part") == "train"), feats.where(F.col("part") == "val"),
-                               layers, TEXT_POLICY, f"{out_dir}/{kind}/head")
-        best = fitted.history[fitted.best_round - 1]
-        summary.append((kind, best["val_accuracy"], fitted.best_round))
-        scored = probabilities(fitted.model, feats.where(F.col("part") == "test")).select(
-            F.lit(kind).alias("model"), "review_id", "label", F.col("probs")[1].alias("score"))
+        featurize, _ = text_featurizer(kind, parts.where(F.col("part") == "train"), tokens, vectors)
+        feats = cut_lineage(featurize(parts).select("review_id", "part", "label", "features"))
+        model, val_accuracy = fit_sentiment(feats.where(F.col("part") == "train"),
+                                            feats.where(F.col("part") == "val"))
+        model.write().overwrite().save(f"{out_dir}/{kind}/model")
+        summary.append((kind, val_accuracy))
+        scored = model.transform(feats.where(F.col("part") == "test")).select(
+            F.lit(kind).alias("model"), "review_id", "label",
+            vector_to_array("probability", "float64")[1].alias("score"))
         scored_all = scored if scored_all is None else scored_all.unionByName(scored)
     scored_all = scored_all.withColumn("pred", binary_pred(F.col("score")))
     rates = M.binary_metrics(scored_all, ["model"])
     loss = M.binary_log_loss(scored_all, ["model"]).select("model", "log_loss")
     auc = M.roc_auc(scored_all, ["model"]).select("model", "auc")
-    val = spark.createDataFrame(summary, "model string, val_accuracy double, best_round int")
+    val = spark.createDataFrame(summary, "model string, val_accuracy double")
     return (rates.join(loss, "model").join(auc, "model").join(val, "model")
             .select("model", F.lit(counts.get("train", 0)).cast("long").alias("n_train"),
                     F.lit(counts.get("val", 0)).cast("long").alias("n_val"),
                     F.lit(counts.get("test", 0)).cast("long").alias("n_test"),
-                    "val_accuracy", "best_round", F.col("accuracy").alias("test_accuracy"),
+                    "val_accuracy", F.col("accuracy").alias("test_accuracy"),
                     F.col("precision").alias("test_precision"), F.col("recall").alias("test_recall"),
                     F.col("f1").alias("test_f1"), F.col("log_loss").alias("test_loss"),
                     F.col("auc").alias("test_auc")))
@@ -154,7 +166,7 @@ def sentiment_text_models(spark: SparkSession, data_dir: str) -> DataFrame:
     out = job_dir(spark, "sentiment_text_models", data_dir)
     vectors = read_table(spark, data_dir, "word_vectors")
     result = train_text_models(_review_parts(spark, data_dir), ["bag_of_words", "ngram", "mean_embedding"],
-                               out, vectors, hidden={"mean_embedding": [32]})
+                               out, vectors)
     result.write.mode("overwrite").parquet(f"{out}/metrics")
     return spark.read.parquet(f"{out}/metrics").select(
         "model", "n_train", "n_val", "n_test", "val_accuracy", "test_accuracy", "test_auc")
@@ -167,7 +179,7 @@ def sentiment_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     and lemmatized, a vocabulary is fitted on the training rows and saved,
     texts are encoded (20,000 ids) and padded to 200, and three models over
     the padded ids (id presence, id counts, and id and id-pair presence)
-    are trained with early stopping and tested.
+    are trained with early stopping over their penalty and tested.
     """
     out = job_dir(spark, "sentiment_model_comparison", data_dir)
     enc = read_table(spark, data_dir, "encoded_reviews")
@@ -198,23 +210,22 @@ def sentiment_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 def new_text_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sentiment of every ok review from a word-presence model trained on train reviews.
 
-    20% of the training reviews (by label, seed 42) choose the training
-    round; test and unlabeled reviews play no part in training. The fitted
-    pipeline (vocabulary and weights) is saved with the vocabulary table
-    beside it, loaded back, and used to score every ok review.
+    20% of the training reviews (by label, seed 42) choose the penalty; test
+    and unlabeled reviews play no part in training. The fitted pipeline is
+    saved with the vocabulary of the training reviews beside it, loaded back,
+    and used to score every ok review.
     """
     out = job_dir(spark, "new_text_sentiment", data_dir)
     ok = ok_reviews_of(spark, data_dir)
     processed = cut_lineage(processed_reviews(spark, data_dir, ok).select(
         "review_id", "split", "label", F.col("lemmatized").alias("tokens")))
-    parts = stratified_split(processed.where(F.col("split") == "train"), "review_id", "label", 0.2, SEED)
-    featurize, dim, stages = text_featurizer("bag_of_words", parts.where(F.col("part") == "train"))
-    feats = featurize(parts)
-    fitted = fit_in_rounds(feats.where(F.col("part") == "train"), feats.where(F.col("part") == "val"),
-                           [dim, 2], TEXT_POLICY, f"{out}/head")
-    PipelineModel(stages=[*stages, fitted.model]).write().overwrite().save(f"{out}/model")
-    spark.createDataFrame([(i, w) for i, w in enumerate(stages[0].vocabulary)],
-                          "position int, word string").write.mode("overwrite").parquet(f"{out}/vocabulary")
+    train = processed.where(F.col("split") == "train")
+    parts = stratified_split(train, "review_id", "label", 0.2, SEED)
+    featurize, stages = text_featurizer("bag_of_words", train)
+    feats = cut_lineage(featurize(parts).select("part", "label", "features"))
+    model, _ = fit_sentiment(feats.where(F.col("part") == "train"), feats.where(F.col("part") == "val"))
+    PipelineModel(stages=[*stages, model]).write().overwrite().save(f"{out}/model")
+    fit_vocabulary(train, "review_id", "tokens").write.mode("overwrite").parquet(f"{out}/vocabulary")
     loaded = PipelineModel.load(f"{out}/model")
     scored = loaded.transform(processed).select(
         "review_id", vector_to_array("probability", "float64")[1].alias("score"))
@@ -472,23 +483,3 @@ def car_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out}/history").select(
         "phase", "round", "train_loss", "val_loss", "val_accuracy", "step_size", "is_best")
 
-
-def batch_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every valid image with the exported from-scratch image network.
-
-    The saved perceptron's layers are exported to NumPy and the exported
-    network scores each row in Arrow batches; no MLlib model is involved in
-    scoring, as with a network exported by another tool.
-    """
-    from pyspark.ml.classification import MultilayerPerceptronClassificationModel
-    from tessera.operators.scoring import export_perceptron, numpy_network, score_network
-    trained = job_dir(spark, "image_classifier_training", data_dir)
-    if not model_exists(spark, f"{trained}/saved"):
-        image_classifier_training(spark, data_dir)
-    model = MultilayerPerceptronClassificationModel.load(f"{trained}/saved/model")
-    n_in = IMAGE_HEIGHT * IMAGE_WIDTH * IMAGE_CHANNELS
-    images = normalized(valid_images(spark, data_dir))
-    probs = score_network(F.col("pixels"), n_in, numpy_network(export_perceptron(model)))
-    return images.select("image_id", "split", probs.alias("probs")).select(
-        "image_id", "split", "probs", argmax(F.col("probs")).alias("pred_label"),
-        (F.array_max("probs") * 100.0).alias("confidence"))

@@ -2,7 +2,7 @@
 
 import pytest
 
-from tessera.operators.metrics import _auc_from_counts
+from tessera.operators.metrics import _auc, _running_counts
 from tessera.operators.sampling import class_quotas
 from tessera.plans import images, reviews, uploads
 from tessera.sources.reviews import ingest_reviews, write_review_tables
@@ -18,7 +18,7 @@ def test_auc_of_huge_classes(spark):
     n = 4 * 10 ** 9
     counts = spark.createDataFrame([("m", 0.9, n, n, 0), ("m", 0.1, n, 0, n)],
                                    "model string, threshold double, _rows long, _pos long, _neg long")
-    assert _auc_from_counts(counts, ["model"]).first().auc == 1.0
+    assert _auc(_running_counts(counts, ["model"]), ["model"]).first().auc == 1.0
 
 
 @pytest.mark.parametrize("job, payload", [

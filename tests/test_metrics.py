@@ -35,6 +35,21 @@ def test_roc_curve_and_auc_example(scored):
     assert M.roc_auc(scored, ["model"]).first().auc == pytest.approx(0.833333, abs=1e-6)
 
 
+def test_roc_of_many_distinct_scores(spark):
+    """Two models whose scores spread over several ranges, against counts made row by row."""
+    rows = [(m, (i * 7 + len(m)) % 3 % 2, (i * 37 % 1009) / 1009) for m in ("a", "bb") for i in range(1200)]
+    df = spark.createDataFrame(rows, "model string, label int, score double")
+    curve, auc = M.roc_curve(df, ["model"]).collect(), {r.model: r.auc for r in M.roc_auc(df, ["model"]).collect()}
+    for model in ("a", "bb"):
+        pos = [s for m, y, s in rows if m == model and y == 1]
+        neg = [s for m, y, s in rows if m == model and y == 0]
+        got = {r.threshold: (r.tp, r.fp) for r in curve if r.model == model}
+        assert got == {None: (0, 0), **{t: (sum(s >= t for s in pos), sum(s >= t for s in neg))
+                                        for t in {*pos, *neg}}}
+        wins = sum((p > n) + (p == n) / 2 for p in pos for n in neg)
+        assert auc[model] == pytest.approx(wins / len(pos) / len(neg))
+
+
 def test_trapezoid_area_equals_rank_formula(scored):
     pts = sorted(((r.fpr, r.tpr) for r in M.roc_curve(scored, ["model"]).collect()))
     area = sum((x2 - x1) * (y1 + y2) / 2 for (x1, y1), (x2, y2) in zip(pts, pts[1:]))
