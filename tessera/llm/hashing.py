@@ -13,7 +13,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 2 << 20  # text hashed at once; bounds the memory of a task
+SLICE_BYTES = 2 << 20  # text that a task works on at once
+BLOCK_WORDS = 1 << 15  # words hashed at once; the working arrays hold 8 bytes for every byte of them
 _random = np.random.default_rng(20_11)
 _BYTES = _random.integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _BYTES[[32, 9, 10, 11, 12, 13]] = 0
@@ -52,20 +53,23 @@ def hashed_words(texts: pa.Array, fold: bool = False) -> tuple[np.ndarray, np.nd
     ends = np.frombuffer(places, np.int64)[texts.offset:texts.offset + len(texts) + 1]
     data = np.frombuffer(data or b"", np.uint8)[ends[0]:ends[-1]]
     ends = ends - ends[0]
-    values = (_FOLDED if fold else _BYTES)[data]
-    filled = values != 0
+    table = _FOLDED if fold else _BYTES
+    filled = (table != 0)[data]
     first = filled.copy()
     first[1:] &= ~filled[:-1]
     heads = ends[:-1][ends[:-1] < len(data)]
     first[heads] |= filled[heads]
     starts = np.flatnonzero(first)
-    if not len(starts):
-        return np.empty(0, np.uint64), np.zeros(len(ends), np.int64)
-    lengths = np.diff(starts, append=len(data))
-    powers = np.cumprod(np.full(lengths.max(), _BASE, np.uint64))
-    values = values[starts[0]:]
-    values *= powers[np.arange(len(values)) - np.repeat(starts - starts[0], lengths)]
-    return mix(np.add.reduceat(values, starts - starts[0])), np.searchsorted(starts, ends)
+    hashes = np.empty(len(starts), np.uint64)
+    for low in range(0, len(starts), BLOCK_WORDS):
+        begin = starts[low:low + BLOCK_WORDS]
+        end = starts[low + BLOCK_WORDS] if low + BLOCK_WORDS < len(starts) else len(data)
+        lengths = np.diff(begin, append=end)
+        powers = np.cumprod(np.full(lengths.max(), _BASE, np.uint64))
+        values = table[data[begin[0]:end]]
+        values *= powers[np.arange(len(values)) - np.repeat(begin - begin[0], lengths)]
+        hashes[low:low + BLOCK_WORDS] = mix(np.add.reduceat(values, begin - begin[0]))
+    return hashes, np.searchsorted(starts, ends)
 
 
 def run_hashes(words: np.ndarray, size: int) -> np.ndarray:
