@@ -19,6 +19,7 @@ from tessera.llm.hashing import text_slices
 from tessera.llm.tokens import encoded, tokenizer_file
 
 GROUP = 50_000  # about so many documents are packed together
+SLICE_BYTES = 1 << 18  # text split into words at once; each word takes some 60 bytes meanwhile
 
 
 class OpenSequences:
@@ -86,7 +87,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, window: int = 2
     groups = docs.count() // GROUP + 1
 
     def pieces(batches):
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, size=SLICE_BYTES):
             rows = []
             for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoded(batch["text"].to_pylist(), tokenizer, end_id)):
                 for start in range(0, len(ids), window):

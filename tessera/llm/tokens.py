@@ -12,6 +12,7 @@ import numpy as np
 PIECE = re.compile(r" (?=\S)")
 BLANKS = re.compile(r" (?:\s|$)")
 KNOWN = 1_000_000  # pieces remembered by a worker before it starts afresh, about 200 MB
+AT_ONCE = 4096  # pieces given to the tokenizer in one call
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -44,7 +45,9 @@ def encoded(texts: list[str | None], path: str, end_id: int) -> list[np.ndarray]
         head, *rest = PIECE.split(text) if BLANKS.search(text) else text.split(" ")
         pieces.append([head, *map(" ".__add__, rest)])
     new = list(set().union(*pieces) - known.keys())
-    for piece, got in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-        known[piece] = array("I", got.ids).tobytes()
+    for low in range(0, len(new), AT_ONCE):  # the tokenizer's own results are far larger than the ids
+        some = new[low:low + AT_ONCE]
+        for piece, got in zip(some, tokenizer.encode_batch_fast(some, add_special_tokens=False)):
+            known[piece] = array("I", got.ids).tobytes()
     end = np.array([end_id], "<u4").tobytes()
     return [np.frombuffer(b"".join([*map(known.__getitem__, p), end]), "<u4") for p in pieces]
