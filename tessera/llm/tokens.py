@@ -44,7 +44,7 @@ def encoded(texts: list[str | None], path: str, end_id: int) -> list[np.ndarray]
         text = text or ""
         head, *rest = PIECE.split(text) if BLANKS.search(text) else text.split(" ")
         pieces.append([head, *map(" ".__add__, rest)])
-    new = list(set().union(*pieces) - known.keys())
+    new = [piece for piece in set().union(*pieces) if piece not in known]
     for low in range(0, len(new), AT_ONCE):  # the tokenizer's own results are far larger than the ids
         some = new[low:low + AT_ONCE]
         for piece, got in zip(some, tokenizer.encode_batch_fast(some, add_special_tokens=False)):
