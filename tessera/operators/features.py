@@ -13,13 +13,18 @@ and stripe direction at any image size.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from typing import Tuple
 
 import numpy as np
+import pandas as pd
 from pyspark.ml.functions import predict_batch_udf
 from pyspark.sql import Column
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tessera.operators.pixels import resize_bilinear
+
 HISTOGRAM_BINS = 4
 
 
@@ -58,3 +63,36 @@ def extract_features(pixels: Column, height: int, width: int, channels: int = 3,
     udf = predict_batch_udf(make, return_type=T.ArrayType(T.FloatType()), batch_size=batch_size,
                             input_tensor_shapes=[[height * width * channels]])
     return udf(pixels)
+
+
+def _image(data, height: int, width: int) -> np.ndarray:
+    """(height, width, channels) values in [0, 1] from flat floats or from bytes."""
+    flat = np.frombuffer(data, np.uint8) / 255.0 if isinstance(data, (bytes, bytearray)) else np.asarray(data, np.float32)
+    return flat.reshape(int(height), int(width), -1)
+
+
+def resized_features(pixels: Column, height: Column, width: Column, size: int,
+                     backbone: Callable[[], Callable] | None = None, batch_size: int = 64) -> Column:
+    """Feature vector (array<float>) of every image after resizing it to ``size`` x ``size``.
+
+    ``pixels`` holds flat floats in [0, 1] or RGB bytes; null gives null. At
+    most ``batch_size`` resized images exist at a time, and only their
+    features leave the task's Python worker.
+    """
+    make = backbone or filter_bank(size, size)
+
+    @F.pandas_udf(T.ArrayType(T.FloatType()))
+    def features(batches: Iterator[Tuple[pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+        extract = make()
+        for columns in batches:
+            out = pd.Series([None] * len(columns[0]), dtype=object)
+            given = np.flatnonzero(columns[0].notna())
+            for low in range(0, len(given), batch_size):
+                some = given[low:low + batch_size]
+                images = [resize_bilinear(_image(*(c.iloc[i] for c in columns)), size, size).astype(np.float32).ravel()
+                          for i in some]
+                for i, vector in zip(some, extract(np.stack(images))):
+                    out.iat[i] = vector
+            yield out
+
+    return features(pixels, height, width)

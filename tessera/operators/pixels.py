@@ -254,20 +254,3 @@ def augment_udf(height: int, width: int, channels: int):
         return pd.Series(out)
 
     return augment
-
-
-def resize_rgb_udf(out_h: int, out_w: int):
-    """A pandas UDF resizing RGB bytes of any (height, width) to flat floats in [0, 1]."""
-
-    @F.pandas_udf(T.ArrayType(T.FloatType()))
-    def resize(rgb: pd.Series, height: pd.Series, width: pd.Series) -> pd.Series:
-        out = []
-        for data, h, w in zip(rgb, height, width):
-            if data is None:
-                out.append(None)
-                continue
-            img = np.frombuffer(data, dtype=np.uint8).reshape(int(h), int(w), 3) / 255.0
-            out.append(resize_bilinear(img, out_h, out_w).astype(np.float32).reshape(-1))
-        return pd.Series(out)
-
-    return resize

@@ -1,17 +1,17 @@
 """The stored-files table: accepted uploads kept under their safe names.
 
-The table lives in a folder of numbered versions (``v=000001``, ...) next to
-an append-only log of the uploads merged so far. A merge writes a complete new
-version, then appends the batch's keys to the log, so a merge interrupted at
-any point can simply be repeated: the log only ever holds uploads whose
-version is already written, and replaying a batch finds all of its uploads in
-either the log or the latest version and changes nothing.
+Two append-only tables make it up: ``uploads`` names every upload merged so
+far (id, safe name, time), and ``contents`` holds the files that were the
+latest of their name when they arrived. A merge appends its own files and
+names and rewrites nothing. Files are written before names, and both skip
+what is already there, so a merge interrupted between the two can simply be
+repeated.
 
 For each safe name the winner is the upload with the greatest
 ``uploaded_at``, ties by greater ``upload_id``; ``versions`` counts the
-distinct uploads that ever carried the name. Winners are chosen with an
-ordinary ``max`` aggregate, so a name carried by a large share of all uploads
-is reduced inside every task before the shuffle.
+distinct uploads that ever carried the name. Winners are chosen from names and
+times alone with an ordinary ``max`` aggregate, so a name carried by a large
+share of all uploads is reduced inside every task before the shuffle.
 """
 
 from __future__ import annotations
@@ -19,67 +19,45 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+UPLOADS = "upload_id bigint, safe_name string, uploaded_at timestamp"
+CONTENTS = "upload_id bigint, path string, content binary"
 STORED_COLUMNS = ["safe_name", "upload_id", "path", "content", "uploaded_at", "versions"]
 
 
-def _hadoop_fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
+def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The table at ``path``, empty before its first write."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    if not hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
 
 
-def _versions(spark: SparkSession, table_dir: str) -> list[int]:
-    fs, root = _hadoop_fs(spark, table_dir)
-    if not fs.exists(root):
-        return []
-    out = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("v=") and fs.exists(
-                spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            out.append(int(name[2:]))
-    return sorted(out)
+def _latest(uploads: DataFrame) -> DataFrame:
+    """The winning upload of every safe name and the number of its uploads."""
+    return (uploads.groupBy("safe_name")
+            .agg(F.max(F.struct("uploaded_at", "upload_id")).alias("last"), F.count("*").alias("versions"))
+            .select("safe_name", "last.upload_id", "last.uploaded_at", "versions"))
 
 
-def read_stored_files(spark: SparkSession, table_dir: str) -> DataFrame | None:
-    """The latest complete version of the table, or None before the first merge."""
-    versions = _versions(spark, table_dir)
-    if not versions:
-        return None
-    return spark.read.parquet(f"{table_dir}/v={versions[-1]:06d}").select(*STORED_COLUMNS)
+def read_stored_files(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The latest file of every safe name; no rows before the first merge."""
+    latest = _latest(_read(spark, f"{table_dir}/uploads", UPLOADS))
+    return latest.join(_read(spark, f"{table_dir}/contents", CONTENTS), "upload_id").select(*STORED_COLUMNS)
 
 
 def merge_stored_files(spark: SparkSession, table_dir: str, batch: DataFrame) -> DataFrame:
     """Merge ``batch(upload_id, safe_name, path, content, uploaded_at)`` into the table.
 
-    Returns the new version. Merging batches in any order or number, or the
-    same batch again, gives the same table.
+    Returns the whole table. Merging batches in any order or number, or the
+    same batch again, gives the same table. Rows sharing an upload_id are
+    copies.
     """
-    batch = batch.select("upload_id", "safe_name", "path", "content", "uploaded_at") \
-                 .dropDuplicates(["upload_id"])
-    log_dir = f"{table_dir}/log"
-    fs, log_path = _hadoop_fs(spark, log_dir)
-    has_log = fs.exists(log_path)
-    log = (spark.read.parquet(log_dir) if has_log
-           else spark.createDataFrame([], "upload_id bigint, safe_name string"))
-    current = read_stored_files(spark, table_dir)
-    versions = _versions(spark, table_dir)
-
-    new = batch.join(log.select("upload_id"), "upload_id", "left_anti")
-    keys = log.select("upload_id", "safe_name").unionByName(new.select("upload_id", "safe_name")) \
-              .dropDuplicates(["upload_id"])
-    counts = keys.groupBy("safe_name").agg(F.count(F.lit(1)).alias("versions"))
-    candidates = new.select("safe_name", "upload_id", "path", "content", "uploaded_at")
-    if current is not None:
-        candidates = candidates.unionByName(current.drop("versions"))
-    winners = candidates.groupBy("safe_name").agg(
-        F.max(F.struct("uploaded_at", "upload_id", "path", "content")).alias("_w"))
-    merged = (winners.join(counts, "safe_name")
-              .select("safe_name", F.col("_w.upload_id").alias("upload_id"), F.col("_w.path").alias("path"),
-                      F.col("_w.content").alias("content"), F.col("_w.uploaded_at").alias("uploaded_at"),
-                      F.col("versions").cast("long").alias("versions")))
-    next_version = (versions[-1] + 1) if versions else 1
-    out = f"{table_dir}/v={next_version:06d}"
-    merged.write.mode("overwrite").parquet(out)
-    new.select("upload_id", "safe_name").write.mode("append").parquet(log_dir)
-    return spark.read.parquet(out).select(*STORED_COLUMNS)
+    known = _read(spark, f"{table_dir}/uploads", UPLOADS).select("upload_id")
+    held = _read(spark, f"{table_dir}/contents", CONTENTS).select("upload_id")
+    new = (batch.select("upload_id", "safe_name", "uploaded_at").dropDuplicates(["upload_id"])
+           .join(known, "upload_id", "left_anti"))
+    wanted = _latest(new).select("upload_id").join(held, "upload_id", "left_anti")
+    (batch.select("upload_id", "path", "content").join(wanted, "upload_id", "left_semi")
+     .dropDuplicates(["upload_id"]).write.mode("append").parquet(f"{table_dir}/contents"))
+    new.select("upload_id", "safe_name", "uploaded_at").write.mode("append").parquet(f"{table_dir}/uploads")
+    return read_stored_files(spark, table_dir)

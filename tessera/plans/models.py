@@ -11,6 +11,8 @@ only weight vectors and per-round scalars reach the driver.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, NGram, StandardScaler, Word2Vec
@@ -22,8 +24,7 @@ from tessera.functions.decisions import argmax, binary_confidence, binary_pred,
 from tessera.operators import metrics as M
 from tessera.operators.corpus import preprocess
 from tessera.operators.embeddings import mean_embeddings
-from tessera.operators.features import extract_features, feature_count
-from tessera.operators.pixels import resize_rgb_udf, resize_udf
+from tessera.operators.features import extract_features, feature_count, resized_features
 from tessera.operators.sampling import stratified_split
 from tessera.operators.training import (RoundPolicy, fit_in_rounds, history_frame, load_with_classes,
                                         model_exists, probabilities, save_with_classes)
@@ -36,12 +37,13 @@ from tessera.plans.images import (SEED, index_classes, normalized, photo_files_l
                                   valid_images, augment)
 from tessera.session import cut_lineage, job_dir
 from tessera.sources.images import IMAGE_CHANNELS, IMAGE_HEIGHT, IMAGE_WIDTH, NUM_CLASSES
-from tessera.sources.tables import read_table
+from tessera.sources.tables import read_table, table_version
 
 NUM_WORDS = 20000
 MAX_LEN = 200
 TRANSFER_SIZE = 224
 WORD_FEATURES = 1 << 17
+TEXTS_OF_ONE_TASK = 500  # of word vector training; four times as many texts get two tasks
 PENALTIES = (0.3, 0.1, 0.03)  # of the text models, strongest first
 
 # Round policies of the image model families: rounds, stop and plateau
@@ -234,16 +236,27 @@ def new_text_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
                          binary_confidence(F.col("score"), pred).alias("confidence"))
 
 
+def word_vectors(texts: DataFrame, size: int = 128, min_count: int = 5) -> DataFrame:
+    """``(word, vector)`` learned from ``texts(lemmatized)`` in parallel tasks.
+
+    Tasks train on their own texts and their vectors are averaged. Averages
+    of short runs are poor, so the number of tasks grows with the square root
+    of the number of texts: 2 for 2,000, 1,000 for 500 million. Word2Vec deals
+    the texts to its tasks in the order in which they arrive, so two runs with
+    one seed give similar vectors, not equal ones.
+    """
+    texts = cut_lineage(texts)
+    tasks = math.ceil(math.sqrt(texts.count() / TEXTS_OF_ONE_TASK)) or 1
+    model = Word2Vec(vectorSize=size, minCount=min_count, seed=SEED, inputCol="lemmatized", outputCol="_v",
+                     windowSize=5, numPartitions=tasks).fit(texts)
+    return model.getVectors().select("word", vector_to_array("vector", "float32").alias("vector"))
+
+
 def word_embedding_learning(spark: SparkSession, data_dir: str) -> DataFrame:
     """128-dimensional vectors of every word used at least 5 times in train reviews (Word2Vec)."""
     out = job_dir(spark, "word_embedding_learning", data_dir)
     train = ok_reviews_of(spark, data_dir, "train")
-    # Word2Vec reads sentences in partition order; sorting by id makes the
-    # order, and so the vectors of a given seed, independent of the layout.
-    words = processed_reviews(spark, data_dir, train).orderBy("review_id").select("lemmatized")
-    model = Word2Vec(vectorSize=128, minCount=5, seed=SEED, inputCol="lemmatized",
-                     outputCol="_v", windowSize=5).fit(words)
-    vectors = model.getVectors().select("word", vector_to_array("vector", "float32").alias("vector"))
+    vectors = word_vectors(processed_reviews(spark, data_dir, train).select("lemmatized"))
     vectors.write.mode("overwrite").parquet(f"{out}/vectors")
     return spark.read.parquet(f"{out}/vectors")
 
@@ -332,21 +345,25 @@ def classify_probs(scored: DataFrame, id_col: str, names) -> DataFrame:
 
 def backbone_features(images: DataFrame, height: int, width: int) -> DataFrame:
     """Resize to the backbone's input size and pool its outputs, in one pass per task."""
-    resize = resize_udf(height, width, IMAGE_CHANNELS, TRANSFER_SIZE, TRANSFER_SIZE)
-    return images.withColumn("features", extract_features(resize(F.col("pixels")), TRANSFER_SIZE,
+    return images.withColumn("features", resized_features(F.col("pixels"), F.lit(height), F.lit(width),
                                                           TRANSFER_SIZE)).drop("pixels")
 
 
+def _version_dir(spark: SparkSession, job: str, data_dir: str, table: str) -> str:
+    """Output folder of ``job`` for the present files of ``table``: a changed table never meets old results."""
+    return f"{job_dir(spark, job, data_dir)}/{table_version(spark, data_dir, table)}"
+
+
 def backbone_feature_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store one frozen-backbone feature vector per valid image, computed once."""
-    out = f"{job_dir(spark, 'backbone_feature_extraction', data_dir)}/features"
+    out = f"{_version_dir(spark, 'backbone_feature_extraction', data_dir, 'images')}/features"
     feats = backbone_features(normalized(valid_images(spark, data_dir)), IMAGE_HEIGHT, IMAGE_WIDTH)
     feats.write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
 
 
 def _stored_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    path = f"{job_dir(spark, 'backbone_feature_extraction', data_dir)}/features"
+    path = f"{_version_dir(spark, 'backbone_feature_extraction', data_dir, 'images')}/features"
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
     if not p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p):
@@ -385,7 +402,7 @@ def _history(spark, fitted, phase: int) -> DataFrame:
 
 def transfer_head_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """Phase 1: fit a classifier head on stored backbone features; save it; report rounds."""
-    out = job_dir(spark, "transfer_head_training", data_dir)
+    out = _version_dir(spark, "transfer_head_training", data_dir, "images")
     parts = cut_lineage(_feature_parts(_stored_features(spark, data_dir), "image_id"))
     fitted, scaler = train_head(parts, NUM_CLASSES, HEAD_POLICY, out)
     save_with_classes(_head_pipeline(scaler, fitted.model), object_classes(spark, data_dir), f"{out}/saved")
@@ -395,8 +412,8 @@ def transfer_head_training(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def continue_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """Phase 2: resume the phase-1 head by gradient descent at a tenth of the step; keep the better."""
-    out = job_dir(spark, "continue_training", data_dir)
-    phase1_dir = job_dir(spark, "transfer_head_training", data_dir)
+    out = _version_dir(spark, "continue_training", data_dir, "images")
+    phase1_dir = _version_dir(spark, "transfer_head_training", data_dir, "images")
     if not model_exists(spark, f"{phase1_dir}/saved"):
         transfer_head_training(spark, data_dir)
     phase1, classes = load_with_classes(spark, f"{phase1_dir}/saved")
@@ -418,7 +435,7 @@ def image_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test accuracy and loss of the from-scratch model and the transfer head, side by side."""
     _, _, scratch, _ = train_scratch_model(spark, data_dir, SCRATCH_POLICY, "image_model_comparison")
     continue_training(spark, data_dir)
-    head, _ = load_with_classes(spark, f"{job_dir(spark, 'continue_training', data_dir)}/saved")
+    head, _ = load_with_classes(spark, f"{_version_dir(spark, 'continue_training', data_dir, 'images')}/saved")
     test = _stored_features(spark, data_dir).where(F.col("split") == "test").withColumn(
         "_f", array_to_vector("features"))
     scored = head.transform(test).select(
@@ -437,9 +454,8 @@ def image_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def car_features(photos: DataFrame) -> DataFrame:
     """Backbone features of decodable photos resized to the transfer input size."""
-    resize = resize_rgb_udf(TRANSFER_SIZE, TRANSFER_SIZE)
-    return photos.withColumn("features", extract_features(
-        resize(F.col("rgb"), F.col("height"), F.col("width")), TRANSFER_SIZE, TRANSFER_SIZE))
+    return photos.withColumn("features", resized_features(F.col("rgb"), F.col("height"), F.col("width"),
+                                                          TRANSFER_SIZE))
 
 
 def train_car_model(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
@@ -465,8 +481,8 @@ def train_car_model(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
 
 
 def car_model(spark: SparkSession, data_dir: str):
-    """The saved car model and class dictionary; trained and saved first if missing."""
-    out = job_dir(spark, "car_model_training", data_dir)
+    """The saved car model and class dictionary; trained and saved first if the photos have none yet."""
+    out = _version_dir(spark, "car_model_training", data_dir, "photo_files")
     if not model_exists(spark, f"{out}/saved"):
         train_car_model(spark, data_dir, out)
     return load_with_classes(spark, f"{out}/saved")
@@ -479,7 +495,7 @@ def car_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
     the saved model.
     """
     car_model(spark, data_dir)
-    out = job_dir(spark, "car_model_training", data_dir)
+    out = _version_dir(spark, "car_model_training", data_dir, "photo_files")
     return spark.read.parquet(f"{out}/history").select(
         "phase", "round", "train_loss", "val_loss", "val_accuracy", "step_size", "is_best")
 

@@ -10,6 +10,7 @@ everything else.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _IMAGE = T.StructType([
@@ -135,6 +136,13 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def table_version(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Digest of the paths, sizes and times of the table's files; it changes whenever the table does."""
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(table_path(data_dir, name))
+             .select(F.xxhash64("path", "length", "modificationTime").alias("file")))
+    return f"{(files.agg(F.bit_xor('file')).first()[0] or 0) % (1 << 64):016x}"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Schema-checked read of table ``name`` under ``data_dir``."""
     df = spark.read.parquet(table_path(data_dir, name))

@@ -27,3 +27,21 @@ def test_batches_order_and_replay(spark, tmp_path):
     for batch in (ROWS[3:], ROWS[:2], ROWS[2:3], ROWS[:2]):
         last = merge_stored_files(spark, target, spark.createDataFrame(batch, COLS))
     assert table(last) == table(whole)
+
+
+def test_a_merge_writes_only_its_own_files(spark, tmp_path):
+    target = tmp_path / "table"
+    merge_stored_files(spark, str(target), spark.createDataFrame(ROWS[:4], COLS))
+    before = {p: p.stat().st_mtime_ns for p in target.rglob("*.parquet")}
+    merge_stored_files(spark, str(target), spark.createDataFrame(ROWS[4:], COLS))
+    assert all(p.stat().st_mtime_ns == t for p, t in before.items())
+    added = [str(p) for p in target.rglob("*.parquet") if p not in before and p.parent.name == "contents"]
+    assert [r.upload_id for r in spark.read.parquet(*added).collect()] == [5]
+
+
+def test_a_merge_interrupted_after_its_files_is_repeated(spark, tmp_path):
+    rows = spark.createDataFrame(ROWS, COLS)
+    whole = table(merge_stored_files(spark, str(tmp_path / "one"), rows))
+    rows.where("upload_id in (3, 4)").select("upload_id", "path", "content").write.parquet(
+        str(tmp_path / "two" / "contents"))
+    assert table(merge_stored_files(spark, str(tmp_path / "two"), rows)) == whole
