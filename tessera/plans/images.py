@@ -4,11 +4,14 @@ from __future__ import annotations
 
 from contextlib import contextmanager
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.operators.pixels import (augment_udf, bytes_to_unit_floats, decode_image, resize_udf,
-                                      uniform_draws)
+from tessera.functions.pictures import picture_sizes
+from tessera.operators.pixels import (augment_udf, bytes_to_unit_floats, decode_image, resize_bilinear,
+                                      resize_udf, uniform_draws)
 from tessera.operators.ranking import global_row_number
 from tessera.operators.sampling import assign_batches, stratified_split
 from tessera.plans.common import ok_reviews_of
@@ -139,24 +142,36 @@ def class_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- photo folders ---------------------------------------------------------
 
-def photo_listing(files: DataFrame) -> DataFrame:
+def photo_listing(files: DataFrame, *others: str) -> DataFrame:
     """``(path, split, class_name, content)`` of a '<root>/<split>/<class>/<file>' listing.
 
     Files whose name starts with '.' or '_' are left out, as file readers do.
     Split and class come from the last three path segments, so both relative
-    paths and full URIs work.
+    paths and full URIs work. ``others`` are further columns to keep.
     """
     parts = F.split(F.col("path"), "/")
     name = F.element_at(parts, -1)
     return (files.where(~(name.startswith(".") | name.startswith("_")))
             .select("path", F.element_at(parts, -3).alias("split"),
-                    F.element_at(parts, -2).alias("class_name"), "content"))
+                    F.element_at(parts, -2).alias("class_name"), "content", *others))
 
 
 def read_photo_folder(spark: SparkSession, root: str) -> DataFrame:
-    """List a photo folder as ``(path, content)`` with Spark's binary file source."""
-    return (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
-            .select("path", "content"))
+    """``(path, content, file)`` of every file '<root>/<split>/<class>/<file>'.
+
+    ``path`` starts with the last segment of ``root``; ``file`` is the name
+    that all file sources share. Spark's sources skip files of length zero, so
+    those come from the list of names that Spark keeps for the scan.
+    """
+    def below_root(path):
+        return F.array_join(F.slice(F.split(path, "/"), -4, 4), "/").alias("path")
+
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
+             .select(below_root("path"), "content", F.col("_metadata.file_path").alias("file")))
+    names = spark.createDataFrame([(name,) for name in files.inputFiles()], "uri string")
+    every = names.select(below_root(F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B")))))
+    empty = every.join(files.select("path"), "path", "left_anti")
+    return files.unionByName(empty, allowMissingColumns=True)
 
 
 def index_classes(listing: DataFrame) -> DataFrame:
@@ -185,9 +200,52 @@ def scan_photos(listing: DataFrame, classes: DataFrame) -> DataFrame:
 
 
 def photo_folder_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Labeled car photos with their decoded size; undecodable files stay visible."""
+    """Labeled car photos with the size of the stored picture; undecodable files stay visible."""
     listing = photo_files_listing(spark, data_dir)
-    return scan_photos(listing, index_classes(listing)).drop("rgb")
+    sized = listing.withColumn("_size", picture_sizes(F.col("content"))).drop("content")
+    return sized.join(index_classes(listing), "class_name", "left").select(
+        "path", "split", "class_name", "label", F.col("_size.height").isNotNull().alias("decodable"), "_size.*")
+
+
+def _resized_pictures(size: int):
+    """Decoded picture rows (grey, BGR or BGRA bytes) as ``size`` x ``size`` RGB values, a few at a time."""
+    def resize(batches):
+        for batch in batches:
+            for low in range(0, len(batch), 32):
+                some, pixels = batch.iloc[low:low + 32], []
+                for data, height, width, channels in zip(some["data"], some["height"], some["width"], some["nChannels"]):
+                    image = np.frombuffer(data, np.uint8).reshape(height, width, channels)
+                    rgb = np.repeat(image, 3, axis=2) if channels == 1 else image[:, :, 2::-1]
+                    pixels.append(resize_bilinear(rgb, size, size).astype(np.float32).ravel())
+                yield pd.DataFrame({"file": some["file"], "stored_height": some["height"],
+                                    "stored_width": some["width"], "pixels": pixels})
+    return resize
+
+
+def load_photo_folder(spark: SparkSession, root: str, size: int = RESIZED, encoded: bool = False) -> DataFrame:
+    """Training images from a real folder '<root>/<split>/<class>/<file>' of PNG, JPEG, GIF and BMP photos.
+
+    One row per file: path (from the last segment of ``root`` on), split,
+    class_name, label, decodable, height, width and ``pixels``, the picture as
+    ``size`` x ``size`` RGB values from 0 to 255. Spark's image source decodes
+    the files; those that are incomplete or no pictures have null sizes and
+    pixels. Names starting with '.' or '_' are left out. ``encoded`` says that
+    names are percent-encoded on disk, which machines without a UTF-8 locale need.
+    """
+    files = read_photo_folder(spark, root)
+    listing = photo_listing(files.withColumn("path", F.url_decode("path")) if encoded else files, "file")
+    whole = listing.withColumn("_size", picture_sizes(F.col("content"))).drop("content")
+    pictures = (spark.read.format("image").option("recursiveFileLookup", "true").option("dropInvalid", "true")
+                .option("ignoreCorruptFiles", "true").load(root)
+                .select(F.col("_metadata.file_path").alias("file"), "image.height", "image.width", "image.nChannels",
+                        "image.data"))
+    # Pictures meet their listing before they are resized: the resized values are far larger than the stored ones.
+    complete = whole.where("_size.height is not null").select("file")
+    resized = pictures.join(complete, "file", "left_semi").mapInPandas(
+        _resized_pictures(size), "file string, stored_height int, stored_width int, pixels array<float>")
+    return (whole.join(resized, "file", "left").join(index_classes(listing), "class_name", "left")
+            .select("path", "split", "class_name", "label", F.col("pixels").isNotNull().alias("decodable"),
+                    F.col("stored_height").alias("height"), F.col("stored_width").alias("width"), "pixels"))
 
 
 def image_decode_rgb(spark: SparkSession, data_dir: str) -> DataFrame:
