@@ -24,6 +24,7 @@ INLINE = {"a", "abbr", "b", "bdi", "bdo", "cite", "code", "data", "dfn", "em", "
           "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr", "br", "ins", "del"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 SILENT = {"script", "style", "noscript", "template", "title", "head", "svg", "textarea", "select", "iframe", "object"}
+IN_HEAD = {"base", "basefont", "bgsound", "link", "meta", "title", "style", "script", "noscript", "noframes", "template"}
 NAME = re.compile(r"[A-Za-z]+")
 PATH_WIDTH, WORD_WIDTH, HIDDEN = 64, 16, 12
 WIDTH = PATH_WIDTH + WORD_WIDTH + 4
@@ -45,7 +46,14 @@ class Blocks(HTMLParser):
             self.found.append((tuple(n for _, names in self.open for n in names), text, self.linked))
         self.text, self.linked = [], 0
 
+    def leave_head(self, tag: str = ""):
+        """End a head without end tag where text or an element begins that cannot stand in it."""
+        at = next((i for i, (name, _) in enumerate(self.open) if name == "head"), None)
+        if at is not None and (tag == "body" or tag not in IN_HEAD and at == len(self.open) - 1):
+            del self.open[at:]
+
     def handle_starttag(self, tag, attrs):
+        self.leave_head(tag)
         if tag == "br":
             self.text.append(" ")
         if tag in INLINE:
@@ -71,6 +79,8 @@ class Blocks(HTMLParser):
                 break
 
     def handle_data(self, data):
+        if data.strip():
+            self.leave_head()
         names = {tag for tag, _ in self.open}
         if not names & SILENT:
             self.text.append(data)

@@ -149,6 +149,17 @@ def test_quality_without_labels_keeps_all(spark, texts):
     assert {r.score for r in quality.score_quality(docs, model).collect()} == {1.0}
 
 
+@pytest.mark.parametrize("head, rest", [
+    ("<head><title>x</title>", "<body><article><p>Story</p></article>"), ("<head><meta charset=utf-8>", "<p>Story</p>"),
+    ("<head><title>x</title>", "<b>Story</b>"), ("<head><style>p{}</style>\n", "Story"),
+    ("<head><noscript><img src=a><p>hidden</p></noscript><title>x</title>", "<main>Story</main>"),
+    ("<head><noscript><link href=a>", "<body>Story</body>")])
+def test_head_without_end_tag_ends_where_the_body_begins(head, rest):
+    """Pages made up for the test."""
+    assert [t for _, t, _ in main_text.Blocks(f"<html>{head}{rest}</html>").found] == ["Story"]
+    assert main_text.Blocks(f"<html>{head}{rest}</html>").found[0][0][:2] != ("<html", "<head")
+
+
 def test_main_text_of_unseen_layout(spark, data_root):
     pages = spark.read.parquet(os.path.join(data_root, "sf0.01", "pages.parquet")).select("page_id", "html")
     story = [f"This is paragraph {i} of a made-up story &amp; it runs on for a while." for i in range(6)]
