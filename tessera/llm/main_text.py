@@ -12,13 +12,17 @@ from __future__ import annotations
 
 import re
 import zlib
+from functools import lru_cache
 from html.parser import HTMLParser
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.llm.hashing import hashed_words
+
 SAMPLE = 300  # pages that the labeller is trained on
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "cite", "code", "data", "dfn", "em", "font", "i", "kbd", "mark", "q", "s", "samp",
           "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr", "br", "ins", "del"}
@@ -26,7 +30,7 @@ VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "met
 SILENT = {"script", "style", "noscript", "template", "title", "head", "svg", "textarea", "select", "iframe", "object"}
 IN_HEAD = {"base", "basefont", "bgsound", "link", "meta", "title", "style", "script", "noscript", "noframes", "template"}
 NAME = re.compile(r"[A-Za-z]+")
-PATH_WIDTH, WORD_WIDTH, HIDDEN = 64, 16, 12
+PATH_WIDTH, WORD_WIDTH, HIDDEN = 256, 16, 12
 WIDTH = PATH_WIDTH + WORD_WIDTH + 4
 
 
@@ -87,22 +91,28 @@ class Blocks(HTMLParser):
             self.linked += len(data) * ("a" in names)
 
 
-def _cell(name: str, width: int) -> tuple[int, int]:
-    code = zlib.crc32(name.encode())
-    return code % width, 1 - 2 * (code >> 31)
+@lru_cache(4096)
+def _path_cells(path: tuple[str, ...]) -> np.ndarray:
+    """All distinct names of a path, near and far ones alike; long paths weigh less each name, so that sums stay alike."""
+    cells = np.zeros(PATH_WIDTH, np.float32)
+    names = set(path)
+    for name in names:
+        code = zlib.crc32(name.encode())
+        cells[code % PATH_WIDTH] += 1 - 2 * (code >> 31)
+    return cells * min(1, (12 / max(1, len(names))) ** 0.5)
 
 
 def describe(blocks: list[tuple]) -> np.ndarray:
     """One row of numbers per block."""
     out = np.zeros((len(blocks), WIDTH), np.float32)
+    words, ends = hashed_words(pa.array([text for _, text, _ in blocks], pa.large_string()), fold=True)
+    counts = np.diff(ends)
+    cells = np.repeat(np.arange(len(blocks)) * WORD_WIDTH, counts) + (words % np.uint64(WORD_WIDTH)).astype(np.int64)
+    signs = 1 - 2.0 * (words >> np.uint64(63))
+    sums = np.bincount(cells, signs, len(blocks) * WORD_WIDTH).reshape(-1, WORD_WIDTH)
+    out[:, PATH_WIDTH:-4] = sums / np.maximum(counts, 1)[:, None]
     for row, (path, text, linked) in zip(out, blocks):
-        for name in path[-12:]:
-            at, sign = _cell(name, PATH_WIDTH)
-            row[at] += sign
-        words = text.split(" ", 40)[:40]
-        for word in words:
-            at, sign = _cell(word.lower(), WORD_WIDTH)
-            row[PATH_WIDTH + at] += sign / len(words)
+        row[:PATH_WIDTH] = _path_cells(path)
         row[-4:] = np.log1p(len(text)) / 5, linked / len(text), text[-1] in ".!?", 1
     return out
 
@@ -117,7 +127,7 @@ class Labeller:
 
     def _read(self, x: np.ndarray, weights: np.ndarray, kept: list | None = None) -> np.ndarray:
         h = c = np.zeros((x.shape[1], HIDDEN), np.float32)
-        seen = x @ weights[:WIDTH]
+        seen = (np.ascontiguousarray(x).reshape(-1, WIDTH) @ weights[:WIDTH]).reshape(*x.shape[:2], -1)
         out = np.empty((*x.shape[:2], HIDDEN), np.float32)
         for t in range(len(x)):
             gates = seen[t] + h @ weights[WIDTH:]
@@ -178,16 +188,27 @@ EXTRAS = ["<nav>", "<header>", "<footer>", "<aside>", "<form>", "<div class='ad'
           "<div class='legal copyright'>", "<div class='widget'>", "<div class='author-bio'>"]
 
 
+def nested(html: str, depth: int, draw: np.random.Generator) -> str:
+    """``html`` inside ``depth`` boxes whose names tell nothing about it."""
+    names = draw.integers(97, 123, (depth, 3, 5)).astype(np.uint8)
+    return "".join(f"<div class='{' '.join(n.tobytes().decode() for n in some[:draw.integers(4)])}'>"
+                   for some in names) + html + "</div>" * depth
+
+
 def made_up_page(article: list[str], other: list[str], draw: np.random.Generator) -> tuple[list, list[bool]]:
     """Lay out article and other texts in a new page; returns its blocks and which belong to the article.
 
-    Other parts may stand before, after and inside the article and may repeat its words.
+    Other parts may stand before, after and inside the article and may repeat its words. In every other page
+    the parts lie in up to eight boxes each, and so does what they hold.
     """
+    most = 9 * int(draw.integers(2))
+    box = lambda html: nested(html, int(draw.integers(most)), draw) if most else html
+
     def wrap(outer: str, texts: list[str], marker: str) -> str:
         inner = {"<ul": "li", "<nav": "li"}.get(outer[:4], "p")
         linked = draw.random() < 0.4 and marker == "\x01"
         body = "".join(f"<{inner}>{marker}" + (f"<a>{t}</a>" if linked else t) + f"</{inner}>" for t in texts)
-        return f"{outer}{body}</{NAME.search(outer)[0]}>"
+        return box(f"{outer}{box(body)}</{NAME.search(outer)[0]}>")
 
     def extra() -> str:
         texts = article if draw.random() < 0.5 else other or article
@@ -198,8 +219,8 @@ def made_up_page(article: list[str], other: list[str], draw: np.random.Generator
     body = "".join(f"<{'h1' if not i else 'h2' if draw.random() < 0.05 else 'p'}>\x02{t}</p>" + (extra() if draw.random() < 0.04 else "")
                    for i, t in enumerate(article)).replace("</p>", "</h1>", 1)
     outer = ARTICLES[draw.integers(len(ARTICLES))]
-    page = f"<body>{some(5)}{outer}{body}{some(2)}</{NAME.search(outer)[0]}>{some(5)}</body>"
-    blocks = Blocks(page).found
+    main = box(f"{outer}{box(body + some(2))}</{NAME.search(outer)[0]}>")
+    blocks = Blocks(f"<body>{box(some(5) + main + some(5))}</body>").found
     return ([(p, t.replace("\x01", "").replace("\x02", "").strip() or "-", n) for p, t, n in blocks],
             ["\x02" in t for _, t, _ in blocks])
 
@@ -213,7 +234,7 @@ def train_labeller(pages: list[str], rounds: int = 8, seed: int = 0) -> Labeller
         article = [t for (_, t, _), own in zip(blocks, truth) if own][:40]
         other = [t for (_, t, _), own in zip(blocks, truth) if not own]
         if article:
-            escape = lambda texts: [t[:300].replace("&", "&amp;").replace("<", "&lt;") for t in texts]
+            escape = lambda texts: [t.replace("&", "&amp;").replace("<", "&lt;") for t in texts]
             lessons += [(blocks, truth), made_up_page(escape(article), escape(other), draw),
                         made_up_page(escape(article), escape(other), draw)]
     lessons = [(describe(blocks), np.array(truth, np.float32)) for blocks, truth in lessons if blocks]

@@ -171,6 +171,23 @@ def test_main_text_of_unseen_layout(spark, data_root):
     assert got == {-1: "\n".join(story).replace("&amp;", "&"), -2: "", -3: ""}
 
 
+def test_main_text_of_deeply_nested_layout(spark, data_root):
+    """Pages made up for the test: ten boxes around all parts and ten more inside each."""
+    pages = spark.read.parquet(os.path.join(data_root, "sf0.01", "pages.parquet")).select("html").limit(250)
+    model = main_text.train_labeller(sorted(r.html for r in pages.collect()))
+    boxes = lambda name, html: "".join(f"<div class='{name}{chr(97 + i)} shell'>" for i in range(10)) + html + "</div>" * 10
+    story = [f"This is paragraph {w} of a made-up story and it runs on for a while." for w in "abcdef"]
+    remarks = [f"This is remark {w} about a made-up story and it runs on for a while." for w in "abcd"]
+    part = lambda tag, texts: f"<{tag}>{boxes('in', ''.join(f'<p>{t}</p>' for t in texts))}</{tag}>"
+    page = f"<body>{boxes('out', part('article', story) + part('aside', remarks))}</body>"
+    assert main_text.main_text(model, [page]) == ["\n".join(story)]
+
+
+def test_all_words_of_a_block_count():
+    one, other = main_text.describe([(("<p",), "word " * 60 + end, 0) for end in ("first", "other")])
+    assert (one != other).any()
+
+
 def unit_rows(n, width=64, seed=1):
     rows = np.random.default_rng(seed).normal(size=(n, width))
     rows[n // 2:n // 2 + 20] = rows[:20] + 0.1 * rows[40:60]
