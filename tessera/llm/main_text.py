@@ -5,7 +5,8 @@ names of the tags, classes and ids around it, hashed words and a few counts; a
 bidirectional LSTM reads the whole sequence and marks the blocks that belong
 to the article. It is trained on pages of the same corpus whose own mark-up
 names the article, laid out anew in many made-up ways, so that it also knows
-page parts that the sampled pages lack.
+page parts that the sampled pages lack. Where no page names its article, the
+made-up layouts alone teach it.
 """
 
 from __future__ import annotations
@@ -225,18 +226,43 @@ def made_up_page(article: list[str], other: list[str], draw: np.random.Generator
             ["\x02" in t for _, t, _ in blocks])
 
 
+REMARKS = {"comment", "comments", "reply", "replies", "respond", "disqus", "ad", "ads", "advert", "adverts", "advertisement",
+           "advertising", "sponsored", "promo"}
+
+
+def in_article(path: tuple[str, ...]) -> bool:
+    """Whether mark-up says that a block is article text: inside article or main, but in no part that only stands there.
+
+    Class names of the whole page, and those of an article that says that it takes comments, do not make it a comment.
+    """
+    tag, inside = "", False
+    for name in path:
+        if name[0] == "<":
+            tag = name
+            inside |= tag in ("<article", "<main")
+            if tag in ("<aside", "<nav", "<footer") or tag == "<form" and inside:
+                return False
+        elif name == "comment" if tag in ("<article", "<main") else name in REMARKS and tag not in ("<html", "<body"):
+            return False
+    return inside
+
+
 def train_labeller(pages: list[str], rounds: int = 8, seed: int = 0) -> Labeller:
-    """Train on the article and other blocks of ``pages``, as they stand and in made-up layouts."""
+    """Train on the article and other blocks of ``pages``, as they stand and in made-up layouts.
+
+    Pages that do not name their article only count when none does. Then their texts fill the made-up layouts, those
+    that are not mainly links as article. Few pages are laid out more often.
+    """
     draw, lessons = np.random.default_rng(seed), []
-    for html in pages:
-        blocks = Blocks(html).found[:200]
-        truth = [any(n in ("<article", "<main") for n in path) for path, _, _ in blocks]
+    found = [blocks for blocks in (Blocks(html).found[:200] for html in pages) if blocks]
+    named = [(blocks, truth) for blocks in found if any(truth := [in_article(path) for path, _, _ in blocks])]
+    guessed = [(blocks, [2 * linked < len(text) for _, text, linked in blocks]) for blocks in found]
+    used = named or [(blocks, truth if any(truth) else [True] * len(truth)) for blocks, truth in guessed]
+    for blocks, truth in used * max(1, SAMPLE // max(1, len(used))):
         article = [t for (_, t, _), own in zip(blocks, truth) if own][:40]
         other = [t for (_, t, _), own in zip(blocks, truth) if not own]
-        if article:
-            escape = lambda texts: [t.replace("&", "&amp;").replace("<", "&lt;") for t in texts]
-            lessons += [(blocks, truth), made_up_page(escape(article), escape(other), draw),
-                        made_up_page(escape(article), escape(other), draw)]
+        escape = lambda texts: [t.replace("&", "&amp;").replace("<", "&lt;") for t in texts]
+        lessons += [(blocks, truth)] * bool(named) + [made_up_page(escape(article), escape(other), draw) for _ in range(2)]
     lessons = [(describe(blocks), np.array(truth, np.float32)) for blocks, truth in lessons if blocks]
     model, moments = Labeller(seed), None
     lessons.sort(key=lambda lesson: len(lesson[0]))
@@ -275,14 +301,14 @@ def main_text(model: Labeller, pages: list[str | None]) -> list[str]:
 def extract_main_text(pages: DataFrame, sample: int = SAMPLE) -> DataFrame:
     """Add ``text``, the main text of ``html``, to every page.
 
-    The labeller is fitted on at most ``sample`` pages, chosen by a hash, that
-    name their article by an article or main tag. Character references are
+    The labeller is fitted on at most ``sample`` pages, chosen by a hash; those
+    that name their article by an article or main tag come first. Character references are
     decoded, white space inside a block becomes one space, and blocks are
     joined by line feeds. Null and empty pages, and pages without an article,
     have an empty text.
     """
-    chosen = (pages.where(F.lower("html").rlike("<(article|main)[ >]")).select("html")
-              .orderBy(F.xxhash64("html")).limit(sample))
+    chosen = (pages.where(F.col("html").rlike(r"\S")).select("html")
+              .orderBy(F.col("html").rlike(r"(?i)<(article|main)[\s>]").desc(), F.xxhash64("html")).limit(sample))
     model = train_labeller([row.html for row in chosen.collect()])
 
     @F.pandas_udf("string")

@@ -183,6 +183,29 @@ def test_main_text_of_deeply_nested_layout(spark, data_root):
     assert main_text.main_text(model, [page]) == ["\n".join(story)]
 
 
+def test_parts_inside_an_article_are_no_article_text():
+    """A page made up for the test."""
+    page = ("<body class='has-comments'><main class='comments-open'><h1>yes</h1><div class=text><p>yes</p></div><aside>no</aside>"
+            "<nav>no</nav><form>no</form><footer>no</footer><div class='advert'>no</div><section id=comments><p>no</p></section>"
+            "<article class=comment>no</article></main><aside><article>no</article></aside><p>no</p>")
+    assert [(t, main_text.in_article(path)) for path, t, _ in main_text.Blocks(page).found] == [
+        (t, t == "yes") for t in ["yes"] * 2 + ["no"] * 9]
+
+
+@pytest.mark.parametrize("n", [3, 250])
+def test_main_text_where_no_page_names_its_article(spark, data_root, n):
+    pages = spark.read.parquet(os.path.join(data_root, "sf0.01", "pages.parquet")).orderBy("page_id").limit(n)
+    html = [r.html for r in pages.collect()]
+    plain = [h.replace("<article", "<div class='content'").replace("</article>", "</div>") for h in html]
+    right = total = 0
+    got = main_text.extract_main_text(spark.createDataFrame([(i, h) for i, h in enumerate(plain)], "page_id long, html string"))
+    for r in got.collect():
+        kept = set(r.text.split("\n"))
+        for path, text, _ in main_text.Blocks(html[r.page_id]).found:
+            right, total = right + ((text in kept) == ("<article" in path)), total + 1
+    assert right > 0.95 * total
+
+
 def test_all_words_of_a_block_count():
     one, other = main_text.describe([(("<p",), "word " * 60 + end, 0) for end in ("first", "other")])
     assert (one != other).any()
