@@ -30,15 +30,24 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_first_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document, the one with the smallest id, of each group that shares 80% of its five-word shingles."""
-    first = near_copies(docs).where("component_id = doc_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi")
+    """One document, the one with the smallest id, of each group that shares 80% of its five-word shingles.
+
+    Of rows with the same id and text one stays.
+    """
+    first = stored(near_copies(docs).where("component_id = doc_id").groupBy("doc_id").count())
+    once = docs.join(first.where("count = 1"), "doc_id", "left_semi")
+    others = [c for c in docs.columns if c not in ("doc_id", "text")]
+    again = (docs.join(first.where("count > 1"), "doc_id", "left_semi")
+             .groupBy("doc_id", "text").agg(F.min(F.struct(F.lit(0).alias("_"), *others)).alias("rest"))
+             .select("doc_id", "text", *(F.col("rest")[c].alias(c) for c in others)))
+    return once.unionByName(again)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents without the 13-word runs that an earlier one has; emptied documents go."""
-    cut = remove_repeats(docs).where("n_removed < n_words or n_words = 0").select("doc_id", "text")
-    return (docs.drop("text").join(cut, "doc_id").withColumn("n_chars", F.char_length("text").cast("long"))
+    others = tuple(c for c in docs.columns if c not in ("doc_id", "text", "n_chars"))
+    return (remove_repeats(docs, carry=others).where("n_removed < n_words or n_words = 0")
+            .select("doc_id", "text", "carried.*").withColumn("n_chars", F.char_length("text").cast("long"))
             .select(*docs.columns))
 
 

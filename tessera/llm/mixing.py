@@ -54,8 +54,13 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), epochs: i
     own, repeated rows are ordinary rows, other columns are ignored. The same
     input and seed give the same mix.
     """
+    return _taken(docs, weights, epochs, seed)
+
+
+def _taken(docs: DataFrame, weights: tuple[int, ...], epochs: int, seed: int, *carried: Column) -> DataFrame:
+    """The rows of ``mix_sources``, each with the column ``row`` if ``carried`` makes one."""
     key = F.xxhash64("doc_id", F.lit(seed))
-    sized = (docs.select("doc_id", "source", word_count(F.col("text")).alias("size"))
+    sized = (docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), *carried)
              .withColumn("key", key).withColumn("part", F.shiftrightunsigned("key", 64 - RANGE_BITS)))
     parts = sized.groupBy("source", "part").agg(F.sum("size").alias("part_size"))
     targets = source_targets(parts.groupBy("source").agg(F.sum("part_size").alias("source_size")), weights, epochs)
@@ -72,7 +77,7 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), epochs: i
             .withColumn("whole", whole)
             .withColumn("left", F.expr("cast(floor(target) as bigint) - whole * source_size - part_from - before"))
             .withColumn("taken", F.expr("whole * size + greatest(0L, least(size, left))"))
-            .select("doc_id", "source", "size", "source_size", "target", "taken"))
+            .select("doc_id", "source", "size", "source_size", "target", "taken", *(["row"] if carried else [])))
 
 
 def mixed_documents(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), epochs: int = 3,
@@ -80,16 +85,16 @@ def mixed_documents(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), epoch
     """The documents of the mix with their own columns, one row for each time that one is taken.
 
     A document taken in part keeps its first words, joined by single spaces.
-    ``doc_id`` must be unique; rows without it are left out.
+    Repeated rows are documents of their own.
     """
-    taken = mix_sources(docs, weights, epochs, seed).where("taken > 0").select("doc_id", "size", "taken")
-    words = F.filter(F.split("text", r"[\x20\x09-\x0D]+"), lambda w: w != "")
+    taken = (_taken(docs, weights, epochs, seed, F.struct(*docs.columns).alias("row")).where("taken > 0")
+             .select("row", "size", "taken"))
+    words = F.filter(F.split("row.text", r"[\x20\x09-\x0D]+"), lambda w: w != "")
     part = F.expr("least(size, taken - (copy - 1) * size)")
-    rows = (docs.join(taken, "doc_id")
-            .withColumn("copy", F.explode(F.expr("sequence(1L, cast(ceil(taken / size) as bigint))"))))
-    return (rows.withColumn("text", F.when(part == F.col("size"), F.col("text"))
-                            .otherwise(F.array_join(F.slice(words, 1, part.cast("int")), " ")))
-            .select(*docs.columns))
+    rows = taken.withColumn("copy", F.explode(F.expr("sequence(1L, cast(ceil(taken / size) as bigint))")))
+    text = F.when(part == F.col("size"), F.col("row.text")).otherwise(
+        F.array_join(F.slice(words, 1, part.cast("int")), " "))
+    return rows.select(*(text.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns))
 
 
 def corpus_mix(spark, data_dir: str) -> DataFrame:

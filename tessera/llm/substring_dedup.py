@@ -20,6 +20,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tessera.llm.hashing import hashed_words, mix, run_hashes, text_slices
 
@@ -119,25 +120,29 @@ def _cut(length: int):
                 counts.append(len(gone))
                 removed.append(int(gone.sum()))
             kept = pa.array(texts, pa.large_binary()).cast(pa.large_string()).cast(batch["text"].type)
+            carried = [name for name in batch.schema.names if name == "carried"]
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], kept, pa.array(counts, pa.int64()), pa.array(removed, pa.int64())],
-                ["doc_id", "text", "n_words", "n_removed"])
+                [batch["doc_id"], kept, pa.array(counts, pa.int64()), pa.array(removed, pa.int64()),
+                 *(batch[name] for name in carried)], ["doc_id", "text", "n_words", "n_removed", *carried])
     return cut
 
 
-def remove_repeats(docs: DataFrame, length: int = 13) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 13, carry: tuple[str, ...] = ()) -> DataFrame:
     """Per document: doc_id, text, n_words, n_removed.
 
     Every word inside a run of ``length`` words that also starts in a
     document with a smaller doc_id is removed with the white space after it;
     runs are judged on the input, so removals never affect each other, and the
     first document keeps all. Texts without such runs, null and empty ones
-    included, stay as they are. Other columns are ignored; rows without doc_id
-    are left out.
+    included, stay as they are. The columns named by ``carry`` come back in
+    the struct ``carried``, others are ignored; rows without doc_id are left out.
     """
-    docs = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null")
-    return (docs.join(repeated_runs(docs, length), "doc_id", "left")
-            .mapInArrow(_cut(length), "doc_id long, text string, n_words long, n_removed long"))
+    carried = [F.struct(*carry).alias("carried")] if carry else []
+    docs = docs.select(F.col("doc_id").cast("long"), "text", *carried).where("doc_id is not null")
+    schema = StructType().add("doc_id", "long").add("text", "string").add("n_words", "long").add("n_removed", "long")
+    for field in docs.schema[2:]:
+        schema = schema.add(field)
+    return docs.join(repeated_runs(docs, length), "doc_id", "left").mapInArrow(_cut(length), schema)
 
 
 def repeated_text_removal(spark, data_dir: str) -> DataFrame:

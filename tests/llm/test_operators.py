@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from tessera.llm import (chat_format, embedding_dedup, main_text, mixing, ngram_join, packing, quality,
                          substring_dedup, token_planes, top_search)
 from tessera.llm.components import components
@@ -136,6 +137,20 @@ def test_mix_meets_each_budget(spark):
     assert sum(len(words(r.text)) for r in mixed) == sum(r.taken for r in rows)
 
 
+def test_pipeline_keeps_one_of_repeated_rows(spark):
+    """Texts made up for the test."""
+    texts = [" ".join(f"{name}{i}" for i in range(40)) for name in "abcd"]
+    rows = [(i, t, "en", "web", len(t)) for i, t in enumerate(texts)]
+    docs = spark.createDataFrame(rows + rows[:1] * 3 + [(1, texts[1], "en", "books", len(texts[1]))],
+                                 "doc_id long, text string, lang string, source string, n_chars long")
+    kept = corpus_pipeline.keep_first_copies(spark, docs, "")
+    assert sorted((r.doc_id, r.text) for r in kept.collect()) == list(enumerate(texts))
+    assert sorted(r.doc_id for r in corpus_pipeline.cut_repeats(spark, docs, "").collect()) == [0] * 4 + [1] * 2 + [2, 3]
+    mixed = corpus_pipeline.mix(spark, docs, "").collect()
+    assert {s: sum(len(words(r.text)) for r in mixed if r.source == s) for s in ("books", "web")} == {
+        "books": 320 // 3, "web": 320 * 2 // 3}
+
+
 def test_quality_on_held_out_documents(spark, data_root):
     folder = os.path.join(data_root, "sf0.1")
     rows = (quality.quality_scores(spark, folder).where("held_out")
