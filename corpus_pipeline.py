@@ -32,8 +32,11 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def keep_first_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document, the one with the smallest id, of each group that shares 80% of its five-word shingles.
 
-    Of rows with the same id and text one stays.
+    Of rows with the same id and text one stays. Documents without id get one from their text, above all others
+    (2^62 and up), so that this and the later stages treat them like the rest.
     """
+    made = F.shiftrightunsigned(F.xxhash64("text"), 2) + F.lit(1 << 62)
+    docs = docs.withColumn("doc_id", F.coalesce("doc_id", made))
     first = stored(near_copies(docs).where("component_id = doc_id").groupBy("doc_id").count())
     once = docs.join(first.where("count = 1"), "doc_id", "left_semi")
     others = [c for c in docs.columns if c not in ("doc_id", "text")]

@@ -151,6 +151,17 @@ def test_pipeline_keeps_one_of_repeated_rows(spark):
         "books": 320 // 3, "web": 320 * 2 // 3}
 
 
+def test_pipeline_keeps_documents_without_id(spark):
+    """Texts made up for the test."""
+    texts = [" ".join(f"{name}{i}" for i in range(40)) for name in "abc"]
+    rows = [(7, texts[0], "web", 1), *((None, t, "web", 1) for t in (*texts, texts[1]))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, n_chars long")
+    for stage in (corpus_pipeline.keep_first_copies, corpus_pipeline.cut_repeats, corpus_pipeline.mix):
+        docs = stage(spark, docs, "")
+        assert sorted(r.text for r in docs.collect()) == texts
+    assert docs.where("doc_id = 7").first().text == texts[0]
+
+
 def test_quality_on_held_out_documents(spark, data_root):
     folder = os.path.join(data_root, "sf0.1")
     rows = (quality.quality_scores(spark, folder).where("held_out")
