@@ -65,6 +65,26 @@ def buckets(unit: np.ndarray, tables: int, rotations: int, seed: int = 0) -> np.
     return keys
 
 
+def table_count(width: int, rotations: int, cosine: float, miss: float) -> int:
+    """How many tables it takes so that at most ``miss`` of the pairs right at ``cosine`` never share a bucket.
+
+    The chance to meet in one table is the lower one of the known estimate for
+    one rotation, raised to their number, and the share of random pairs that
+    meet: with several rotations the estimate is too high.
+    """
+    draw, tried = np.random.default_rng(1), 16
+    a, b = draw.normal(size=(2, 512, max(2, width)))
+    a /= np.linalg.norm(a, axis=1, keepdims=True)
+    b -= (a * b).sum(1, keepdims=True) * a
+    b = cosine * a + math.sqrt(1 - cosine ** 2) * b / np.linalg.norm(b, axis=1, keepdims=True)
+    a, b = (buckets(side, tried, rotations) for side in (a, b))
+    met = (a[..., None] == b[:, :, None]).any((2, 3)).mean()
+    gap = 2 - 2 * cosine  # squared distance of unit vectors
+    padded = 1 << max(1, (width - 1).bit_length())
+    estimate = math.exp(-gap / (4 - gap) * math.log(padded)) ** rotations * 0.7
+    return math.ceil(math.log(miss) / math.log(1 - min(estimate, max(met, 1 / (512 * tried)))))
+
+
 def _first_common(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """The first key that each pair of rows shares, by table and then by size."""
     found = np.full(len(a), -1, np.int64)
@@ -93,9 +113,7 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.95, miss: float = 1e-3) -
     first = usable.select(F.size("x").alias("width"), "x").first()
     width = 1 << max(1, ((first.width if first else 2) - 1).bit_length())
     rotations = max(1, round(math.log(max(2, usable.count())) / math.log(2 * width)))
-    gap = 2 - 2 * cosine  # squared distance of unit vectors
-    meet = math.exp(-gap / (4 - gap) * math.log(width)) ** rotations * 0.7
-    tables = math.ceil(math.log(miss) / math.log(1 - meet))
+    tables = table_count(first.width if first else 2, rotations, cosine, miss)
 
     def keyed(batches):
         for batch in batches:

@@ -253,6 +253,18 @@ def test_near_vectors_equal_all_pairs(spark):
     assert sum(r.kept for r in got) == 184
 
 
+@pytest.mark.parametrize("rotations", [1, 3, 4, 5])
+def test_tables_suffice_for_pairs_at_the_limit(rotations):
+    a, b = np.random.default_rng(3).normal(size=(2, 8000, 64))
+    a /= np.linalg.norm(a, axis=1, keepdims=True)
+    b -= (a * b).sum(1, keepdims=True) * a
+    b = 0.95 * a + (1 - 0.95 ** 2) ** 0.5 * b / np.linalg.norm(b, axis=1, keepdims=True)
+    tables = embedding_dedup.table_count(64, rotations, 0.95, 1e-3)
+    one, other = (embedding_dedup.buckets(side, tables, rotations, seed=9) for side in (a, b))
+    missed = 1 - (one[..., None] == other[:, :, None]).any((1, 2, 3)).mean()
+    assert missed < 2e-3
+
+
 def test_top_matches_equal_all_scores(spark):
     rows = np.floor(unit_rows(300) * 256).astype(int)
     rows[7] = rows[8]
