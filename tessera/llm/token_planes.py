@@ -60,8 +60,10 @@ def write_token_ids(docs: DataFrame, path: str, tokenizer: str, end_id: int) ->
                     ("doc_ids", pa.list_(pa.int64())), ("lengths", pa.list_(pa.int64())),
                     ("blocks", pa.list_(pa.list_(pa.binary())))]))
 
-    (docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null")
-     .repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    docs = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null")
+    # Range partitions are not resized at run time, so their number follows the size of the input.
+    ranges = max(2 * docs.rdd.getNumPartitions(), int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    (docs.repartitionByRange(ranges, "doc_id").sortWithinPartitions("doc_id")
      .mapInArrow(chunks, CHUNK_SCHEMA)
      .write.option("compression", "none").parquet(path))
 
@@ -84,15 +86,12 @@ def read_token_ids(spark: SparkSession, path: str) -> DataFrame:
                 lengths = np.asarray(one["lengths"].flatten())
                 ends = np.cumsum(lengths)
                 yield pa.RecordBatch.from_arrays([
-                    one["doc_ids"].flatten(), pa.array(ends - lengths),
-                    pa.array([ids[e - n:e].tobytes() for e, n in zip(ends, lengths)], pa.binary()),
-                    pa.array(np.full(len(lengths), one["shard"][0].as_py(), np.int32)),
-                    pa.array(np.full(len(lengths), one["chunk"][0].as_py(), np.int32))],
-                    ["doc_id", "inside", "ids", "shard", "chunk"])
-
-    stored = (files.select("shard", "chunk", "doc_ids", "lengths", "blocks")
-              .mapInArrow(documents, "doc_id long, inside long, ids binary, shard int, chunk int"))
-    return stored.join(starts, ["shard", "chunk"]).select("doc_id", F.expr("first + inside").alias("start"), "ids")
+                    one["doc_ids"].flatten(), pa.array(ends - lengths + one["first"][0].as_py()),
+                    pa.array([ids[e - n:e].tobytes() for e, n in zip(ends, lengths)], pa.binary())], ["doc_id", "start", "ids"])
+
+    # Chunks meet their starts while they are still compressed.
+    return (files.join(starts, ["shard", "chunk"]).select("doc_ids", "lengths", "blocks", "first")
+            .mapInArrow(documents, "doc_id long, start long, ids binary"))
 
 
 def token_file_digest(spark, data_dir: str, tokenizer: str | None = None) -> DataFrame:

@@ -13,6 +13,9 @@ PIECE = re.compile(r" (?=\S)")
 BLANKS = re.compile(r" (?:\s|$)")
 KNOWN = 1_000_000  # pieces remembered by a worker before it starts afresh, about 200 MB
 AT_ONCE = 4096  # pieces given to the tokenizer in one call
+MARK = "|"
+ENDINGS = ".,;:!?%$#&*)\""
+ODD = re.compile(r"\s")  # white space inside a word
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -30,11 +33,47 @@ def _encoder(path: str):
     return tokenizer, {}
 
 
+def _learn(tokenizer, known: dict[str, bytes], pieces: list[str]) -> None:
+    """Add the ids of ``pieces`` to ``known``.
+
+    A call of the tokenizer costs more than a word, so words are encoded as one
+    text with a mark between them, a symbol that none of them holds. What
+    follows a word's last letter is encoded by itself and shared by all words.
+    """
+    plain, parts, others = set(), [], []
+    for piece in pieces:
+        word = piece.rstrip(ENDINGS)
+        if word[:1] == " " and MARK not in piece and word[-1:].isalpha() and not ODD.search(word, 1):
+            end = piece[len(word):]
+            parts.append((piece, word, end))
+            plain.add(word)
+            if end and end not in known:
+                others.append(end)
+        else:
+            others.append(piece)
+    plain, others = [word for word in plain if word not in known], [*dict.fromkeys(others)]
+    mark = tokenizer.encode(" " + MARK, add_special_tokens=False).ids
+    for low in range(0, len(plain), AT_ONCE):  # the tokenizer's own results are far larger than the ids
+        some = plain[low:low + AT_ONCE]
+        ids = np.array(tokenizer.encode_batch_fast([f" {MARK}".join(some)], add_special_tokens=False)[0].ids, "<u4")
+        ends, ids, start = np.flatnonzero(ids == mark[0]).tolist(), ids.tobytes(), 0
+        for word, end in zip(some, [*ends, len(ids) // 4], strict=True):
+            known[word] = ids[4 * start:4 * end]
+            start = end + 1
+    for low in range(0, len(others), AT_ONCE):
+        some = others[low:low + AT_ONCE]
+        for piece, got in zip(some, tokenizer.encode_batch_fast(some, add_special_tokens=False)):
+            known[piece] = array("I", got.ids).tobytes()
+    for piece, word, end in parts:
+        if end:
+            known[piece] = known[word] + known[end]
+
+
 def encoded(texts: list[str | None], path: str, end_id: int) -> list[np.ndarray]:
     """The ids of each text followed by ``end_id``; a null text is empty.
 
-    These tokenizers never join text across a space that a word follows, so
-    words are encoded once and remembered.
+    These tokenizers never join text across a space that a word follows, nor a
+    letter with punctuation after it, so words are encoded once and remembered.
     """
     tokenizer, known = _encoder(path)
     if len(known) > KNOWN:
@@ -44,10 +83,6 @@ def encoded(texts: list[str | None], path: str, end_id: int) -> list[np.ndarray]
         text = text or ""
         head, *rest = PIECE.split(text) if BLANKS.search(text) else text.split(" ")
         pieces.append([head, *map(" ".__add__, rest)])
-    new = [piece for piece in set().union(*pieces) if piece not in known]
-    for low in range(0, len(new), AT_ONCE):  # the tokenizer's own results are far larger than the ids
-        some = new[low:low + AT_ONCE]
-        for piece, got in zip(some, tokenizer.encode_batch_fast(some, add_special_tokens=False)):
-            known[piece] = array("I", got.ids).tobytes()
+    _learn(tokenizer, known, [piece for piece in set().union(*pieces) if piece not in known])
     end = np.array([end_id], "<u4").tobytes()
     return [np.frombuffer(b"".join([*map(known.__getitem__, p), end]), "<u4") for p in pieces]
