@@ -14,6 +14,7 @@ third of all documents share thus never gathers in one place.
 from __future__ import annotations
 
 import re
+import zlib
 
 import numpy as np
 import pyarrow as pa
@@ -42,6 +43,11 @@ def _runs(texts: pa.Array, length: int):
     return row[start], start, best[start], words, ends
 
 
+def _text_keys(texts: pa.Array) -> np.ndarray:
+    """A checksum per text, which tells rows apart that share a doc_id."""
+    return np.array([zlib.crc32(text.as_buffer() or b"") >> 1 for text in texts.cast(pa.large_binary())], np.int64)
+
+
 def _settled(hashes: np.ndarray, docs: np.ndarray) -> np.ndarray:
     """The smallest of ``docs`` that has each hash, repeated for every position."""
     order = np.lexsort((docs, hashes))
@@ -79,16 +85,17 @@ def _extend(length: int):
             doc = np.asarray(batch["doc_id"])[row]
             known = np.where(_settled(run, doc) < doc, 2 * doc + 1, 0)
             yield pa.RecordBatch.from_arrays([
-                pa.array(run.view(np.int64)), pa.array(doc), pa.array((start - ends[row]).astype(np.int32)),
+                pa.array(run.view(np.int64)), pa.array(doc), pa.array(_text_keys(batch["text"])[row] << 32 | start - ends[row]),
                 pa.array(known)], ["run", "doc_id", "start", "known"])
     return extend
 
 
 def repeated_runs(docs: DataFrame, length: int = 13) -> DataFrame:
-    """Per document that repeats earlier ones: doc_id and ``starts``, the first words of all repeated runs.
+    """Per doc_id that repeats earlier ones: doc_id and ``starts``, the first words of all repeated runs.
 
     A run counts when a document with a smaller ``doc_id`` has the same words
-    in a row. Rows without doc_id are ignored.
+    in a row. A start holds a checksum of its text in the upper 32 bits, since
+    several rows may share the doc_id. Rows without doc_id are ignored.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null")
     seeds = docs.mapInArrow(_seeds(length), "anchor long, doc_id long, known long")
@@ -97,7 +104,7 @@ def repeated_runs(docs: DataFrame, length: int = 13) -> DataFrame:
               .where("known <> 0 or low <> high")
               .groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors")))
     runs = (docs.join(shared, "doc_id")
-            .mapInArrow(_extend(length), "run long, doc_id long, start int, known long"))
+            .mapInArrow(_extend(length), "run long, doc_id long, start long, known long"))
     return (runs.withColumn("low", F.min("doc_id").over(Window.partitionBy("run", "known")))
             .where("known <> 0 or low < doc_id")
             .groupBy("doc_id").agg(F.collect_list("start").alias("starts")))
@@ -107,12 +114,14 @@ def _cut(length: int):
     def cut(batches):
         for batch in text_slices(batches):
             texts, counts, removed = [], [], []
-            for text, starts in zip(batch["text"].cast(pa.large_binary()), batch["starts"]):
+            keys = _text_keys(batch["text"])
+            for text, key, starts in zip(batch["text"].cast(pa.large_binary()), keys, batch["starts"]):
                 text = text.as_py()
                 words = WORD.findall(text or b"")
                 gone = np.zeros(len(words) + 1, np.int64)
                 if starts.is_valid:
                     begin = np.asarray(starts.values)
+                    begin = begin[begin >> 32 == key] & 0xFFFFFFFF
                     np.add.at(gone, begin, 1)
                     np.add.at(gone, begin + length, -1)
                 gone = np.cumsum(gone[:-1]) > 0
@@ -134,7 +143,8 @@ def remove_repeats(docs: DataFrame, length: int = 13, carry: tuple[str, ...] = (
     document with a smaller doc_id is removed with the white space after it;
     runs are judged on the input, so removals never affect each other, and the
     first document keeps all. Texts without such runs, null and empty ones
-    included, stay as they are. The columns named by ``carry`` come back in
+    included, stay as they are. Rows that share a doc_id are judged each by its
+    own text and never repeat each other. The columns named by ``carry`` come back in
     the struct ``carried``, others are ignored; rows without doc_id are left out.
     """
     carried = [F.struct(*carry).alias("carried")] if carry else []
@@ -148,6 +158,6 @@ def remove_repeats(docs: DataFrame, length: int = 13, carry: tuple[str, ...] = (
 def repeated_text_removal(spark, data_dir: str) -> DataFrame:
     """Word counts and a digest of the kept words of every document after removing 13-word repeats."""
     spaces = r"[\x20\x09-\x0D]+"
-    words = F.regexp_replace(F.regexp_replace(F.coalesce("text", F.lit("")), spaces, " "), "^ | $", "")
+    words = F.regexp_replace(F.regexp_replace(F.coalesce("text", F.lit("")), spaces, " "), r"^ | \z", "")
     return remove_repeats(spark.read.parquet(f"{data_dir}/documents.parquet")).select(
         "doc_id", "n_words", "n_removed", F.sha2(words.cast("binary"), 256).alias("kept_sha256"))

@@ -1,5 +1,6 @@
 """Training-data operators against brute force on small made-up rows, odd ones included."""
 
+import hashlib
 import os
 import random
 import re
@@ -55,6 +56,17 @@ def test_repeats_go_from_all_but_the_first_document(spark, texts):
     assert next(r.text for r in got if r.doc_id == 0) is None
 
 
+def test_rows_that_share_an_id_lose_their_own_repeats(spark, tmp_path):
+    first, short, last = (" ".join(f"{c}{i}" for i in range(n)) for c, n in (("a", 60), ("b", 3), ("c", 20)))
+    rows = [(1, first + " " + last), (2, short), (2, first + " end"), (2, "new words " + last + " \u2028"), (3, last)]
+    want = sorted([(1, first + " " + last), (2, short), (2, "end"), (2, "new words \u2028"), (3, "")])
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted((r.doc_id, " ".join(words(r.text))) for r in substring_dedup.remove_repeats(docs).collect()) == want
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    digests = {(r.doc_id, r.kept_sha256) for r in substring_dedup.repeated_text_removal(spark, str(tmp_path)).collect()}
+    assert digests == {(i, hashlib.sha256(text.encode()).hexdigest()) for i, text in want}
+
+
 @pytest.mark.parametrize("size, percent", [(3, 90), (5, 80)])
 def test_near_copies_equal_all_pairs(spark, texts, size, percent):
     sets = []
