@@ -52,10 +52,6 @@ def filter_bank(height: int, width: int, channels: int = 3) -> Callable[[], Call
     return make
 
 
-def feature_count(channels: int = 3) -> int:
-    return channels * 2 + channels * 4 + 1 + channels * HISTOGRAM_BINS
-
-
 def extract_features(pixels: Column, height: int, width: int, channels: int = 3,
                      backbone: Callable[[], Callable] | None = None, batch_size: int = 64) -> Column:
     """Feature vector (array<float>) of every flat float image in ``pixels``."""

@@ -10,6 +10,7 @@ from tessera.functions.decisions import argmax, top_k_pct
 from tessera.functions.files import reject_reason, safe_filename
 from tessera.operators.pixels import decode_image
 from tessera.plans.evaluation import class_name_literal
+from tessera.plans.image_scoring import backbone
 from tessera.plans.models import car_features, car_model
 from tessera.plans.uploads import distinct_uploads
 from tessera.sources.tables import read_table
@@ -17,12 +18,12 @@ from tessera.sources.tables import read_table
 RESULT_COLUMNS = ["upload_id", "safe_name", "status", "reject_reason", "class_name", "confidence", "top3"]
 
 
-def upload_results(uploads: DataFrame, model, classes: DataFrame) -> DataFrame:
+def upload_results(uploads: DataFrame, model, classes: DataFrame, network) -> DataFrame:
     """One result row per upload: safe name, status, reason, and class for accepted files.
 
     Checks, first failure wins: missing file, empty name, bad extension,
     then content that is not a complete image (``undecodable``). Accepted
-    files are resized, passed through the frozen backbone and the saved head.
+    files are resized, passed through the backbone ``network`` and the saved head.
     """
     names = class_name_literal(classes)
     first = reject_reason(F.col("content"), F.col("filename"))
@@ -35,7 +36,7 @@ def upload_results(uploads: DataFrame, model, classes: DataFrame) -> DataFrame:
     accepted = checked.where(F.col("status") == "accepted").select(
         "upload_id", "safe_name", "status", "reject_reason", F.col("_d.rgb").alias("rgb"),
         F.col("_d.height").alias("height"), F.col("_d.width").alias("width"))
-    feats = car_features(accepted).withColumn("_f", array_to_vector("features"))
+    feats = car_features(accepted, network).withColumn("_f", array_to_vector("features"))
     probs = model.transform(feats).withColumn("probs", vector_to_array("probability", "float64"))
     top = top_k_pct(F.col("probs"), 3)
     classified = probs.select(
@@ -60,4 +61,4 @@ def upload_batch_classification(spark: SparkSession, data_dir: str) -> DataFrame
     """
     model, classes = car_model(spark, data_dir)
     uploads = distinct_uploads(read_table(spark, data_dir, "uploads"))
-    return upload_results(uploads, model, classes)
+    return upload_results(uploads, model, classes, backbone(spark, data_dir))

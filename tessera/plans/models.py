@@ -24,7 +24,7 @@ from tessera.functions.decisions import argmax, binary_confidence, binary_pred,
 from tessera.operators import metrics as M
 from tessera.operators.corpus import preprocess
 from tessera.operators.embeddings import mean_embeddings
-from tessera.operators.features import extract_features, feature_count, resized_features
+from tessera.operators.features import extract_features, resized_features
 from tessera.operators.sampling import stratified_split
 from tessera.operators.training import (RoundPolicy, fit_in_rounds, history_frame, load_with_classes,
                                         model_exists, probabilities, save_with_classes)
@@ -33,6 +33,7 @@ from tessera.operators.vocabulary import (cap_ids, decode_sequences, encode_sequ
 from tessera.functions.text import pad_sequence
 from tessera.plans.common import lemmatizer, ok_reviews_of, processed_reviews
 from tessera.plans.evaluation import class_name_literal, object_classes
+from tessera.plans.image_scoring import backbone
 from tessera.plans.images import (SEED, index_classes, normalized, photo_files_listing, scan_photos,
                                   valid_images, augment)
 from tessera.session import cut_lineage, job_dir
@@ -343,21 +344,26 @@ def classify_probs(scored: DataFrame, id_col: str, names) -> DataFrame:
 
 # -- transfer learning -----------------------------------------------------
 
-def backbone_features(images: DataFrame, height: int, width: int) -> DataFrame:
+def backbone_features(images: DataFrame, height: int, width: int, network) -> DataFrame:
     """Resize to the backbone's input size and pool its outputs, in one pass per task."""
     return images.withColumn("features", resized_features(F.col("pixels"), F.lit(height), F.lit(width),
-                                                          TRANSFER_SIZE)).drop("pixels")
+                                                          TRANSFER_SIZE, network)).drop("pixels")
 
 
 def _version_dir(spark: SparkSession, job: str, data_dir: str, table: str) -> str:
-    """Output folder of ``job`` for the present files of ``table``: a changed table never meets old results."""
-    return f"{job_dir(spark, job, data_dir)}/{table_version(spark, data_dir, table)}"
+    """Output folder of ``job`` for the present files of ``table`` and the backbone.
+
+    A changed table or network never meets old results.
+    """
+    versions = [table_version(spark, data_dir, name) for name in (table, "network_layers")]
+    return f"{job_dir(spark, job, data_dir)}/{'-'.join(versions)}"
 
 
 def backbone_feature_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store one frozen-backbone feature vector per valid image, computed once."""
     out = f"{_version_dir(spark, 'backbone_feature_extraction', data_dir, 'images')}/features"
-    feats = backbone_features(normalized(valid_images(spark, data_dir)), IMAGE_HEIGHT, IMAGE_WIDTH)
+    feats = backbone_features(normalized(valid_images(spark, data_dir)), IMAGE_HEIGHT, IMAGE_WIDTH,
+                              backbone(spark, data_dir))
     feats.write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
 
@@ -385,7 +391,7 @@ def train_head(parts: DataFrame, n_classes: int, policy: RoundPolicy, out: str,
         scaler = StandardScaler(inputCol="_f", outputCol="_scaled", withMean=True).fit(
             vec.where(F.col("part") == "train"))
     scaled = scaler.transform(vec).select(F.col("_scaled").alias("features"), "label", "part")
-    layers = [feature_count(), 32, n_classes]
+    layers = [parts.select(F.size("features")).first()[0], 32, n_classes]
     fitted = fit_in_rounds(scaled.where(F.col("part") == "train"), scaled.where(F.col("part") == "val"),
                            layers, policy, f"{out}/best", initial_weights=initial)
     return fitted, scaler
@@ -452,10 +458,10 @@ def image_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- car photos ------------------------------------------------------------
 
-def car_features(photos: DataFrame) -> DataFrame:
+def car_features(photos: DataFrame, network) -> DataFrame:
     """Backbone features of decodable photos resized to the transfer input size."""
     return photos.withColumn("features", resized_features(F.col("rgb"), F.col("height"), F.col("width"),
-                                                          TRANSFER_SIZE))
+                                                          TRANSFER_SIZE, network))
 
 
 def train_car_model(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
@@ -464,7 +470,7 @@ def train_car_model(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
     classes = index_classes(listing)
     n_classes = classes.count()
     photos = scan_photos(listing, classes).where(F.col("decodable") & F.col("label").isNotNull())
-    feats = cut_lineage(car_features(photos).select("path", "split", "label", "features"))
+    feats = cut_lineage(car_features(photos, backbone(spark, data_dir)).select("path", "split", "label", "features"))
     train = stratified_split(feats.where(F.col("split") == "train"), "path", "label", 0.2, SEED)
     parts = cut_lineage(train)
     first, scaler = train_head(parts, n_classes, CAR_HEAD_POLICY, f"{out}/phase1")

@@ -39,6 +39,7 @@ def test_new_images_reach_the_stored_features(spark, sf001, tmp_path):
     images = spark.read.parquet(f"{sf001}/images.parquet")
     path = str(tmp_path / "data" / "images.parquet")
     images.where("image_id % 2 = 0").write.parquet(path)
+    spark.read.parquet(f"{sf001}/network_layers.parquet").write.parquet(str(tmp_path / "data" / "network_layers.parquet"))
     data_dir = str(tmp_path / "data")
     before, version = models._stored_features(spark, data_dir), table_version(spark, data_dir, "images")
     assert before.count() == valid_images(spark, data_dir).count()
