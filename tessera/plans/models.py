@@ -13,11 +13,12 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, NGram, StandardScaler, Word2Vec
+from pyspark.ml.feature import StandardScaler, Word2Vec
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.decisions import argmax, binary_confidence, binary_pred, sentiment_name, top_k_pct
@@ -26,6 +27,8 @@ from tessera.operators.corpus import preprocess
 from tessera.operators.embeddings import mean_embeddings
 from tessera.operators.features import extract_features, resized_features
 from tessera.operators.sampling import stratified_split
+from tessera.operators.term_model import (fit_term_vectors, fit_terms, hashed_terms, load_terms, save_terms,
+                                          term_score)
 from tessera.operators.training import (RoundPolicy, fit_in_rounds, history_frame, load_with_classes,
                                         model_exists, probabilities, save_with_classes)
 from tessera.operators.vocabulary import (cap_ids, decode_sequences, encode_sequences, fit_vocabulary,
@@ -44,8 +47,9 @@ NUM_WORDS = 20000
 MAX_LEN = 200
 TRANSFER_SIZE = 224
 WORD_FEATURES = 1 << 17
+VECTOR_SIZE = 128
 TEXTS_OF_ONE_TASK = 500  # of word vector training; four times as many texts get two tasks
-PENALTIES = (0.3, 0.1, 0.03)  # of the text models, strongest first
+PENALTIES = (0.3, 0.1, 0.03)  # of the model on mean word vectors, strongest first
 
 # Round policies of the image model families: rounds, stop and plateau
 # patience follow the original training scripts; steps suit MLlib's solvers.
@@ -62,58 +66,56 @@ FINE_TUNE_STEP = 0.1
 
 # -- text ------------------------------------------------------------------
 
-def text_featurizer(kind: str, train: DataFrame, tokens: str = "tokens",
-                    vectors: DataFrame | None = None, id_col: str = "review_id"):
-    """The features of one text model; returns (transform, fitted stages).
+def text_terms(kind: str, tokens: str = "tokens") -> Column:
+    """The numbered terms that a text model reads.
 
-    ``bag_of_words``: presence of every word; ``word_counts``: its occurrences;
-    ``ngram``: presence of every word and adjacent word pair. Words are hashed
-    to a fixed number of sparse features, so none is dropped and no vocabulary
-    passes through the driver.
-    ``mean_embedding``: the standardized mean of the words' pretrained vectors,
-    the only kind fitted on ``train``.
+    ``bag_of_words``: every word once; ``word_counts``: all its occurrences;
+    ``ngram``: every word and adjacent word pair once. Words are hashed to a
+    fixed number of terms, so none is dropped and no vocabulary passes through
+    the driver.
     """
-    if kind in ("bag_of_words", "word_counts"):
-        hashing = HashingTF(inputCol=tokens, outputCol="features", numFeatures=WORD_FEATURES,
-                            binary=kind == "bag_of_words")
-        return hashing.transform, [hashing]
+    words = F.coalesce(tokens, F.array().cast("array<string>"))
     if kind == "ngram":
-        pairs = NGram(n=2, inputCol=tokens, outputCol="_pairs")
-        hashing = HashingTF(inputCol="_terms", outputCol="features", numFeatures=WORD_FEATURES, binary=True)
-
-        def transform(df):
-            terms = pairs.transform(df).withColumn("_terms", F.concat(tokens, "_pairs"))
-            return hashing.transform(terms).drop("_pairs", "_terms")
-        return transform, [pairs, hashing]
-    if kind == "mean_embedding":
-        dim = vectors.select(F.size("vector")).first()[0]
-
-        def means(df):
-            m = mean_embeddings(df, id_col, tokens, vectors)
-            zero = F.array_repeat(F.lit(0.0), dim)
-            return df.join(m.select(id_col, array_to_vector(F.coalesce("mean_vector", zero)).alias("_mean")),
-                           id_col)
-        scaler = StandardScaler(inputCol="_mean", outputCol="features", withMean=True).fit(means(train))
-        return (lambda df: scaler.transform(means(df)).drop("_mean")), [scaler]
-    raise ValueError(f"unknown text model {kind}")
-
-
-def fit_sentiment(train: DataFrame, val: DataFrame):
-    """Logistic regression on sparse ``features`` with the penalty that suits ``val`` best.
-
-    The penalty falls until validation accuracy no longer rises. Returns the
-    best model and its accuracy (null without validation rows).
+        pairs = F.zip_with(words, F.slice(words, 2, F.size(words)), lambda a, b: F.concat_ws(" ", a, b))
+        words = F.concat(words, F.slice(pairs, 1, F.greatest(F.size(words) - 1, F.lit(0))))
+    terms = hashed_terms(words, WORD_FEATURES)
+    return terms if kind == "word_counts" else F.array_distinct(terms)
+
+
+def _train_on_terms(parts: DataFrame, kind: str, tokens: str, path: str) -> tuple[DataFrame, float | None]:
+    """Train, save and reload one model on terms; scores of the test part and the validation accuracy."""
+    rows = cut_lineage(parts.select("review_id", "part", "label", text_terms(kind, tokens).alias("terms"),
+                                    F.lit(1.0).alias("share")))
+    model = fit_terms(rows.where(F.col("part") != "test"), WORD_FEATURES)
+    save_terms(parts.sparkSession, model, path)
+    loaded = load_terms(parts.sparkSession, path, WORD_FEATURES)
+    return rows.where(F.col("part") == "test").select(
+        "review_id", "label", term_score(F.col("terms"), F.col("share"), loaded).alias("score")), model.accuracy
+
+
+def _train_on_vectors(parts: DataFrame, tokens: str, vectors: DataFrame, path: str) -> tuple[DataFrame, float | None]:
+    """As ``_train_on_terms``, on the standardized mean of the words' pretrained vectors.
+
+    The penalty falls until validation accuracy no longer rises.
     """
+    dim = vectors.select(F.size("vector")).first()[0]
+    means = mean_embeddings(parts, "review_id", tokens, vectors).select(
+        "review_id", array_to_vector(F.coalesce("mean_vector", F.array_repeat(F.lit(0.0), dim))).alias("_mean"))
+    rows = cut_lineage(parts.join(means, "review_id").select("review_id", "part", "label", "_mean"))
+    train, val, test = (rows.where(F.col("part") == part) for part in ("train", "val", "test"))
     best, best_accuracy = None, None
     for penalty in PENALTIES:
-        # Scaling each word by its spread would let rare words dominate.
-        model = LogisticRegression(standardization=False, regParam=penalty, maxIter=30, tol=1e-4).fit(train)
+        model = Pipeline(stages=[
+            StandardScaler(inputCol="_mean", outputCol="features", withMean=True),
+            LogisticRegression(standardization=False, regParam=penalty, maxIter=30, tol=1e-4)]).fit(train)
         accuracy = model.transform(val).agg(
             F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0]
         if best is not None and (accuracy is None or accuracy <= best_accuracy):
             break
         best, best_accuracy = model, accuracy
-    return best, best_accuracy
+    best.write().overwrite().save(path)
+    return best.transform(test).select(
+        "review_id", "label", vector_to_array("probability", "float64")[1].alias("score")), best_accuracy
 
 
 def train_text_models(parts: DataFrame, kinds: list[str], out_dir: str,
@@ -129,15 +131,11 @@ def train_text_models(parts: DataFrame, kinds: list[str], out_dir: str,
     counts = {r["part"]: r["n"] for r in parts.groupBy("part").agg(F.count(F.lit(1)).alias("n")).collect()}
     scored_all, summary = None, []
     for kind in kinds:
-        featurize, _ = text_featurizer(kind, parts.where(F.col("part") == "train"), tokens, vectors)
-        feats = cut_lineage(featurize(parts).select("review_id", "part", "label", "features"))
-        model, val_accuracy = fit_sentiment(feats.where(F.col("part") == "train"),
-                                            feats.where(F.col("part") == "val"))
-        model.write().overwrite().save(f"{out_dir}/{kind}/model")
+        path = f"{out_dir}/{kind}/model"
+        scored, val_accuracy = (_train_on_vectors(parts, tokens, vectors, path) if kind == "mean_embedding"
+                                else _train_on_terms(parts, kind, tokens, path))
         summary.append((kind, val_accuracy))
-        scored = model.transform(feats.where(F.col("part") == "test")).select(
-            F.lit(kind).alias("model"), "review_id", "label",
-            vector_to_array("probability", "float64")[1].alias("score"))
+        scored = scored.select(F.lit(kind).alias("model"), "review_id", "label", "score")
         scored_all = scored if scored_all is None else scored_all.unionByName(scored)
     scored_all = scored_all.withColumn("pred", binary_pred(F.col("score")))
     rates = M.binary_metrics(scored_all, ["model"])
@@ -182,7 +180,7 @@ def sentiment_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     and lemmatized, a vocabulary is fitted on the training rows and saved,
     texts are encoded (20,000 ids) and padded to 200, and three models over
     the padded ids (id presence, id counts, and id and id-pair presence)
-    are trained with early stopping over their penalty and tested.
+    are trained with early stopping and tested.
     """
     out = job_dir(spark, "sentiment_model_comparison", data_dir)
     enc = read_table(spark, data_dir, "encoded_reviews")
@@ -213,8 +211,8 @@ def sentiment_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 def new_text_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sentiment of every ok review from a word-presence model trained on train reviews.
 
-    20% of the training reviews (by label, seed 42) choose the penalty; test
-    and unlabeled reviews play no part in training. The fitted pipeline is
+    20% of the training reviews (by label, seed 42) choose the best round; test
+    and unlabeled reviews play no part in training. The fitted model is
     saved with the vocabulary of the training reviews beside it, loaded back,
     and used to score every ok review.
     """
@@ -224,14 +222,13 @@ def new_text_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
         "review_id", "split", "label", F.col("lemmatized").alias("tokens")))
     train = processed.where(F.col("split") == "train")
     parts = stratified_split(train, "review_id", "label", 0.2, SEED)
-    featurize, stages = text_featurizer("bag_of_words", train)
-    feats = cut_lineage(featurize(parts).select("part", "label", "features"))
-    model, _ = fit_sentiment(feats.where(F.col("part") == "train"), feats.where(F.col("part") == "val"))
-    PipelineModel(stages=[*stages, model]).write().overwrite().save(f"{out}/model")
+    terms = text_terms("bag_of_words").alias("terms")
+    rows = cut_lineage(parts.select("part", "label", terms, F.lit(1.0).alias("share")))
+    save_terms(spark, fit_terms(rows, WORD_FEATURES), f"{out}/model")
     fit_vocabulary(train, "review_id", "tokens").write.mode("overwrite").parquet(f"{out}/vocabulary")
-    loaded = PipelineModel.load(f"{out}/model")
-    scored = loaded.transform(processed).select(
-        "review_id", vector_to_array("probability", "float64")[1].alias("score"))
+    loaded = load_terms(spark, f"{out}/model", WORD_FEATURES)
+    scored = processed.select("review_id", terms).select(
+        "review_id", term_score(F.col("terms"), F.lit(1.0), loaded).alias("score"))
     pred = binary_pred(F.col("score"))
     return scored.select("review_id", "score", sentiment_name(pred).alias("sentiment"),
                          binary_confidence(F.col("score"), pred).alias("confidence"))
@@ -262,6 +259,33 @@ def word_embedding_learning(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out}/vectors")
 
 
+def sentiment_word_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Word vectors learned with the sentiment decision: word, token_id, vector and polarity.
+
+    A review's mean word vector is trained to tell positive from negative
+    training reviews. ``polarity`` is the learned decision applied to the
+    word's vector. Vectors start from a hash of seed and word, so the same seed
+    gives the same vectors for any partitioning. Words beyond the 20,000-id
+    cap share the vector of '<OOV>'.
+    """
+    out = job_dir(spark, "sentiment_word_vectors", data_dir)
+    train = cut_lineage(processed_reviews(spark, data_dir, ok_reviews_of(spark, data_dir, "train")).select(
+        "review_id", "label", "lemmatized"))
+    vocab = fit_vocabulary(train, "review_id", "lemmatized").where(F.col("token_id") < NUM_WORDS)
+    words = [r.word for r in vocab.orderBy("token_id").collect()]  # capped; ids run from 1 without gaps
+    rows = cut_lineage(encode_sequences(train, "review_id", "lemmatized", vocab, NUM_WORDS, keep=("label",)).select(
+        F.lit("train").alias("part"), "label", F.transform("ids", lambda i: i - 1).alias("terms"),
+        (F.lit(1.0) / F.greatest(F.size("ids"), F.lit(1))).alias("share")))
+    first = np.stack([np.random.default_rng([SEED, *word.encode()]).normal(0, 0.01, VECTOR_SIZE) for word in words])
+    decision = np.random.default_rng(SEED).normal(size=VECTOR_SIZE)
+    vectors, decision = fit_term_vectors(rows, first, decision)
+    vectors = vectors.astype(np.float32)
+    table = [(word, i + 1, vectors[i].tolist(), float((vectors[i] * decision).sum())) for i, word in enumerate(words)]
+    spark.createDataFrame(table, "word string, token_id int, vector array<float>, polarity double").write.mode(
+        "overwrite").parquet(f"{out}/vectors")
+    return spark.read.parquet(f"{out}/vectors")
+
+
 # -- images ----------------------------------------------------------------
 
 def _image_parts(spark: SparkSession, data_dir: str) -> DataFrame:
