@@ -296,6 +296,18 @@ def _image_parts(spark: SparkSession, data_dir: str) -> DataFrame:
     return train.unionByName(test)
 
 
+def _as_features(images: DataFrame, *keys: str) -> DataFrame:
+    return images.select(*keys, array_to_vector("pixels").alias("features"), "label")
+
+
+def _fit_scratch(parts: DataFrame, policy: RoundPolicy, best_path: str, **resume):
+    """Train a perceptron on one augmented copy of each training image."""
+    train = _as_features(augment(parts.where(F.col("part") == "train"), 1, SEED))
+    val = _as_features(parts.where(F.col("part") == "val"))
+    n_in = IMAGE_HEIGHT * IMAGE_WIDTH * IMAGE_CHANNELS
+    return fit_in_rounds(train, val, [n_in, 64, NUM_CLASSES], policy, best_path, **resume)
+
+
 def train_scratch_model(spark: SparkSession, data_dir: str, policy: RoundPolicy, job: str):
     """Perceptron on augmented training pixels, chosen by validation accuracy.
 
@@ -304,15 +316,10 @@ def train_scratch_model(spark: SparkSession, data_dir: str, policy: RoundPolicy,
     out = job_dir(spark, job, data_dir)
     parts = cut_lineage(_image_parts(spark, data_dir))
     counts = {r["part"]: r["n"] for r in parts.groupBy("part").agg(F.count(F.lit(1)).alias("n")).collect()}
-    fit_rows = augment(parts.where(F.col("part") == "train"), 1, SEED)
-    as_features = [array_to_vector("pixels").alias("features"), "label"]
-    train = fit_rows.select(*as_features)
-    val = parts.where(F.col("part") == "val").select(*as_features)
-    n_in = IMAGE_HEIGHT * IMAGE_WIDTH * IMAGE_CHANNELS
-    fitted = fit_in_rounds(train, val, [n_in, 64, NUM_CLASSES], policy, f"{out}/best")
+    fitted = _fit_scratch(parts, policy, f"{out}/best")
     save_with_classes(fitted.model, object_classes(spark, data_dir), f"{out}/saved")
     history_frame(spark, fitted.history).write.mode("overwrite").parquet(f"{out}/history")
-    test = probabilities(fitted.model, parts.where(F.col("part") == "test").select("image_id", *as_features))
+    test = probabilities(fitted.model, _as_features(parts.where(F.col("part") == "test"), "image_id"))
     evaluated = M.multiclass_evaluation(test.withColumn("model", F.lit("scratch")), ["model"],
                                         label="label", pred="pred_label").first()
     return fitted, counts, evaluated, out
@@ -333,6 +340,17 @@ def fit_with_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out}/history")
 
 
+def resumable_training(spark: SparkSession, data_dir: str, out: str, stop_after: int | None = None) -> DataFrame:
+    """Start or continue the training of ``fit_with_validation`` whose rounds are stored in ``out``; its history.
+
+    ``start`` counts the calls that trained: a call takes up the work after the
+    last complete round of the one before. ``stop_after`` ends it after that round.
+    """
+    fitted = _fit_scratch(_image_parts(spark, data_dir), GD_POLICY, f"{out}/best", journal=f"{out}/rounds",
+                          stop_after=stop_after)
+    return history_frame(spark, fitted.history, with_start=True)
+
+
 def image_batch_classification(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classify valid test images with a model trained on the train split.
 
