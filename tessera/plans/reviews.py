@@ -9,9 +9,11 @@ from tessera.functions.text import clean_text, remove_stopwords, tokenize
 from tessera.operators.corpus import with_tokens
 from tessera.operators.profile import top_terms
 from tessera.operators.sampling import seeded_preview, stratified_split as split_rows
+from tessera.operators.text_profiles import profile_growth, store_profiles
+from tessera.operators.word_pairs import scored_pairs
 from tessera.operators.words import stem_tokens
 from tessera.plans.common import ingested_reviews, lemmatizer, ok_reviews_of, processed_reviews
-from tessera.session import job_dir
+from tessera.session import cut_lineage, job_dir
 from tessera.sources.reviews import distinct_reviews, write_review_tables
 from tessera.sources.tables import read_table
 
@@ -78,6 +80,29 @@ def top_terms_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_terms(_train_words(spark, data_dir), "label", "word", 100)
 
 
+MIN_PAIR_SCORE = 30.0
+
+
+def word_pairs_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Adjacent word pairs of the training reviews, per label, whose count chance does not explain."""
+    words = cut_lineage(processed_reviews(spark, data_dir, ok_reviews_of(spark, data_dir, "train")).select(
+        "label", "lemmatized"))
+    return scored_pairs(words, "label", "lemmatized").where(F.col("score") > MIN_PAIR_SCORE)
+
+
+def review_profile_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per split and year: number, vocabulary and lengths of all reviews posted so far.
+
+    Each split and year has one stored profile; a row merges those up to its year.
+    """
+    path = f"{job_dir(spark, 'review_profile_growth', data_dir)}/profiles"
+    utc = F.to_utc_timestamp("posted_at", F.current_timezone())
+    reviews = with_tokens(ok_reviews_of(spark, data_dir)).withColumn("year", F.year(utc))
+    store_profiles(reviews, ["split", "year"], "tokens", path, "all")
+    return profile_growth(spark, path, "split", "year", {"median_words": 0.5, "p90_words": 0.9}).select(
+        "split", "year", F.col("n_texts").alias("n_reviews"), "approx_distinct_words", "median_words", "p90_words")
+
+
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(review_id, label, part)``: 20% of ok train reviews to validation, per label."""
     train = ok_reviews_of(spark, data_dir, "train").select("review_id", "label")

@@ -9,6 +9,7 @@ from tessera.functions.text import pad_sequence
 from tessera.operators import profile as P
 from tessera.operators.embeddings import mean_embeddings, project
 from tessera.operators.sampling import stratified_split
+from tessera.operators.shards import write_shards
 from tessera.operators.vocabulary import (cap_ids, decode_sequences, encode_sequences, fit_vocabulary,
                                           word_index_table)
 from tessera.plans.common import ok_reviews_of, processed_reviews
@@ -99,6 +100,13 @@ def padded_sequence_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out}/sequences").select("review_id", "part", "label", "padded")
 
 
+def text_training_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the padded training reviews as shuffled batches of 128 in shard files, and read them back."""
+    train = padded_sequence_export(spark, data_dir).where(F.col("part") == "train").drop("part")
+    shards = write_shards(train, "review_id", f"{job_dir(spark, 'text_training_shards', data_dir)}/shards", 128, 42)
+    return shards.select("review_id", "shard", "batch", "position", "label", "padded")
+
+
 def top_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 100 lowest ids of the fitted vocabulary, '<OOV>' included."""
     return (fitted_vocabulary(spark, data_dir).orderBy("token_id").limit(100)
