@@ -143,7 +143,8 @@ def format_chats(turns: DataFrame) -> DataFrame:
     conversation. Exact copies of a turn count once; turns with equal numbers
     are ordered by role and text, null numbers come first. A null or unknown
     role takes whichever role is cheapest at the price of a relabel; a null
-    text is an empty turn. Rows without conv_id are left out.
+    text is an empty turn. A "<|" inside a turn becomes "< |", so that texts
+    cannot pass for turn marks. Rows without conv_id are left out.
     """
     turns = turns.select("conv_id", F.col("turn").cast("long"), "role", "text").where("conv_id is not null")
     parts = (turns.groupBy("conv_id", F.coalesce(F.floor(F.col("turn") / PART), F.lit(-1 << 62)).alias("part"))
@@ -157,5 +158,9 @@ def format_chats(turns: DataFrame) -> DataFrame:
 
 
 def formatted_conversations(spark, data_dir: str) -> DataFrame:
-    """Every conversation with its turn order repaired at least cost, rendered as training text."""
+    """Every conversation with its turn order repaired at least cost, rendered as training text.
+
+    One row holds the turns of up to 1,024 turn numbers, so that no row grows with its conversation. The texts of
+    a conversation, joined in ascending order of ``part``, are its rendering; nearly all have one part.
+    """
     return format_chats(spark.read.parquet(f"{data_dir}/conversations.parquet"))

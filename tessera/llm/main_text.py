@@ -25,10 +25,15 @@ from pyspark.sql import functions as F
 from tessera.llm.hashing import hashed_words
 
 SAMPLE = 300  # pages that the labeller is trained on
-INLINE = {"a", "abbr", "b", "bdi", "bdo", "cite", "code", "data", "dfn", "em", "font", "i", "kbd", "mark", "q", "s", "samp",
-          "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr", "br", "ins", "del"}
+PAGE_BLOCKS, ARTICLE_BLOCKS = 200, 40  # blocks of such a page, and article texts of its made-up layouts, that teach it
+# Tags that start and end a block; all others stand inside one.
+BLOCK = {"address", "article", "aside", "blockquote", "body", "caption", "center", "dd", "details", "dialog", "dir", "div", "dl",
+         "dt", "fieldset", "figcaption", "figure", "footer", "form", "h1", "h2", "h3", "h4", "h5", "h6", "head", "header",
+         "hgroup", "hr", "html", "legend", "li", "main", "menu", "nav", "ol", "optgroup", "option", "p", "pre", "search",
+         "section", "summary", "table", "tbody", "td", "tfoot", "th", "thead", "title", "tr", "ul"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
-SILENT = {"script", "style", "noscript", "template", "title", "head", "svg", "textarea", "select", "iframe", "object"}
+SILENT = {"script", "style", "noscript", "template", "title", "head", "svg", "textarea", "select", "iframe", "object",
+          "button", "audio", "video", "canvas"}
 IN_HEAD = {"base", "basefont", "bgsound", "link", "meta", "title", "style", "script", "noscript", "noframes", "template"}
 NAME = re.compile(r"[A-Za-z]+")
 PATH_WIDTH, WORD_WIDTH, HIDDEN = 256, 16, 12
@@ -48,48 +53,47 @@ class Blocks(HTMLParser):
     def flush(self):
         text = " ".join("".join(self.text).split())
         if text:
-            self.found.append((tuple(n for _, names in self.open for n in names), text, self.linked))
+            self.found.append((tuple(n for _, names, _ in self.open for n in names), text, self.linked))
         self.text, self.linked = [], 0
 
     def leave_head(self, tag: str = ""):
         """End a head without end tag where text or an element begins that cannot stand in it."""
-        at = next((i for i, (name, _) in enumerate(self.open) if name == "head"), None)
+        at = next((i for i, (name, *_) in enumerate(self.open) if name == "head"), None)
         if at is not None and (tag == "body" or tag not in IN_HEAD and at == len(self.open) - 1):
             del self.open[at:]
 
+    def silent(self) -> bool:
+        return bool(self.open) and self.open[-1][2]
+
     def handle_starttag(self, tag, attrs):
         self.leave_head(tag)
         if tag == "br":
             self.text.append(" ")
-        if tag in INLINE:
-            if tag == "a":
-                self.open.append(("a", ()))
-            return
-        self.flush()
+        if tag in BLOCK and not self.silent():
+            self.flush()
         if tag in VOID:
             return
         if tag in ("p", "li", "tr", "td", "th", "dt", "dd", "option") and self.open and self.open[-1][0] in (tag, "a"):
             self.open.pop()
-        named = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
-        self.open.append((tag, (f"<{tag}", *(n.lower() for n in NAME.findall(named)))))
+        silent = self.silent() or tag in SILENT or any(k == "hidden" for k, _ in attrs)
+        if tag in BLOCK:
+            named = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
+            self.open.append((tag, (f"<{tag}", *(n.lower() for n in NAME.findall(named))), silent))
+        elif tag == "a" or silent:
+            self.open.append((tag, (), silent))
 
     def handle_endtag(self, tag):
-        if tag in INLINE and tag != "a":
-            return
-        if tag != "a":
+        at = next((i for i in reversed(range(len(self.open))) if self.open[i][0] == tag), len(self.open))
+        if tag in BLOCK and not (at and self.open[at - 1][2]):
             self.flush()
-        for i in reversed(range(len(self.open))):
-            if self.open[i][0] == tag:
-                del self.open[i:]
-                break
+        del self.open[at:]
 
     def handle_data(self, data):
         if data.strip():
             self.leave_head()
-        names = {tag for tag, _ in self.open}
-        if not names & SILENT:
+        if not self.silent():
             self.text.append(data)
-            self.linked += len(data) * ("a" in names)
+            self.linked += len(data) * any(tag == "a" for tag, *_ in self.open)
 
 
 @lru_cache(4096)
@@ -247,19 +251,21 @@ def in_article(path: tuple[str, ...]) -> bool:
     return inside
 
 
-def train_labeller(pages: list[str], rounds: int = 8, seed: int = 0) -> Labeller:
+def train_labeller(pages: list[str], rounds: int = 8, seed: int = 0, page_blocks: int = PAGE_BLOCKS,
+                   article_blocks: int = ARTICLE_BLOCKS) -> Labeller:
     """Train on the article and other blocks of ``pages``, as they stand and in made-up layouts.
 
     Pages that do not name their article only count when none does. Then their texts fill the made-up layouts, those
-    that are not mainly links as article. Few pages are laid out more often.
+    that are not mainly links as article. Few pages are laid out more often. Of longer pages, the first ``page_blocks``
+    blocks teach, and the first ``article_blocks`` article texts fill the made-up layouts; this bounds the training.
     """
     draw, lessons = np.random.default_rng(seed), []
-    found = [blocks for blocks in (Blocks(html).found[:200] for html in pages) if blocks]
+    found = [blocks for blocks in (Blocks(html).found[:page_blocks] for html in pages) if blocks]
     named = [(blocks, truth) for blocks in found if any(truth := [in_article(path) for path, _, _ in blocks])]
     guessed = [(blocks, [2 * linked < len(text) for _, text, linked in blocks]) for blocks in found]
     used = named or [(blocks, truth if any(truth) else [True] * len(truth)) for blocks, truth in guessed]
     for blocks, truth in used * max(1, SAMPLE // max(1, len(used))):
-        article = [t for (_, t, _), own in zip(blocks, truth) if own][:40]
+        article = [t for (_, t, _), own in zip(blocks, truth) if own][:article_blocks]
         other = [t for (_, t, _), own in zip(blocks, truth) if not own]
         escape = lambda texts: [t.replace("&", "&amp;").replace("<", "&lt;") for t in texts]
         lessons += [(blocks, truth)] * bool(named) + [made_up_page(escape(article), escape(other), draw) for _ in range(2)]
@@ -298,18 +304,24 @@ def main_text(model: Labeller, pages: list[str | None]) -> list[str]:
     return out
 
 
-def extract_main_text(pages: DataFrame, sample: int = SAMPLE) -> DataFrame:
+def extract_main_text(pages: DataFrame, sample: int = SAMPLE, page_blocks: int = PAGE_BLOCKS,
+                      article_blocks: int = ARTICLE_BLOCKS) -> DataFrame:
     """Add ``text``, the main text of ``html``, to every page.
 
-    The labeller is fitted on at most ``sample`` pages, chosen by a hash; those
-    that name their article by an article or main tag come first. Character references are
+    The labeller is fitted on at most ``sample`` different pages, chosen by a
+    hash; those that name their article by an article or main tag come first,
+    and of each the first ``page_blocks`` blocks and ``article_blocks`` article
+    texts teach. All blocks of all pages are labelled. Character references are
     decoded, white space inside a block becomes one space, and blocks are
     joined by line feeds. Null and empty pages, and pages without an article,
     have an empty text.
     """
-    chosen = (pages.where(F.col("html").rlike(r"\S")).select("html")
-              .orderBy(F.col("html").rlike(r"(?i)<(article|main)[\s>]").desc(), F.xxhash64("html")).limit(sample))
-    model = train_labeller([row.html for row in chosen.collect()])
+    filled = pages.where(F.col("html").rlike(r"\S")).select("html", F.xxhash64("html").alias("hash"))
+    keys = (filled.select("hash", F.col("html").rlike(r"(?i)<(article|main)[\s>]").alias("named")).distinct()
+            .orderBy(F.desc("named"), "hash").limit(sample).collect())
+    chosen = filled.where(F.col("hash").isin([key.hash for key in keys])).groupBy("hash").agg(F.first("html").alias("html"))
+    model = train_labeller([row.html for row in chosen.orderBy("hash").collect()], page_blocks=page_blocks,
+                           article_blocks=article_blocks)
 
     @F.pandas_udf("string")
     def text(html: pd.Series) -> pd.Series:

@@ -1,6 +1,7 @@
 """Training-data operators against brute force on small made-up rows, odd ones included."""
 
 import hashlib
+import itertools
 import os
 import random
 import re
@@ -198,6 +199,15 @@ def test_head_without_end_tag_ends_where_the_body_begins(head, rest):
     assert main_text.Blocks(f"<html>{head}{rest}</html>").found[0][0][:2] != ("<html", "<head")
 
 
+@pytest.mark.parametrize("html, texts", [
+    ("<p>one <img src=x> two</p>", ["one two"]), ("<p>one <x-note>two</x-note> three", ["one two three"]),
+    ("<p>one<script>no</script> two <button>no</button></p><p>three", ["one two", "three"]),
+    ("<p>one <svg><title>no</title></svg>two</p>", ["one two"]), ("<div hidden><p>no</p></div><p>yes", ["yes"]),
+    ("<p>one <span hidden>no <span>no</span> no</span>two</p>", ["one two"]), ("<p>one<button>no</p><p>two", ["one", "two"])])
+def test_only_block_tags_end_a_block(html, texts):
+    assert [t for _, t, _ in main_text.Blocks(html).found] == texts
+
+
 def test_main_text_of_unseen_layout(spark, data_root):
     pages = spark.read.parquet(os.path.join(data_root, "sf0.01", "pages.parquet")).select("page_id", "html")
     story = [f"This is paragraph {i} of a made-up story &amp; it runs on for a while." for i in range(6)]
@@ -306,6 +316,22 @@ def test_chats_are_repaired_at_least_cost(spark):
     assert text[4] == "<|user|>\n<|end|>\n<|assistant|>\na<|end|>\n"
 
 
+def test_chat_costs_equal_the_best_of_all_repairs(spark):
+    """Every order of up to three made-up turns against every legal conversation and every way to fill it."""
+    def best(roles):
+        targets = [head + [1, 2] * pairs for head in ([], [0]) for pairs in range(1, len(roles) + 2)]
+        return min(3 * (len(target) - len(set(places))) + len(places) - len(set(places))
+                   + sum(2 * (target[place] != role) for place, role in zip(places, roles))
+                   for target in targets
+                   for places in itertools.combinations_with_replacement(range(len(target)), len(roles)))
+
+    chats = [roles for n in (1, 2, 3) for roles in itertools.product(range(4), repeat=n)]
+    names = ["system", "user", "assistant", None]
+    rows = [(i, turn, names[role], "x") for i, roles in enumerate(chats) for turn, role in enumerate(roles)]
+    got = chat_format.format_chats(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"))
+    assert {r.conv_id: r.cost for r in got.collect()} == {i: best(roles) for i, roles in enumerate(chats)}
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], DOCS)
     vectors = spark.createDataFrame([], "vec_id long, embedding array<double>, vector array<long>")
