@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.pictures import picture_sizes
-from tessera.operators.pixels import (augment_udf, bytes_to_unit_floats, decode_image, resize_bilinear,
+from tessera.operators.pixels import (augment_udf, bytes_to_unit_floats, resize_bilinear,
                                       resize_udf, uniform_draws)
 from tessera.operators.ranking import global_row_number
 from tessera.operators.sampling import assign_batches, stratified_split
@@ -18,6 +18,7 @@ from tessera.plans.common import ok_reviews_of
 from tessera.session import job_dir
 from tessera.sources.images import (IMAGE_CHANNELS, IMAGE_HEIGHT, IMAGE_WIDTH, NUM_CLASSES,
                                     ingest_images, ok_images)
+from tessera.sources.pictures import below_root, decode_pictures, empty_files
 from tessera.sources.tables import read_table
 
 RESIZED = 224
@@ -161,17 +162,11 @@ def read_photo_folder(spark: SparkSession, root: str) -> DataFrame:
 
     ``path`` starts with the last segment of ``root``; ``file`` is the name
     that all file sources share. Spark's sources skip files of length zero, so
-    those come from the list of names that Spark keeps for the scan.
+    those are listed beside them.
     """
-    def below_root(path):
-        return F.array_join(F.slice(F.split(path, "/"), -4, 4), "/").alias("path")
-
     files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
-             .select(below_root("path"), "content", F.col("_metadata.file_path").alias("file")))
-    names = spark.createDataFrame([(name,) for name in files.inputFiles()], "uri string")
-    every = names.select(below_root(F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B")))))
-    empty = every.join(files.select("path"), "path", "left_anti")
-    return files.unionByName(empty, allowMissingColumns=True)
+             .select(below_root(F.col("path")).alias("path"), "content", F.col("_metadata.file_path").alias("file")))
+    return files.unionByName(empty_files(spark, root), allowMissingColumns=True)
 
 
 def index_classes(listing: DataFrame) -> DataFrame:
@@ -192,11 +187,8 @@ def class_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_photos(listing: DataFrame, classes: DataFrame) -> DataFrame:
     """Decode every listed photo and attach its class number (null for unknown classes)."""
-    decoded = listing.withColumn("_d", decode_image(F.col("content")))
-    return decoded.join(classes, "class_name", "left").select(
-        "path", "split", "class_name", "label", F.col("_d.decodable").alias("decodable"),
-        F.col("_d.height").alias("height"), F.col("_d.width").alias("width"),
-        F.col("_d.channels").alias("channels"), F.col("_d.rgb").alias("rgb"))
+    return decode_pictures(listing).join(classes, "class_name", "left").select(
+        "path", "split", "class_name", "label", "decoded.*")
 
 
 def photo_folder_scan(spark: SparkSession, data_dir: str) -> DataFrame:

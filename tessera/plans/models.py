@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.decisions import argmax, binary_confidence, binary_pred, sentiment_name, top_k_pct
+from tessera.functions.pictures import picture_sizes
 from tessera.operators import metrics as M
 from tessera.operators.corpus import preprocess
 from tessera.operators.embeddings import mean_embeddings
@@ -37,10 +38,11 @@ from tessera.functions.text import pad_sequence
 from tessera.plans.common import lemmatizer, ok_reviews_of, processed_reviews
 from tessera.plans.evaluation import class_name_literal, object_classes
 from tessera.plans.image_scoring import backbone
-from tessera.plans.images import (SEED, index_classes, normalized, photo_files_listing, scan_photos,
-                                  valid_images, augment)
+from tessera.plans.images import (SEED, index_classes, normalized, photo_files_listing, photo_listing, read_photo_folder,
+                                  scan_photos, valid_images, augment)
 from tessera.session import cut_lineage, job_dir
 from tessera.sources.images import IMAGE_CHANNELS, IMAGE_HEIGHT, IMAGE_WIDTH, NUM_CLASSES
+from tessera.sources.pictures import read_pictures
 from tessera.sources.tables import read_table, table_version
 
 NUM_WORDS = 20000
@@ -506,13 +508,11 @@ def car_features(photos: DataFrame, network) -> DataFrame:
                                                           TRANSFER_SIZE, network))
 
 
-def train_car_model(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
-    """Index classes, fit the head in two phases, save the better model with its classes."""
-    listing = photo_files_listing(spark, data_dir)
-    classes = index_classes(listing)
-    n_classes = classes.count()
-    photos = scan_photos(listing, classes).where(F.col("decodable") & F.col("label").isNotNull())
-    feats = cut_lineage(car_features(photos, backbone(spark, data_dir)).select("path", "split", "label", "features"))
+def train_car_model(photos: DataFrame, classes: DataFrame, network, out: str) -> DataFrame:
+    """Fit the head on decoded train ``photos`` in two phases; save the better model with its classes."""
+    spark, n_classes = photos.sparkSession, classes.count()
+    feats = cut_lineage(car_features(photos.where("label is not null"), network)
+                        .select("path", "split", "label", "features"))
     train = stratified_split(feats.where(F.col("split") == "train"), "path", "label", 0.2, SEED)
     parts = cut_lineage(train)
     first, scaler = train_head(parts, n_classes, CAR_HEAD_POLICY, f"{out}/phase1")
@@ -532,7 +532,24 @@ def car_model(spark: SparkSession, data_dir: str):
     """The saved car model and class dictionary; trained and saved first if the photos have none yet."""
     out = _version_dir(spark, "car_model_training", data_dir, "photo_files")
     if not model_exists(spark, f"{out}/saved"):
-        train_car_model(spark, data_dir, out)
+        listing = photo_files_listing(spark, data_dir)
+        classes = index_classes(listing)
+        train_car_model(scan_photos(listing, classes).where("decodable"), classes, backbone(spark, data_dir), out)
+    return load_with_classes(spark, f"{out}/saved")
+
+
+def photo_folder_model(spark: SparkSession, root: str, network, out: str, encoded: bool = False):
+    """As ``car_model``, for a real folder '<root>/train/<class>/<file>' of photos and a model saved in ``out``.
+
+    ``encoded`` says that file names are percent-encoded on disk.
+    """
+    if not model_exists(spark, f"{out}/saved"):
+        files = read_photo_folder(spark, root)
+        listing = photo_listing(files.withColumn("path", F.url_decode("path")) if encoded else files, "file")
+        whole = listing.where(picture_sizes(F.col("content"))["height"].isNotNull()).drop("content")
+        classes = index_classes(listing)
+        photos = whole.join(read_pictures(spark, root), "file").join(classes, "class_name")
+        train_car_model(photos, classes, network, out)
     return load_with_classes(spark, f"{out}/saved")
 
 

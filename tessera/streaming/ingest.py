@@ -1,10 +1,11 @@
 """Structured Streaming jobs over arriving reviews and uploads.
 
 Every job reads a folder of Parquet record files as a file stream, keeps
-one row per key across all micro-batches with Spark's deduplication state
-(RocksDB-backed, so the key set may outgrow memory), and runs until the
-folder is drained (``availableNow``). Progress and state live in the
-checkpoint folder, so a stopped job restarts where it left off.
+one row per key across all micro-batches, and runs until the folder is
+drained (``availableNow``). Progress lives in the checkpoint folder, so a
+stopped job restarts where it left off. Jobs that write a row per key look
+new keys up in their own output and need no stream state, which would grow
+with every key ever seen; the intake counts keep theirs in RocksDB.
 
 Outputs are written per micro-batch into ``batch_id=<n>`` folders with
 overwrite: if a batch is replayed after a failure it replaces its own
@@ -14,6 +15,7 @@ earlier output, so no row is lost or written twice.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,30 +58,43 @@ def run_until_drained(df: DataFrame, checkpoint_dir: str, name: str,
         raise RuntimeError(f"stream {name} failed: {query.exception()}")
 
 
-def _write_batch(df: DataFrame, table_dir: str, batch_id: int, partition_by: list[str] | None = None):
+def write_batch(df: DataFrame, table_dir: str, batch_id: int, partition_by: list[str] | None = None):
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(f"{table_dir}/batch_id={batch_id}")
 
 
+def first_arrivals(batch: DataFrame, key: str, batch_id: int, *tables: str) -> DataFrame:
+    """One row per ``key`` (a long) of ``batch``, without keys that an earlier batch wrote to one of ``tables``.
+
+    Only the key column of the tables is read, where it lies: Spark broadcasts the keys of the batch, unless they
+    are too many. Rows of this and later batches don't count, so a batch that is run again gives the same rows.
+    """
+    fresh = batch.dropDuplicates([key])
+    if batch_id == 0:
+        return fresh
+    read = batch.sparkSession.read.schema(f"{key} long, batch_id long")
+    known = reduce(DataFrame.union, (read.parquet(table).select(key, "batch_id") for table in tables))
+    known = known.where(F.col("batch_id") < batch_id).join(batch.select(key), key, "left_semi").select(key)
+    return fresh.join(known, key, "left_anti")
+
+
 # -- reviews -----------------------------------------------------------------
 
 def ingest_review_stream(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
                          files_per_batch: int | None = 1) -> None:
     """Append arriving reviews to ``clean`` and ``quarantine`` tables, once per review_id."""
-    use_rocksdb_state(spark)
     stream = read_record_stream(spark, source_dir, SCHEMAS["reviews"], files_per_batch)
-    checked = (stream.dropDuplicates(["review_id"])
-               .withColumn("split", normalize_split(F.col("split")))
+    checked = (stream.withColumn("split", normalize_split(F.col("split")))
                .withColumn("reason", review_reason(F.col("split"), F.col("text"), F.col("label")))
                .withColumn("status", F.when(F.col("reason").isNull(), "ok").otherwise("quarantined"))
                .select(*REVIEW_COLUMNS))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        _write_batch(batch.where(F.col("status") == "ok"), f"{out_dir}/clean", batch_id, ["split"])
-        _write_batch(batch.where(F.col("status") != "ok"), f"{out_dir}/quarantine", batch_id)
+        batch = first_arrivals(batch, "review_id", batch_id, f"{out_dir}/clean", f"{out_dir}/quarantine").persist()
+        write_batch(batch.where(F.col("status") == "ok"), f"{out_dir}/clean", batch_id, ["split"])
+        write_batch(batch.where(F.col("status") != "ok"), f"{out_dir}/quarantine", batch_id)
         batch.unpersist()
 
     run_until_drained(checked, checkpoint_dir, "review_stream_ingest", write)
@@ -128,14 +143,13 @@ def classify_upload_stream(spark: SparkSession, source_dir: str, out_dir: str, c
     ``store(batch)`` receives the same batch to keep accepted files (it must
     be idempotent, as a replayed batch is stored again).
     """
-    use_rocksdb_state(spark)
     stream = read_record_stream(spark, source_dir, SCHEMAS["uploads"], files_per_batch)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        batch = first_arrivals(batch, "upload_id", batch_id, f"{out_dir}/results").persist()
         if store is not None:
             store(batch)
-        _write_batch(classify(batch), f"{out_dir}/results", batch_id)
+        write_batch(classify(batch), f"{out_dir}/results", batch_id)
         batch.unpersist()
 
-    run_until_drained(stream.dropDuplicates(["upload_id"]), checkpoint_dir, "upload_classification", write)
+    run_until_drained(stream, checkpoint_dir, "upload_classification", write)
