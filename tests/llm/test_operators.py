@@ -175,6 +175,15 @@ def test_pipeline_keeps_documents_without_id(spark):
     assert docs.where("doc_id = 7").first().text == texts[0]
 
 
+def test_pipeline_keeps_columns_of_any_name(spark, data_root):
+    docs = (spark.read.parquet(os.path.join(data_root, "sf0.001", "documents.parquet"))
+            .selectExpr("*", "doc_id * 2 as score", "doc_id * 3 as _", "doc_id as label"))
+    for stage in (corpus_pipeline.keep_good, corpus_pipeline.keep_first_copies, corpus_pipeline.cut_repeats):
+        kept = stage(spark, docs, os.path.join(data_root, "sf0.001"))
+        assert kept.columns == docs.columns
+        assert kept.count() and not kept.where("score <> doc_id * 2 or `_` <> doc_id * 3 or label <> doc_id").count()
+
+
 def test_quality_on_held_out_documents(spark, data_root):
     folder = os.path.join(data_root, "sf0.1")
     rows = (quality.quality_scores(spark, folder).where("held_out")
