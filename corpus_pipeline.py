@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tessera.llm.mixing import mixed_documents
 from tessera.llm.ngram_join import near_copies
 from tessera.llm.packing import pack_documents
-from tessera.llm.quality import CUT, held_out, learn_quality, score_quality
+from tessera.llm.quality import CUT, held_out, learn_quality, quality_of
 from tessera.llm.substring_dedup import remove_repeats
 from tessera.llm.tables import stored
 from tessera.llm.tokens import tokenizer_file
@@ -26,7 +26,7 @@ from tessera.llm.tokens import tokenizer_file
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the classifier, learned from the labels beside them, scores at or above the cut."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").where(~held_out())
-    return score_quality(docs, learn_quality(docs, labels)).where(F.col("score") >= CUT).drop("score")
+    return docs.where(quality_of("text", learn_quality(docs, labels)) >= CUT)
 
 
 def keep_first_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,7 +41,7 @@ def keep_first_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     once = docs.join(first.where("count = 1"), "doc_id", "left_semi")
     others = [c for c in docs.columns if c not in ("doc_id", "text")]
     again = (docs.join(first.where("count > 1"), "doc_id", "left_semi")
-             .groupBy("doc_id", "text").agg(F.min(F.struct(F.lit(0).alias("_"), *others)).alias("rest"))
+             .groupBy("doc_id", "text").agg(F.min(F.struct(F.lit(0).alias("text"), *others)).alias("rest"))
              .select("doc_id", "text", *(F.col("rest")[c].alias(c) for c in others)))
     return once.unionByName(again)
 
