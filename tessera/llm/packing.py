@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.hashing import text_slices
-from tessera.llm.tokens import encoded, tokenizer_file
+from tessera.llm.tokens import KNOWN, encoded, tokenizer_file
 
 GROUP = 50_000  # about so many documents are packed together
 
@@ -71,7 +71,7 @@ def best_fit(lengths: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
     return sequence, offset
 
 
-def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, window: int = 2048) -> DataFrame:
+def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, window: int = 2048, remembered: int = KNOWN) -> DataFrame:
     """Per piece: doc_id, start, length, ids_crc32, doc_tokens, sequence_id, offset.
 
     Each id of a document, ``end_id`` included, lies in exactly one piece.
@@ -80,7 +80,8 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, window: int = 2
     little-endian 32-bit integers. A null or empty text is one piece with
     only ``end_id``. Rows with the same doc_id are packed as separate
     documents; other columns are ignored. Documents are spread by hash over
-    groups of bounded size that are packed independently.
+    groups of bounded size that are packed independently. Each Python worker
+    keeps the ids of up to ``remembered`` words; fewer save memory and cost time.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     groups = docs.count() // GROUP + 1
@@ -88,7 +89,8 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, window: int = 2
     def pieces(batches):
         for batch in text_slices(batches):
             rows = []
-            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoded(batch["text"].to_pylist(), tokenizer, end_id)):
+            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoded(batch["text"].to_pylist(), tokenizer, end_id,
+                                                                                  remembered)):
                 for start in range(0, len(ids), window):
                     piece = ids[start:start + window].tobytes()
                     rows.append((doc_id, start, len(piece) // 4, zlib.crc32(piece), len(ids)))

@@ -69,14 +69,15 @@ def _learn(tokenizer, known: dict[str, bytes], pieces: list[str]) -> None:
             known[piece] = known[word] + known[end]
 
 
-def encoded(texts: list[str | None], path: str, end_id: int) -> list[np.ndarray]:
+def encoded(texts: list[str | None], path: str, end_id: int, remembered: int = KNOWN) -> list[np.ndarray]:
     """The ids of each text followed by ``end_id``; a null text is empty.
 
     These tokenizers never join text across a space that a word follows, nor a
-    letter with punctuation after it, so words are encoded once and remembered.
+    letter with punctuation after it, so words are encoded once and remembered,
+    until there are more than ``remembered``.
     """
     tokenizer, known = _encoder(path)
-    if len(known) > KNOWN:
+    if len(known) > remembered:
         known.clear()
     pieces = []
     for text in texts:
