@@ -22,6 +22,8 @@ from tessera.llm.substring_dedup import remove_repeats
 from tessera.llm.tables import stored
 from tessera.llm.tokens import tokenizer_file
 
+REMEMBERED = 200_000  # words per worker in the last stage; the executors still hold memory of the stages before it
+
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the classifier, learned from the labels beside them, scores at or above the cut."""
@@ -61,7 +63,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Where every piece of every document lies in the training sequences."""
-    return pack_documents(docs, tokenizer_file("word_bpe_49k.json"), end_id=1)
+    return pack_documents(docs, tokenizer_file("word_bpe_49k.json"), end_id=1, remembered=REMEMBERED)
 
 
 STAGES = [("quality", keep_good), ("near_copies", keep_first_copies), ("repeats", cut_repeats), ("mix", mix),
