@@ -4,6 +4,7 @@ import struct
 
 from tessera.functions.pictures import picture_size
 from tessera.plans.images import load_photo_folder
+from tessera.sources.pictures import decode_pictures
 from tests.test_pixels import png
 
 
@@ -44,3 +45,18 @@ def test_folder_of_photos(spark, tmp_path):
         "cars/train/A/grey.png": (0, True, 2, 2, [9.0] * 12),
         "cars/train/A/empty.png": (0, False, None, None, None),
         "cars/test/C/cut.bmp": (None, False, None, None, None)}
+
+
+def test_pictures_in_rows(spark):
+    """PNG files are decoded in place, others through files; equal pictures, cut ones and nulls keep their rows."""
+    blue = bmp(3, 1, [200, 20, 30])
+    contents = [png(1, 1, 2, [[1, 2, 3]]), blue, blue, blue[:-2], b"", None, b"RIFF\0\0\0\0WEBPVP8 ", png(2, 1, 0, [[7, 9]])]
+    rows = spark.createDataFrame([(i, bytes(c) if c is not None else None, "x") for i, c in enumerate(contents)],
+                                 "id long, content binary, height string")
+    got = decode_pictures(rows)
+    assert got.columns == ["id", "content", "height", "decoded"]
+    got = {r.id: (r.height, *r.decoded[:4], r.decoded.rgb and list(r.decoded.rgb)) for r in got.collect()}
+    no = ("x", False, None, None, None, None)
+    assert got == {0: ("x", True, 1, 1, 3, [1, 2, 3]), 1: ("x", True, 1, 3, 3, [30, 20, 200] * 3),
+                   2: ("x", True, 1, 3, 3, [30, 20, 200] * 3), 3: no, 4: no, 5: no, 6: no,
+                   7: ("x", True, 1, 2, 1, [7, 7, 7, 9, 9, 9])}
