@@ -121,7 +121,7 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
         frequency[cell] = n
     sets = stored(docs.mapInArrow(_prefixes(size, percent, frequency),
                                   "doc_id long, n long, same binary, prefix array<long>, bins array<int>"))
-    first = sets.where("n > 0").groupBy("same").agg(F.min("doc_id").alias("first"))
+    first = stored(sets.where("n > 0").groupBy("same").agg(F.min("doc_id").alias("first")))
     places = (sets.join(first.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
               .select(F.col("doc_id").alias("b"), F.col("n").cast("int").alias("b_n"), F.posexplode("prefix").alias("b_at", "gram"))
               .withColumn("b_at", F.col("b_at") + 1))
