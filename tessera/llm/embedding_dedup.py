@@ -5,11 +5,13 @@ transforms; its bucket names the axis it then lies closest to. Several
 rotations make one table and several tables are used; each vector also enters
 the bucket of its second-best axis (multiprobe). Vectors that share a bucket
 are compared exactly, and each pair counts in one bucket only. Large buckets
-are compared in blocks, so no task holds a whole bucket.
+are compared in blocks, so no task holds a whole bucket. Vectors that point the
+same way count as one with a number of copies, so many copies cost no pairs.
 """
 
 from __future__ import annotations
 
+import hashlib
 import math
 
 import numpy as np
@@ -124,20 +126,24 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.95, miss: float = 1e-3) -
                 keys = buckets(unit, tables, rotations)
                 yield pa.RecordBatch.from_arrays(
                     [batch["vec_id"], pa.array(list(unit), pa.list_(pa.float64())),
-                     pa.array(list(keys.reshape(len(x), -1)), pa.list_(pa.int64()))], ["vec_id", "unit", "keys"])
-
-    rows = stored(usable.mapInArrow(keyed, "vec_id long, unit array<double>, keys array<long>"))
-    members = rows.select("vec_id", F.explode(F.array_distinct("keys")).alias("key"))
+                     pa.array(list(keys.reshape(len(x), -1)), pa.list_(pa.int64())),
+                     pa.array([hashlib.md5(u.tobytes()).digest() for u in unit], pa.binary())],
+                    ["vec_id", "unit", "keys", "same"])
+
+    rows = stored(usable.mapInArrow(keyed, "vec_id long, unit array<double>, keys array<long>, same binary"))
+    copies = stored(rows.groupBy("same").agg(F.min("vec_id").alias("first"), F.count("*").alias("copies")))
+    rows_of_first = rows.drop("same").join(copies.select(F.col("first").alias("vec_id"), "copies"), "vec_id")
+    members = rows_of_first.select("vec_id", F.explode(F.array_distinct("keys")).alias("key"))
     crowds = members.groupBy("key").count().where("count > 1").select(
         "key", F.expr(f"cast((count - 1) div {BLOCK} + 1 as int)").alias("blocks"))
     placed = (members.join(crowds, "key").withColumn("own", F.pmod(F.xxhash64("vec_id"), "blocks").cast("int"))
               .withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
               .select("key", "vec_id", "own", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
-              .join(rows, "vec_id"))
+              .join(rows_of_first, "vec_id"))
 
     def linked(key, table):
         key, low, high = (k.as_py() for k in key)
-        ids, own = np.asarray(table["vec_id"]), np.asarray(table["own"])
+        ids, own, copies = (np.asarray(table[c]) for c in ("vec_id", "own", "copies"))
         unit, keys = (np.stack(table[c].to_numpy()) for c in ("unit", "keys"))
         keys = keys.reshape(len(ids), tables, 2)
         close = np.triu(unit @ unit.T >= cosine, 1)
@@ -146,7 +152,9 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.95, miss: float = 1e-3) -
         a, b = np.nonzero(close)
         mine = np.concatenate([np.empty(0, bool)] + [
             _first_common(keys[a[i:i + 65536]], keys[b[i:i + 65536]]) == key for i in range(0, len(a), 65536)])
-        links = np.bincount(a[mine], minlength=len(ids)) + np.bincount(b[mine], minlength=len(ids))
+        links = np.zeros(len(ids), np.int64)
+        np.add.at(links, a[mine], copies[b[mine]])
+        np.add.at(links, b[mine], copies[a[mine]])
         label = ids.copy()
         while True:  # the smallest id that links inside this block lead to
             before = label.copy()
@@ -159,9 +167,12 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.95, miss: float = 1e-3) -
 
     found = stored(placed.groupBy("key", "low", "high").applyInArrow(linked, "vec_id long, links long, label long"))
     parts = components(found.select(F.col("vec_id").alias("a"), F.col("label").alias("b")))
-    return (all_ids.join(found.groupBy("vec_id").agg(F.sum("links").alias("links")), "vec_id", "left")
-            .join(parts.withColumnRenamed("node", "vec_id"), "vec_id", "left")
-            .select("vec_id", F.coalesce("links", F.lit(0)).alias("n_links"),
+    of_first = (copies.join(found.groupBy(F.col("vec_id").alias("first")).agg(F.sum("links").alias("links")), "first", "left")
+                .join(parts.withColumnRenamed("node", "first"), "first", "left")
+                .select("same", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
+                        F.coalesce("component_id", "first").alias("component_id")))
+    return (all_ids.join(rows.select("vec_id", "same").join(stored(of_first), "same").drop("same"), "vec_id", "left")
+            .select("vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"),
                     F.coalesce("component_id", "vec_id").alias("component_id"))
             .withColumn("kept", F.expr("vec_id = component_id")))
 

@@ -284,6 +284,16 @@ def test_near_vectors_equal_all_pairs(spark):
     assert sum(r.kept for r in got) == 184
 
 
+def test_copies_of_a_vector_link_like_all_others(spark):
+    near = unit_rows(60)[:3]
+    near[1] = near[0] + 0.01 * near[2]
+    of = [0] * 50 + [1] * 30 + [2] * 2
+    df = spark.createDataFrame([(90 - i, (near[k] * (1 + i % 2)).tolist()) for i, k in enumerate(of)],
+                               "vec_id long, embedding array<double>")
+    got = {r.vec_id: (r.n_links, r.component_id, r.kept) for r in embedding_dedup.near_vectors(df).collect()}
+    assert got == {90 - i: (79, 11, i == 79) if k < 2 else (1, 9, i == 81) for i, k in enumerate(of)}
+
+
 @pytest.mark.parametrize("rotations", [1, 3, 4, 5])
 def test_tables_suffice_for_pairs_at_the_limit(rotations):
     a, b = np.random.default_rng(3).normal(size=(2, 8000, 64))
