@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tessera.functions.arrays import map_elements
 from tessera.operators.ranking import global_row_number
 
 RESERVED_IDS = ((0, "<PAD>"), (1, "<START>"), (2, "<UNK>"), (3, "<UNUSED>"))
@@ -25,6 +28,23 @@ def word_index_table(word_index: DataFrame, offset: int = 3) -> DataFrame:
     return words.unionByName(reserved)
 
 
+def bounded_lookup(seq: Column, table: DataFrame, key: str, value: str, default) -> Column:
+    """Every element of ``seq`` looked up in ``table(key, value)`` inside its row, without a shuffle.
+
+    The table travels with the tasks, so the caller guarantees a small size.
+    Elements missing from it become ``default``; a null array stays null.
+    """
+    rows = table.select(key, value).toArrow()
+    keys, values = (rows[name].combine_chunks() for name in (key, value))
+    values = pa.concat_arrays([values, pa.array([default], values.type)])
+
+    def look_up(elements):
+        found = pc.index_in(elements, keys, skip_nulls=True)
+        return values.take(pc.fill_null(found, len(keys)))
+
+    return map_elements(seq, look_up, table.schema[value].dataType)
+
+
 def lookup_sequence(df: DataFrame, id_col: str, seq_col: str, table: DataFrame, key: str,
                     value: str, default, out_col: str, bounded: bool = False,
                     keep: tuple[str, ...] = ()) -> DataFrame:
@@ -32,15 +52,16 @@ def lookup_sequence(df: DataFrame, id_col: str, seq_col: str, table: DataFrame,
 
     Elements missing from the table become ``default``; ``keep`` columns
     (functions of the id) ride along instead of being joined back. Order and length are
-    kept, an empty array stays empty and a null array stays null. The table is
-    broadcast when ``bounded`` (the caller guarantees a small size), else Spark
-    decides by its measured size; the exploded elements are regrouped per row in
+    kept, an empty array stays empty and a null array stays null. With
+    ``bounded`` (the caller guarantees a small table) elements are looked up
+    inside their row; else they are exploded, joined and regrouped per row in
     position order.
     """
+    if bounded:
+        return df.select(id_col, *keep, bounded_lookup(F.col(seq_col), table, key, value, default).alias(out_col))
     exploded = df.select(id_col, *keep, F.posexplode_outer(seq_col).alias("_pos", "_key"),
                          F.col(seq_col).isNull().alias("_null"))
     side = table.select(F.col(key).alias("_key"), F.col(value).alias("_value"))
-    side = F.broadcast(side) if bounded else side
     joined = exploded.join(side, "_key", "left")
     grouped = joined.groupBy(id_col, *keep).agg(
         F.max("_null").alias("_null"),

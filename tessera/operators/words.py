@@ -7,18 +7,20 @@ table (it does not grow with the corpus), so its lemma set and irregular forms
 become literal sets in the plan; each token is then resolved by a handful of
 suffix rewrites and hash-set lookups, with no shuffle of the corpus.
 
-Stems are computed once per distinct word (a grouped aggregate with map-side
-combine), joined back to the exploded tokens, and regrouped per document in
-position order.
+Stems are computed inside each row as well: a batch of rows is reduced to its
+distinct words, and each task remembers the stems of words it has seen.
 """
 
 from __future__ import annotations
 
-import pandas as pd
+from functools import lru_cache
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tessera.functions.arrays import map_elements
 from tessera.functions.porter import porter_stem
 
 # Plural rewrites tried on a word without irregular forms: (suffix, replacement).
@@ -80,37 +82,16 @@ class NounLemmatizer:
         return df.withColumn(out_col, F.expr(f"transform(`{tokens_col}`, tok -> {self.lemma_sql('tok')})"))
 
 
-def map_tokens(df: DataFrame, id_col: str, tokens_col: str, word_table, out_col: str) -> DataFrame:
-    """Rewrite every token through a per-distinct-word table; ``(id, out_col)`` out.
-
-    ``word_table(words_df)`` receives the exploded ``word`` column and returns
-    ``(word, out)`` for its distinct words. Order and repeats are kept, an
-    empty array stays empty and a null array stays null.
-    """
-    exploded = df.select(id_col, F.posexplode_outer(tokens_col).alias("pos", "word"),
-                         F.col(tokens_col).isNull().alias("_null"))
-    table = word_table(exploded.where(F.col("word").isNotNull()).select("word"))
-    joined = exploded.join(table, "word", "left")
-    grouped = joined.groupBy(id_col).agg(
-        F.max("_null").alias("_null"),
-        F.array_sort(F.collect_list(F.when(F.col("pos").isNotNull(),
-                                           F.struct("pos", F.col("out").alias("v"))))).alias("_pairs"))
-    return grouped.select(
-        id_col,
-        F.when(~F.col("_null"), F.transform("_pairs", lambda p: p["v"])).alias(out_col))
-
-
-@F.pandas_udf(T.StringType())
-def _stem_words(words: pd.Series) -> pd.Series:
-    return words.map(porter_stem)
+remembered_stem = lru_cache(maxsize=200_000)(porter_stem)
 
 
-def porter_word_table(words: DataFrame) -> DataFrame:
-    """``(word, out)``: the Porter stem of every distinct word (Python per distinct word)."""
-    distinct = words.select("word").distinct()
-    return distinct.select("word", _stem_words("word").alias("out"))
+def _stems(words: pa.Array) -> pa.Array:
+    """The Porter stem of every word, computed once per distinct word."""
+    coded = words.dictionary_encode()
+    stems = [remembered_stem(word) for word in coded.dictionary.to_pylist()]
+    return pa.array(stems, words.type).take(coded.indices)
 
 
 def stem_tokens(df: DataFrame, id_col: str, tokens_col: str, out_col: str = "stems") -> DataFrame:
     """``(id, out_col)``: every token replaced by its Porter stem."""
-    return map_tokens(df, id_col, tokens_col, porter_word_table, out_col)
+    return df.select(id_col, map_elements(F.col(tokens_col), _stems, T.StringType()).alias(out_col))

@@ -1,6 +1,7 @@
 """Vocabulary fitting, encoding and decoding on small corpora built here."""
 
-from tessera.operators.vocabulary import decode_sequences, encode_sequences, fit_vocabulary, word_index_table
+from tessera.operators.vocabulary import (decode_sequences, encode_sequences, fit_vocabulary, lookup_sequence,
+                                          word_index_table)
 
 
 def test_fit_vocabulary_ties_go_to_first_seen(spark):
@@ -26,3 +27,13 @@ def test_decode_example(spark):
     docs = spark.createDataFrame([(1, [1, 4, 5, 2, 99]), (2, [])], "id long, ids array<int>")
     got = {r.id: r.text for r in decode_sequences(docs, "id", "ids", table).collect()}
     assert got == {1: "<START> the film <UNK> ?", 2: ""}
+
+
+def test_small_and_large_tables_give_equal_lookups(spark):
+    table = spark.createDataFrame([("a", 5), ("b", 6)], "word string, code int")
+    docs = spark.createDataFrame([(1, ["b", None, "zz", "a", "a"], "x"), (2, [], None), (3, None, "y"), (4, [None], "")],
+                                 "id long, words array<string>, other string").repartition(3)
+    small, large = ({r.id: (r.other, r.codes) for r in lookup_sequence(
+        docs, "id", "words", table, "word", "code", -1, "codes", bounded=bounded, keep=("other",)).collect()}
+        for bounded in (True, False))
+    assert small == large == {1: ("x", [6, -1, -1, 5, 5]), 2: (None, []), 3: ("y", None), 4: ("", [-1])}
