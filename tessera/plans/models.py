@@ -3,20 +3,18 @@
 The models are MLlib estimators (logistic regression and multilayer
 perceptrons) over features built by Spark: hashed words and word pairs,
 mean word vectors, raw pixels, or the pooled outputs of a frozen image
-backbone. They keep the tasks of the original notebooks (binary sentiment,
-ten object classes, car classes) while replacing the neural architectures,
-which need a deep-learning framework. Training data stays distributed;
-only weight vectors and per-round scalars reach the driver.
+backbone. They serve three tasks: binary sentiment, ten object classes and car
+classes. Training data stays distributed; only weight vectors and per-round
+scalars reach the driver.
 """
 
 from __future__ import annotations
 
-import math
 
 import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import StandardScaler, Word2Vec
+from pyspark.ml.feature import StandardScaler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,6 +32,7 @@ from tessera.operators.training import (RoundPolicy, fit_in_rounds, history_fram
                                         model_exists, probabilities, save_with_classes)
 from tessera.operators.vocabulary import (cap_ids, decode_sequences, encode_sequences, fit_vocabulary,
                                           word_index_table)
+from tessera.operators.word_vectors import learn_word_vectors
 from tessera.functions.text import pad_sequence
 from tessera.plans.common import lemmatizer, ok_reviews_of, processed_reviews
 from tessera.plans.evaluation import class_name_literal, object_classes
@@ -50,11 +49,9 @@ MAX_LEN = 200
 TRANSFER_SIZE = 224
 WORD_FEATURES = 1 << 17
 VECTOR_SIZE = 128
-TEXTS_OF_ONE_TASK = 500  # of word vector training; four times as many texts get two tasks
 PENALTIES = (0.3, 0.1, 0.03)  # of the model on mean word vectors, strongest first
 
-# Round policies of the image model families: rounds, stop and plateau
-# patience follow the original training scripts; steps suit MLlib's solvers.
+# Round policies of the image model families: rounds, stop and plateau patience.
 SCRATCH_POLICY = RoundPolicy(max_rounds=50, stop_patience=10, plateau_patience=3, solver="l-bfgs",
                              iterations_per_round=10)
 GD_POLICY = RoundPolicy(max_rounds=50, stop_patience=10, plateau_patience=3, solver="gd",
@@ -236,27 +233,12 @@ def new_text_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
                          binary_confidence(F.col("score"), pred).alias("confidence"))
 
 
-def word_vectors(texts: DataFrame, size: int = 128, min_count: int = 5) -> DataFrame:
-    """``(word, vector)`` learned from ``texts(lemmatized)`` in parallel tasks.
-
-    Tasks train on their own texts and their vectors are averaged. Averages
-    of short runs are poor, so the number of tasks grows with the square root
-    of the number of texts: 2 for 2,000, 1,000 for 500 million. Word2Vec deals
-    the texts to its tasks in the order in which they arrive, so two runs with
-    one seed give similar vectors, not equal ones.
-    """
-    texts = cut_lineage(texts)
-    tasks = math.ceil(math.sqrt(texts.count() / TEXTS_OF_ONE_TASK)) or 1
-    model = Word2Vec(vectorSize=size, minCount=min_count, seed=SEED, inputCol="lemmatized", outputCol="_v",
-                     windowSize=5, numPartitions=tasks).fit(texts)
-    return model.getVectors().select("word", vector_to_array("vector", "float32").alias("vector"))
-
-
 def word_embedding_learning(spark: SparkSession, data_dir: str) -> DataFrame:
-    """128-dimensional vectors of every word used at least 5 times in train reviews (Word2Vec)."""
+    """128-dimensional vectors of every word used at least 5 times in train reviews, equal for any partitioning."""
     out = job_dir(spark, "word_embedding_learning", data_dir)
     train = ok_reviews_of(spark, data_dir, "train")
-    vectors = word_vectors(processed_reviews(spark, data_dir, train).select("lemmatized"))
+    texts = cut_lineage(processed_reviews(spark, data_dir, train).select("lemmatized"))
+    vectors = learn_word_vectors(texts, "lemmatized", VECTOR_SIZE, seed=SEED)
     vectors.write.mode("overwrite").parquet(f"{out}/vectors")
     return spark.read.parquet(f"{out}/vectors")
 

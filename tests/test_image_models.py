@@ -1,4 +1,4 @@
-"""Image models and word vectors: counts, quality, parallel training and changed inputs."""
+"""Image models: counts, quality and changed inputs."""
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -22,19 +22,6 @@ def test_features_of_resized_images(spark):
     assert rows[1].got is None
 
 
-def test_word_vectors_from_several_tasks(spark, monkeypatch):
-    monkeypatch.setattr(models, "TEXTS_OF_ONE_TASK", 20)
-    # Made-up texts: two topics that share no words, and one rare word.
-    topics = (["sea", "ship", "wave"], ["bread", "oven", "flour"])
-    texts = [([topics[i % 2][(i // 2 + j) % 3] for j in range(12)],) for i in range(400)] + [(["rare"],), ([],)]
-    df = spark.createDataFrame(texts, "lemmatized array<string>")
-    got = {r.word: np.array(r.vector) for r in models.word_vectors(df, size=16).collect()}
-    assert set(got) == {w for t in topics for w in t}
-    assert all(np.isfinite(v).all() and len(v) == 16 for v in got.values())
-    unit = [np.array([got[w] / np.linalg.norm(got[w]) for w in t]) for t in topics]
-    assert min((u @ u.T).min() for u in unit) > (unit[0] @ unit[1].T).max()
-
-
 def test_new_images_reach_the_stored_features(spark, sf001, tmp_path):
     images = spark.read.parquet(f"{sf001}/images.parquet")
     path = str(tmp_path / "data" / "images.parquet")
