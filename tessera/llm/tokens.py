@@ -29,8 +29,7 @@ def _encoder(path: str):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
-    return tokenizer, {}
+    return tokenizer, {}, [token.content for token in tokenizer.get_added_tokens_decoder().values()]
 
 
 def _learn(tokenizer, known: dict[str, bytes], pieces: list[str]) -> None:
@@ -69,21 +68,28 @@ def _learn(tokenizer, known: dict[str, bytes], pieces: list[str]) -> None:
             known[piece] = known[word] + known[end]
 
 
+def _pieces(text: str, names: list[str]) -> list[str]:
+    """Parts of ``text`` that can be encoded one by one; each of the tokenizer's special ``names`` is one."""
+    if any(name in text for name in names):
+        parts = re.split(f"({'|'.join(map(re.escape, names))})", text)
+        return [piece for part in parts for piece in ([part] if part in names else _pieces(part, []))]
+    head, *rest = PIECE.split(text) if BLANKS.search(text) else text.split(" ")
+    return [head, *map(" ".__add__, rest)]
+
+
 def encoded(texts: list[str | None], path: str, end_id: int, remembered: int = KNOWN) -> list[np.ndarray]:
     """The ids of each text followed by ``end_id``; a null text is empty.
 
+    As in a plain call of the tokenizer, the name of a special token in a text gives that token's id.
+
     These tokenizers never join text across a space that a word follows, nor a
     letter with punctuation after it, so words are encoded once and remembered,
     until there are more than ``remembered``.
     """
-    tokenizer, known = _encoder(path)
+    tokenizer, known, names = _encoder(path)
     if len(known) > remembered:
         known.clear()
-    pieces = []
-    for text in texts:
-        text = text or ""
-        head, *rest = PIECE.split(text) if BLANKS.search(text) else text.split(" ")
-        pieces.append([head, *map(" ".__add__, rest)])
+    pieces = [_pieces(text or "", names) for text in texts]
     _learn(tokenizer, known, [piece for piece in set().union(*pieces) if piece not in known])
     end = np.array([end_id], "<u4").tobytes()
     return [np.frombuffer(b"".join([*map(known.__getitem__, p), end]), "<u4") for p in pieces]

@@ -92,10 +92,9 @@ def test_components_of_a_chain(spark):
 
 def test_token_files_give_back_all_ids(spark, texts, tmp_path):
     path = tokenizer_file("byte_bpe_50k.json")
-    texts = texts + ["a   b \n c<|endoftext|>", " x", "x  "]
+    texts = texts + ["a   b \n c<|endoftext|>", "a  <|endoftext|>  b<|endoftext|><|x|> ", " x", "x  "]
     token_planes.write_token_ids(documents(spark, texts), str(tmp_path / "ids"), path, end_id=2)
     tokenizer, start = Tokenizer.from_file(path), 0
-    tokenizer.encode_special_tokens = True
     got = {r.doc_id: r for r in token_planes.read_token_ids(spark, str(tmp_path / "ids")).collect()}
     for i, text in enumerate(texts):
         want = tokenizer.encode(text or "", add_special_tokens=False).ids + [2]
@@ -111,6 +110,7 @@ def test_planes_round_trip():
 
 def test_packing_places_every_id_once(spark, texts):
     path = tokenizer_file("word_bpe_49k.json")
+    texts = texts + ["A <|startoftext|>  b,<|EndOfText|> <|endoftext|>"]
     pieces = packing.pack_documents(documents(spark, texts), path, end_id=1, window=64).collect()
     tokenizer = Tokenizer.from_file(path)
     for i, text in enumerate(texts):
