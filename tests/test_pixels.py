@@ -2,11 +2,17 @@
 
 import struct
 import zlib
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from tessera.operators.pixels import decode_png, resize_bilinear, uniform_draws, warp_affine
+from tessera.operators.pixels import (augment_udf, bytes_to_unit_floats, decode_png, resize_bilinear, uniform_draws,
+                                      warp_affine)
+from tessera.plans.images import image_resize
 
 
 def png(width, height, colour, rows, filter_type=0):
@@ -57,3 +63,22 @@ def test_warp_is_repeatable_and_in_range(spark):
     a, b = warp_affine(img, draws[0]), warp_affine(img, draws[0])
     assert np.array_equal(a, b) and a.min() >= 0 and a.max() <= 1
     assert not np.array_equal(warp_affine(img, draws[0]), warp_affine(img, draws[1]))
+
+
+def test_resized_images_are_read_a_few_at_a_time(spark, sf001):
+    files = Path(urlparse(image_resize(spark, sf001).inputFiles()[0]).path).parent.glob("*.parquet")
+    groups = [meta.row_group(i).num_rows for meta in map(pq.read_metadata, files) for i in range(meta.num_row_groups)]
+    assert sum(groups) > 32 >= max(groups)
+
+
+def test_floats_of_many_images_leave_python_in_small_batches():
+    images = pa.array([bytes([0, 51, 255]), None] * 500)  # made up for the test
+    got = list(bytes_to_unit_floats.func(iter([images])))
+    assert max(map(len, got)) <= 256
+    assert pa.concat_arrays(got).to_pylist()[:2] == [[0.0, float(np.float32(0.2)), 1.0], None]
+
+
+def test_warped_images_leave_python_in_small_batches():
+    draws = pa.array([[0.5] * 7] * 600)
+    got = list(augment_udf(1, 1, 3).func(iter([(pa.array([bytes([0, 51, 255])] * 600), draws)])))
+    assert sum(map(len, got)) == 600 and max(map(len, got)) <= 256
