@@ -60,3 +60,12 @@ def test_pictures_in_rows(spark):
     assert got == {0: ("x", True, 1, 1, 3, [1, 2, 3]), 1: ("x", True, 1, 3, 3, [30, 20, 200] * 3),
                    2: ("x", True, 1, 3, 3, [30, 20, 200] * 3), 3: no, 4: no, 5: no, 6: no,
                    7: ("x", True, 1, 2, 1, [7, 7, 7, 9, 9, 9])}
+
+
+def test_resized_photos_take_part_in_no_join(spark, tmp_path):
+    """Spark would take them for small and send them all to the driver."""
+    path = tmp_path / "cars" / "train" / "A" / "a.bmp"
+    path.parent.mkdir(parents=True)
+    path.write_bytes(bmp(3, 2, [10, 20, 30]))
+    plan = load_photo_folder(spark, str(tmp_path / "cars"), size=2)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" in plan and "Join" not in plan[:plan.index("ArrowEvalPython")]
