@@ -5,10 +5,11 @@ from __future__ import annotations
 from collections.abc import Callable
 
 import numpy as np
-from pyspark.ml.functions import predict_batch_udf
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import types as T
 
+from tessera.operators.features import apply_network
+
 
 def _conv(images: np.ndarray, weights: np.ndarray, bias: np.ndarray, stride: int) -> np.ndarray:
     """3x3 windows centred on every ``stride``-th pixel, zeros outside the picture, negative results cut to 0.
@@ -66,7 +67,7 @@ def exported_network(layers: DataFrame, height: int, width: int, channels: int =
     return make
 
 
-def network_probabilities(pixels: Column, network: Callable[[], Callable], n_pixels: int, batch_size: int = 64) -> Column:
+def network_probabilities(pixels: Column, network: Callable[[], Callable], batch_size: int = 64) -> Column:
     """Class probabilities (array<double>) of flat images: the softmax of the network's outputs."""
     def make():
         outputs = network()
@@ -77,5 +78,4 @@ def network_probabilities(pixels: Column, network: Callable[[], Callable], n_pix
             return values / values.sum(axis=1, keepdims=True)
         return probabilities
 
-    return predict_batch_udf(make, return_type=T.ArrayType(T.DoubleType()), batch_size=batch_size,
-                             input_tensor_shapes=[[n_pixels]])(pixels)
+    return apply_network(pixels, make, T.ArrayType(T.DoubleType()), batch_size)

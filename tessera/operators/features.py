@@ -1,4 +1,4 @@
-"""Frozen feature extractors applied with ``predict_batch_udf``.
+"""Frozen feature extractors applied to batches of images.
 
 A backbone is a factory returning a NumPy function from a batch of flat
 images ``(batch, height * width * channels)`` to feature rows
@@ -18,12 +18,11 @@ from typing import Tuple
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.functions import predict_batch_udf
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessera.operators.pixels import resize_bilinear
+from tessera.operators.pixels import resize_bilinear, slices, unit_floats
 
 HISTOGRAM_BINS = 4
 
@@ -52,23 +51,26 @@ def filter_bank(height: int, width: int, channels: int = 3) -> Callable[[], Call
     return make
 
 
-def extract_features(pixels: Column, height: int, width: int, channels: int = 3,
-                     backbone: Callable[[], Callable] | None = None, batch_size: int = 64) -> Column:
-    """Feature vector (array<float>) of every flat float image in ``pixels``."""
-    make = backbone or filter_bank(height, width, channels)
-    udf = predict_batch_udf(make, return_type=T.ArrayType(T.FloatType()), batch_size=batch_size,
-                            input_tensor_shapes=[[height * width * channels]])
-    return udf(pixels)
+def apply_network(pixels: Column, make: Callable[[], Callable], return_type: T.DataType, batch_size: int = 64) -> Column:
+    """The outputs of a network for every flat image in ``pixels``: floats, or bytes to scale into [0, 1]."""
 
+    @F.pandas_udf(return_type)
+    def outputs(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        network = make()
+        for images, in slices(batches, batch_size):
+            yield pd.Series(list(network(np.stack([unit_floats(image) for image in images]))))
 
-def _image(data, height: int, width: int) -> np.ndarray:
-    """(height, width, channels) values in [0, 1] from flat floats or from bytes."""
-    flat = np.frombuffer(data, np.uint8) / 255.0 if isinstance(data, (bytes, bytearray)) else np.asarray(data, np.float32)
-    return flat.reshape(int(height), int(width), -1)
+    return outputs(pixels)
 
 
-def resized_features(pixels: Column, height: Column, width: Column, size: int,
+def extract_features(pixels: Column, height: int, width: int, channels: int = 3,
                      backbone: Callable[[], Callable] | None = None, batch_size: int = 64) -> Column:
+    """Feature vector (array<float>) of every flat image in ``pixels``."""
+    return apply_network(pixels, backbone or filter_bank(height, width, channels), T.ArrayType(T.FloatType()), batch_size)
+
+
+def resized_features(pixels: Column, height: Column, width: Column, size: int,
+                     backbone: Callable[[], Callable] | None = None, batch_size: int = 16) -> Column:
     """Feature vector (array<float>) of every image after resizing it to ``size`` x ``size``.
 
     ``pixels`` holds flat floats in [0, 1] or RGB bytes; null gives null. At
@@ -80,14 +82,12 @@ def resized_features(pixels: Column, height: Column, width: Column, size: int,
     @F.pandas_udf(T.ArrayType(T.FloatType()))
     def features(batches: Iterator[Tuple[pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.Series]:
         extract = make()
-        for columns in batches:
+        for columns in slices(batches, batch_size):
             out = pd.Series([None] * len(columns[0]), dtype=object)
-            given = np.flatnonzero(columns[0].notna())
-            for low in range(0, len(given), batch_size):
-                some = given[low:low + batch_size]
-                images = [resize_bilinear(_image(*(c.iloc[i] for c in columns)), size, size).astype(np.float32).ravel()
-                          for i in some]
-                for i, vector in zip(some, extract(np.stack(images))):
+            images = [resize_bilinear(unit_floats(data).reshape(int(h), int(w), -1), size, size).astype(np.float32).ravel()
+                      for data, h, w in zip(*columns) if data is not None]
+            if images:
+                for i, vector in zip(np.flatnonzero(columns[0].notna()), extract(np.stack(images))):
                     out.iat[i] = vector
             yield out
 

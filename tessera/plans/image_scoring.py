@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tessera.functions.decisions import argmax
 from tessera.operators.convolution import exported_network, network_probabilities
 from tessera.plans.evaluation import class_name_literal, object_classes
-from tessera.plans.images import RESIZED, normalized, valid_images
+from tessera.plans.images import RESIZED, stored_pixels, valid_images
 from tessera.sources.images import IMAGE_CHANNELS, IMAGE_HEIGHT, IMAGE_WIDTH
 from tessera.sources.tables import read_table
 
@@ -27,11 +27,10 @@ def backbone(spark: SparkSession, data_dir: str) -> Callable[[], Callable]:
 
 def image_network_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class probabilities, class and confidence of every valid image from the exported network."""
-    n_pixels = IMAGE_HEIGHT * IMAGE_WIDTH * IMAGE_CHANNELS
-    scored = normalized(valid_images(spark, data_dir)).select(
+    scored = stored_pixels(valid_images(spark, data_dir)).select(
         "image_id", "split", "label",
-        network_probabilities(F.col("pixels"), network(spark, data_dir, "objects_cnn", IMAGE_HEIGHT, IMAGE_WIDTH),
-                              n_pixels).alias("probs"))
+        network_probabilities(F.col("pixels"), network(spark, data_dir, "objects_cnn", IMAGE_HEIGHT, IMAGE_WIDTH)
+                              ).alias("probs"))
     names = class_name_literal(object_classes(spark, data_dir))
     return scored.withColumn("pred_label", argmax(F.col("probs"))).select(
         "image_id", "split", "label", "probs", "pred_label", F.element_at(names, F.col("pred_label")).alias("class_name"),
