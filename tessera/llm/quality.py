@@ -1,11 +1,14 @@
 """Score document quality from pairwise preferences.
 
 Every labelled good document is preferred to every labelled bad one. A
-Bradley-Terry model learns from a sample of such pairs: the chance that one
+Bradley-Terry model learns from all of these pairs: the chance that one
 document wins is the logistic of the difference of their scores, which are
 linear in features of form (repetition, case, symbols, word lengths), not of
 topic. The cut between good and bad lies at the score quantile that matches
 the share of bad labels.
+
+The pairs are never listed. What a pair adds depends on its two scores, so
+each task sums its documents by score, and the driver pairs up the sums.
 """
 
 from __future__ import annotations
@@ -17,11 +20,13 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from tessera.llm.hashing import hashed_words, run_hashes, text_slices
+from tessera.llm.tables import stored
 
-LABELLED = 10_000  # at most so many labelled documents are fitted on
-PAIRS = 40_000
+STEP = 0.125  # between the scores that documents are summed at; moves the chance of a pair by less than 0.0004
+HIGHEST = 100.0  # scores beyond it, up or down, count as this one while learning
 CUT = 0.7  # published score at the learned cut
 GROUPS = [b"abcdefghijklmnopqrstuvwxyz", b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456789", b" \t\n\r\v\f", b".,;:'\"-()", b"!?",
           b"|/\\_<>[]{}", b"#$%&*+=@^~`"]
@@ -63,51 +68,105 @@ class QualityModel:
         return 1 / (1 + np.exp(-np.clip(strength, -500, 500)))
 
 
-def fit_preferences(features: np.ndarray, good: np.ndarray, seed: int = 0, penalty: float = 1.0) -> QualityModel:
-    """Fit scores so that good rows beat bad ones.
+def _sums_by_score(mean: np.ndarray, scale: np.ndarray, weights: np.ndarray):
+    """Sums of ``z zᵀ``, where z is 1 and the standardised features, per kind and score.
+
+    A document between two steps of the score counts at both, by its distance.
+    """
+    def sums(batches):
+        total = {}
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            rows = (np.asarray(batch["features"].flatten()).reshape(batch.num_rows, -1) - mean) / scale
+            z = np.column_stack([np.ones(len(rows)), rows])
+            place = np.clip(rows @ weights, -HIGHEST, HIGHEST) / STEP
+            low = np.floor(place).astype(np.int64)
+            kind = np.asarray(batch["good"].cast(pa.int64()))
+            for step, share in ((low, low + 1 - place), (low + 1, place - low)):
+                order = np.lexsort((step, kind))
+                ends = np.flatnonzero(np.diff(step[order]) | np.diff(kind[order])) + 1
+                for own in np.split(order, ends):
+                    key = int(kind[own[0]]), int(step[own[0]])
+                    total[key] = total.get(key, 0) + (z[own] * share[own, None]).T @ z[own]
+        if total:
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([k for k, _ in total]), pa.array([s for _, s in total]),
+                 pa.array([m.ravel() for m in total.values()], pa.list_(pa.float64()))], ["kind", "step", "sums"])
+    return sums
+
+
+def _add_up(table: pa.Table) -> pa.Table:
+    sums = np.sum([np.asarray(row.values) for row in table["sums"]], axis=0)
+    return table.slice(0, 1).set_column(2, "sums", pa.array([sums], pa.list_(pa.float64())))
+
+
+def _summed(rows: DataFrame, *model: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For bad and for good documents: the steps of the score and the sums there."""
+    schema = "kind long, step long, sums array<double>"
+    found = (rows.mapInArrow(_sums_by_score(*model), schema).groupBy("kind", "step").applyInArrow(_add_up, schema)
+             .toPandas().sort_values(["kind", "step"]))
+    width = len(model[0]) + 1
+    return [(part.step.to_numpy() * STEP, np.array(part.sums.tolist()).reshape(-1, width, width))
+            for part in (found[found.kind == kind] for kind in (0, 1))]
+
+
+def fit_preferences(rows: DataFrame, penalty: float = 2.5e-5) -> QualityModel:
+    """Fit scores so that good rows beat bad ones, over all pairs of ``rows`` (good, features).
 
     Without rows of both kinds nothing can be preferred, and the model scores
     every document 1.
     """
-    width = features.shape[1]
-    if good.all() or not good.any():
-        return QualityModel(np.zeros(width), np.ones(width), np.zeros(width), -np.inf)
-    mean, scale = features.mean(0), features.std(0) + 1e-6
-    rows = (features - mean) / scale
-    draw = np.random.default_rng(seed)
-    gap = rows[draw.choice(np.flatnonzero(good), PAIRS)] - rows[draw.choice(np.flatnonzero(~good), PAIRS)]
-    weights = np.zeros(width)
+    width = len(GROUPS) + 8
+    mean, scale, weights = np.zeros(width), np.ones(width), np.zeros(width)
+    (_, bad), (_, good) = _summed(rows, mean, scale, weights)
+    if not len(bad) or not len(good):
+        return QualityModel(mean, scale, weights, -np.inf)
+    both = bad.sum(0) + good.sum(0)
+    n_bad, n_good = bad[:, 0, 0].sum(), good[:, 0, 0].sum()
+    mean = np.round(both[0, 1:] / both[0, 0], 9)
+    scale = np.round(np.sqrt(np.maximum(np.diag(both)[1:] / both[0, 0] - mean ** 2, 0)), 9) + 1e-6
     for _ in range(25):  # Newton's method on the penalised logistic loss
-        lost = 1 / (1 + np.exp(np.clip(gap @ weights, -500, 500)))
-        slope = gap.T @ lost - penalty * weights
-        curve = (gap * (lost * (1 - lost))[:, None]).T @ gap + penalty * np.eye(width)
-        step = np.linalg.solve(curve, slope)
-        weights += step
-        if np.abs(step).max() < 1e-6:
+        (low, bad), (high, good) = _summed(rows, mean, scale, weights)
+        lost = 1 / (1 + np.exp(high[:, None] - low))
+        unsure = lost * (1 - lost)
+        slope = (lost @ bad[:, 0, 0]) @ good[:, 0, 1:] - (good[:, 0, 0] @ lost) @ bad[:, 0, 1:]
+        across = good[:, 0, 1:].T @ unsure @ bad[:, 0, 1:]
+        curve = (np.tensordot(unsure @ bad[:, 0, 0], good[:, 1:, 1:], 1)
+                 + np.tensordot(good[:, 0, 0] @ unsure, bad[:, 1:, 1:], 1) - across - across.T)
+        pairs = n_bad * n_good
+        step = np.linalg.solve(curve / pairs + penalty * np.eye(width), slope / pairs - penalty * weights)
+        weights = weights + step
+        if np.abs(step).max() < 1e-4:
             break
-    return QualityModel(mean, scale, weights, float(np.quantile(rows @ weights, (~good).mean())))
+    weights = np.round(weights, 6)  # sums differ in their last digits with the partitioning
+
+    def strengths(batches):
+        for batch in batches:
+            features = np.asarray(batch["features"].flatten()).reshape(batch.num_rows, width)
+            yield pa.RecordBatch.from_arrays([pa.array(((features - mean) / scale) @ weights)], ["strength"])
+    cut = rows.mapInArrow(strengths, "strength double").agg(
+        F.percentile_approx("strength", float(n_bad / (n_bad + n_good)), 1_000_000)).first()[0]
+    return QualityModel(mean, scale, weights, cut + 1e-9)  # the document at the cut is the last bad one
 
 
 def _with_features(batches):
     for batch in text_slices(batches):
         yield pa.RecordBatch.from_arrays(
-            [batch["good"], pa.array(list(form_features(batch["text"])), pa.list_(pa.float64()))], ["good", "features"])
+            [batch["doc_id"], pa.array(list(form_features(batch["text"])), pa.list_(pa.float64()))], ["doc_id", "features"])
 
 
-def learn_quality(docs: DataFrame, labels: DataFrame, sample: int = LABELLED) -> QualityModel:
-    """Fit on at most ``sample`` rows of ``labels`` (doc_id, quality), chosen by a hash of doc_id.
+def learn_quality(docs: DataFrame, labels: DataFrame) -> QualityModel:
+    """Fit on all documents that ``labels`` (doc_id, quality) marks.
 
-    Rows with a null quality or without a document are left out.
+    Rows with a null quality or without a document are left out. Features are
+    far smaller than texts, so they are what is joined and stored.
     """
-    chosen = (labels.where("quality is not null and doc_id is not null")
-              .select("doc_id", (F.col("quality") == 1).alias("good"))
-              .orderBy(F.xxhash64("doc_id"), "good").limit(sample))
-    rows = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")  # bounded by ``sample``
-            .select("good", "text").mapInArrow(_with_features, "good boolean, features array<double>").toPandas())
-    if rows.empty:
-        return fit_preferences(np.zeros((0, len(GROUPS) + 8)), np.zeros(0, bool))
-    rows = rows.assign(key=rows.features.map(tuple)).sort_values(["key", "good"])  # the same model for any partitioning
-    return fit_preferences(np.stack(rows.features), rows.good.to_numpy(bool))
+    marked = (labels.where("quality is not null and doc_id is not null")
+              .select("doc_id", (F.col("quality") == 1).alias("good")))
+    docs = docs.select("doc_id", "text")
+    schema = StructType([docs.schema["doc_id"], StructField("features", ArrayType(DoubleType()))])
+    return fit_preferences(stored(docs.mapInArrow(_with_features, schema).join(marked, "doc_id").select("good", "features")))
 
 
 def quality_of(text: str, model: QualityModel) -> Column:

@@ -191,6 +191,24 @@ def test_quality_on_held_out_documents(spark, data_root):
     assert np.mean([r.predicted == r.quality for r in rows]) > 0.97
 
 
+def test_quality_learns_from_every_pair(spark):
+    """Against Newton's method over the list of all pairs, with made-up features."""
+    draw = np.random.default_rng(3)
+    good = np.arange(300) % 4 > 0
+    rows = draw.normal(size=(300, len(quality.GROUPS) + 8)) + 0.3 * good[:, None]
+    model = quality.fit_preferences(spark.createDataFrame(
+        [(bool(g), r.tolist()) for g, r in zip(good, rows)], "good boolean, features array<double>"))
+    rows = (rows - rows.mean(0)) / (rows.std(0) + 1e-6)
+    gap = (rows[good][:, None] - rows[~good]).reshape(-1, rows.shape[1])
+    weights = np.zeros(rows.shape[1])
+    for _ in range(25):
+        lost = 1 / (1 + np.exp(gap @ weights))
+        curve = (gap * (lost * (1 - lost))[:, None]).T @ gap / len(gap) + 2.5e-5 * np.eye(len(weights))
+        weights += np.linalg.solve(curve, gap.T @ lost / len(gap) - 2.5e-5 * weights)
+    assert np.abs(model.weights - weights).max() < 0.01 * np.abs(weights).max()
+    assert (rows @ weights < model.cut).sum() == pytest.approx((~good).sum(), abs=2)
+
+
 def test_quality_without_labels_keeps_all(spark, texts):
     docs = documents(spark, texts)
     model = quality.learn_quality(docs, spark.createDataFrame([], "doc_id long, quality int"))
