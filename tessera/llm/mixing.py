@@ -60,20 +60,20 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), epochs: i
 def _taken(docs: DataFrame, weights: tuple[int, ...], epochs: int, seed: int, *carried: Column) -> DataFrame:
     """The rows of ``mix_sources``, each with the column ``row`` if ``carried`` makes one."""
     key = F.xxhash64("doc_id", F.lit(seed))
+    # ``of`` is never null, so rows are shuffled once for both their window and their join
     sized = (docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), *carried)
-             .withColumn("key", key).withColumn("part", F.shiftrightunsigned("key", 64 - RANGE_BITS)))
+             .withColumn("of", F.struct("source")).withColumn("key", key).withColumn("part", F.shiftrightunsigned("key", 64 - RANGE_BITS)))
     parts = sized.groupBy("source", "part").agg(F.sum("size").alias("part_size"))
     targets = source_targets(parts.groupBy("source").agg(F.sum("part_size").alias("source_size")), weights, epochs)
     earlier = Window.partitionBy("source").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     parts = parts.withColumn("part_from", F.coalesce(F.sum("part_size").over(earlier), F.lit(0)))
-    targets = targets.withColumnRenamed("source", "of")
-    parts = (parts.join(targets, F.col("source").eqNullSafe(F.col("of"))).drop("source")
-             .withColumnRenamed("part", "of_part"))
-    inside = Window.partitionBy("source", "part").orderBy("key", "doc_id").rowsBetween(
+    parts = (parts.withColumn("of", F.struct("source")).drop("source")
+             .join(targets.withColumn("of", F.struct("source")).drop("source"), "of"))
+    inside = Window.partitionBy("of", "part").orderBy("key", "doc_id").rowsBetween(
         Window.unboundedPreceding, -1)
     placed = sized.withColumn("before", F.coalesce(F.sum("size").over(inside), F.lit(0)))
     whole = F.expr("if(source_size = 0, 0L, cast(floor(target / source_size) as bigint))")
-    return (placed.join(parts, F.col("source").eqNullSafe(F.col("of")) & (F.col("part") == F.col("of_part")))
+    return (placed.join(parts, ["of", "part"])
             .withColumn("whole", whole)
             .withColumn("left", F.expr("cast(floor(target) as bigint) - whole * source_size - part_from - before"))
             .withColumn("taken", F.expr("whole * size + greatest(0L, least(size, left))"))
