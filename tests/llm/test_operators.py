@@ -378,3 +378,9 @@ def test_empty_tables(spark):
                    main_text.extract_main_text(spark.createDataFrame([], "page_id long, html string")),
                    chat_format.format_chats(spark.createDataFrame([], "conv_id long, turn long, role string, text string"))):
         assert result.count() == 0
+
+
+def test_mixing_shuffles_texts_once(spark, texts):
+    plan = mixing.mixed_documents(documents(spark, texts))._jdf.queryExecution().executedPlan().toString()
+    way_of_texts = plan[:plan.index("Scan ")]  # the first branch of the plan, from the result down to the documents
+    assert way_of_texts.count("Exchange ") == 1
