@@ -6,7 +6,8 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
-from tessera.operators.term_model import fit_term_vectors, fit_terms, load_terms, save_terms, term_score
+from tessera.operators.term_model import (TRAIN_ROWS, TermModel, _sums, fit_term_vectors, fit_terms, load_terms, save_terms,
+                                          term_score)
 from tessera.plans import models
 from tessera.plans.common import ok_reviews_of, processed_reviews
 
@@ -51,3 +52,18 @@ def test_vectors_tell_positive_from_negative_test_reviews(spark, data_root):
     scored = [(np.mean([polarity.get(w, polarity["<OOV>"]) for w in r.lemmatized or ["<OOV>"]]), r.label) for r in test]
     good, bad = (np.array([s for s, label in scored if label == k]) for k in (1, 0))
     assert (good[:, None] > bad).mean() >= 0.70
+
+
+def test_sums_are_sent_by_two_tasks_per_core(spark):
+    rows = spark.range(0, 500, 1, 50).selectExpr(
+        "'train' as part", "cast(id % 2 as int) as label", "array(1, 2) as terms", "1D as share").checkpoint()
+    context = spark.sparkContext
+    context.setJobGroup("sums", "sums of a model's terms")
+    try:
+        sums = _sums(rows, TermModel(np.zeros(3), 0.0), norms=False)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    stages = [tracker.getStageInfo(s) for job in tracker.getJobIdsForGroup("sums") for s in tracker.getJobInfo(job).stageIds]
+    assert max(s.numTasks for s in stages if s) <= 2 * context.defaultParallelism
+    assert sums[TRAIN_ROWS] == 500
