@@ -141,12 +141,15 @@ def classify_upload_stream(spark: SparkSession, source_dir: str, out_dir: str, c
 
     ``classify(batch)`` maps a micro-batch of distinct uploads to result rows;
     ``store(batch)`` receives the same batch to keep accepted files (it must
-    be idempotent, as a replayed batch is stored again).
+    be idempotent, as a replayed batch is stored again). Pictures cost time
+    rather than bytes, so a batch lies in two parts per core: each part starts
+    networks of its own, whether it holds any picture or not.
     """
+    parts = 2 * spark.sparkContext.defaultParallelism
     stream = read_record_stream(spark, source_dir, SCHEMAS["uploads"], files_per_batch)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = first_arrivals(batch, "upload_id", batch_id, f"{out_dir}/results").persist()
+        batch = first_arrivals(batch, "upload_id", batch_id, f"{out_dir}/results").coalesce(parts).persist()
         if store is not None:
             store(batch)
         write_batch(classify(batch), f"{out_dir}/results", batch_id)

@@ -6,10 +6,11 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from tessera.sources.tables import SCHEMAS
+from tessera.streaming.ingest import classify_upload_stream
 from tessera.streaming.scoring import classify_photo_stream, read_photo_results, score_review_stream
 from tests.test_pictures import bmp
 from tests.test_pixels import png
-from tests.test_streaming import review, write_file
+from tests.test_streaming import review, upload, write_file
 
 
 class LargestColour:
@@ -58,3 +59,22 @@ def test_late_copies_of_reviews_add_nothing(spark, tmp_path):
         if i != 1:
             score_review_stream(spark, inbox, out, ck, length)
     assert sorted(r.review_id for r in spark.read.parquet(f"{out}/scores").collect()) == [1, 2, 3, 4]
+
+
+def test_uploads_are_classified_in_two_parts_per_core(spark, tmp_path):
+    inbox, out, ck = (str(tmp_path / name) for name in ("in", "out", "ck"))
+    os.makedirs(inbox)
+    write_file(spark, [upload(i % 30, "a.png", 5) for i in range(60)], SCHEMAS["uploads"], f"{inbox}/0")
+    parts, before = [], spark.conf.get("spark.sql.shuffle.partitions")
+
+    def classify(batch):
+        parts.append(batch.rdd.getNumPartitions())
+        return batch.select("upload_id")
+
+    spark.conf.set("spark.sql.shuffle.partitions", "50")
+    try:
+        classify_upload_stream(spark, inbox, out, ck, classify)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert parts == [2 * spark.sparkContext.defaultParallelism]
+    assert sorted(r.upload_id for r in spark.read.parquet(f"{out}/results").collect()) == list(range(30))
