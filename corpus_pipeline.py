@@ -19,7 +19,7 @@ from tessera.llm.ngram_join import near_copies
 from tessera.llm.packing import pack_documents
 from tessera.llm.quality import CUT, held_out, learn_quality, quality_of
 from tessera.llm.substring_dedup import remove_repeats
-from tessera.llm.tables import stored
+from tessera.llm.tables import bound_batches, stored
 from tessera.llm.tokens import tokenizer_file
 
 REMEMBERED = 200_000  # words per worker in the last stage; the executors still hold memory of the stages before it
@@ -27,6 +27,7 @@ REMEMBERED = 200_000  # words per worker in the last stage; the executors still
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the classifier, learned from the labels beside them, scores at or above the cut."""
+    bound_batches(spark)
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").where(~held_out())
     return docs.where(quality_of("text", learn_quality(docs, labels)) >= CUT)
 
@@ -37,6 +38,7 @@ def keep_first_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     Of rows with the same id and text one stays. Documents without id get one from their text, above all others
     (2^62 and up), so that this and the later stages treat them like the rest.
     """
+    bound_batches(spark)
     made = F.shiftrightunsigned(F.xxhash64("text"), 2) + F.lit(1 << 62)
     docs = docs.withColumn("doc_id", F.coalesce("doc_id", made))
     first = stored(near_copies(docs).where("component_id = doc_id").groupBy("doc_id").count())
@@ -50,6 +52,7 @@ def keep_first_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents without the 13-word runs that an earlier one has; emptied documents go."""
+    bound_batches(spark)
     others = tuple(c for c in docs.columns if c not in ("doc_id", "text", "n_chars"))
     return (remove_repeats(docs, carry=others).where("n_removed < n_words or n_words = 0")
             .select("doc_id", "text", "carried.*").withColumn("n_chars", F.char_length("text").cast("long"))
@@ -63,6 +66,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Where every piece of every document lies in the training sequences."""
+    bound_batches(spark)
     return pack_documents(docs, tokenizer_file("word_bpe_49k.json"), end_id=1, remembered=REMEMBERED)
 
 

@@ -8,6 +8,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -175,6 +176,22 @@ def test_pipeline_keeps_documents_without_id(spark):
     assert docs.where("doc_id = 7").first().text == texts[0]
 
 
+def test_pipeline_hands_long_texts_to_python_in_small_batches(spark):
+    """Texts made up for the test."""
+    docs = spark.range(0, 40, 1, 1).selectExpr("id as doc_id", "repeat(concat('word', id, ' '), 100000) as text", "'web' as source")
+    size = lambda batches: (pa.RecordBatch.from_arrays([pa.array([b.nbytes])], ["size"]) for b in batches)
+    key = "spark.sql.execution.arrow.maxBytesPerBatch"
+    spark.conf.unset(key)
+    try:
+        for chosen, most in ((None, 6 << 20), (1 << 20, 2 << 20)):
+            if chosen:
+                spark.conf.set(key, str(chosen))
+            corpus_pipeline.cut_repeats(spark, docs, "")
+            assert max(r.size for r in docs.mapInArrow(size, "size long").collect()) < most
+    finally:
+        spark.conf.unset(key)
+
+
 def test_pipeline_keeps_columns_of_any_name(spark, data_root):
     docs = (spark.read.parquet(os.path.join(data_root, "sf0.001", "documents.parquet"))
             .selectExpr("*", "doc_id * 2 as score", "doc_id * 3 as _", "doc_id as label"))
