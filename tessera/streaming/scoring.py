@@ -46,9 +46,9 @@ def classify_photo_stream(spark: SparkSession, inbox: str, out_dir: str, checkpo
         whole = [row.stored for row in checked.where("reject_reason is null").select("stored").collect()]
         results = checked.select("path", "reject_reason")
         if whole:
-            photos = checked.select("path", "file").join(read_pictures(spark, *whole), "file")
-            answers = classified(photos.select("path", "rgb", "height", "width"), model, classes, network)
-            results = results.join(answers, "path", "left").withColumn(
+            pictures = read_pictures(spark, *whole).select("file", "rgb", "height", "width")
+            answers = classified(pictures, model, classes, network)
+            results = checked.select("file", "path", "reject_reason").join(answers, "file", "left").drop("file").withColumn(
                 "reject_reason", F.coalesce("reject_reason", F.when(F.col("class_name").isNull(), "undecodable")))
         write_batch(results, f"{out_dir}/results", batch_id)
         checked.unpersist()

@@ -5,6 +5,7 @@ import os
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
+from tessera.plans import models
 from tessera.sources.tables import SCHEMAS
 from tessera.streaming.ingest import classify_upload_stream
 from tessera.streaming.scoring import classify_photo_stream, read_photo_results, score_review_stream
@@ -50,6 +51,22 @@ def test_photo_files_give_one_row_each_across_restarts(spark, tmp_path):
     assert [c.class_name for r in rows if r.path.endswith("[1].png") for c in r.top3] == ["blue", "red", "green"]
 
 
+def test_photo_features_are_found_before_any_join(spark, tmp_path, monkeypatch):
+    """After a join Spark would deal few bytes, but many photos, to one task."""
+    for name, bgr in {"A/a.bmp": [0, 0, 255], "B/b.bmp": [255, 0, 0]}.items():
+        path = tmp_path / "cars" / "train" / name
+        path.parent.mkdir(parents=True)
+        path.write_bytes(bmp(3, 2, bgr))
+    given = []
+    monkeypatch.setattr(models, "train_car_model", lambda photos, *_: given.append(photos))
+    monkeypatch.setattr(models, "load_with_classes", lambda *_: None)
+    models.photo_folder_model(spark, str(tmp_path / "cars"), mean_colour, str(tmp_path / "model"))
+    assert {r.path: (r.label, r.features) for r in given[0].collect()} == {
+        "cars/train/A/a.bmp": (0, [1.0, 0.0, 0.0]), "cars/train/B/b.bmp": (1, [0.0, 0.0, 1.0])}
+    plan = given[0]._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" in plan[:plan.index("ArrowEvalPython [features(")]
+
+
 def test_late_copies_of_reviews_add_nothing(spark, tmp_path):
     inbox, out, ck = (str(tmp_path / name) for name in ("in", "out", "ck"))
     os.makedirs(inbox)
